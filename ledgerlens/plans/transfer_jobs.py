@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import files
-from ledgerlens.session import run_folder
+from ledgerlens.session import path_exists, run_folder
 from ledgerlens.sources.tables import read_table, table_path
 
 
@@ -48,7 +48,7 @@ def folder_inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data files of each local folder, not recursing into subfolders. A
     missing listing stops the run."""
     path = table_path(data_dir, "folder_files")
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, path):
         raise FileNotFoundError(path)
     report = files.data_files(spark.read.parquet(path))
     out = os.path.join(run_folder(spark, "inventory"), "report")
