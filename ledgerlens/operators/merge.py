@@ -42,6 +42,17 @@ def insert_or_replace(stored: DataFrame, incoming: DataFrame, keys: Sequence[str
     return kept.unionByName(aligned)
 
 
+def newest_merge(stored: DataFrame, incoming: DataFrame, keys: Sequence[str],
+                 order_by: Sequence[str]) -> DataFrame:
+    """The newest row per key among stored and incoming rows together, by
+    ``order_by`` (which the stored table must hold). Applying the same rows
+    again, or batches out of order, gives the same table."""
+    aligned = incoming.select(*[
+        (F.col(f.name) if f.name in incoming.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in stored.schema.fields])
+    return last_per_key(stored.unionByName(aligned), keys, order_by)
+
+
 def null_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows with a NULL in any key column."""
     cond = F.lit(False)

@@ -60,9 +60,10 @@ def batch_load_audit_suite(spark: SparkSession, data_dir: str,
     audit = batches.audit_batch(read_table(spark, data_dir, "staging_orders"), "etl_load_date",
                                 "etl_batch_id", "order_id", "last_updated", batch_date)
     out = run_folder(spark, "batch_load_audit")
-    (audit.withColumn("batch_date", F.lit(batch_date))
-     .write.mode("overwrite").partitionBy("batch_date").parquet(out))
-    return (spark.read.parquet(out).where(F.col("batch_date") == F.lit(batch_date))
+    tagged = audit.withColumn("batch_date", F.lit(batch_date))
+    tagged.write.mode("overwrite").partitionBy("batch_date").parquet(out)
+    return (spark.read.schema(tagged.schema).parquet(out)
+            .where(F.col("batch_date") == F.lit(batch_date))
             .select("check_name", "group_value", "value"))
 
 
@@ -153,7 +154,7 @@ def integrity_audit_suite(spark: SparkSession, data_dir: str,
     result = run_checks(spark, tables, INTEGRITY_CHECKS, as_of, paths)
     out = run_folder(spark, "integrity_audit")
     result.coalesce(1).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(result.schema).parquet(out)
 
 
 # --- Reference statements over views named like the tables ---------------------------

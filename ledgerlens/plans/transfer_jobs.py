@@ -23,7 +23,7 @@ def write_master(spark: SparkSession, rows: DataFrame, path: str, mode: str = "o
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
     rows.write.mode(mode).parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def workbook_consolidation(spark: SparkSession, data_dir: str, mode: str = "overwrite") -> DataFrame:
@@ -53,14 +53,14 @@ def folder_inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = files.data_files(spark.read.parquet(path))
     out = os.path.join(run_folder(spark, "inventory"), "report")
     report.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(report.schema).parquet(out)
 
 
 def _per_job_log(spark: SparkSession, log: DataFrame, label: str, columns: list[str]) -> DataFrame:
     out = os.path.join(run_folder(spark, label), "log")
     log.write.mode("overwrite").partitionBy("job_id").parquet(out)
-    back = spark.read.parquet(out).withColumn("job_id", F.col("job_id").cast("bigint"))
-    return back.select(*columns)
+    schema = log.select(*[c for c in log.columns if c != "job_id"], "job_id").schema
+    return spark.read.schema(schema).parquet(out).select(*columns)
 
 
 def download_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import broadcast_if_small
-from ledgerlens.operators.merge import insert_or_replace, null_key_rows
+from ledgerlens.operators.merge import insert_or_replace, newest_merge, null_key_rows
 
 KEYS_PROPERTY = "ledgerlens.keys"
 ROOT_PROPERTY = "ledgerlens.root"
@@ -83,10 +83,16 @@ def _partition_column(spark: SparkSession, name: str) -> str | None:
     return parts[0] if parts else None
 
 
-def upsert(spark: SparkSession, name: str, incoming: DataFrame, order_by: Sequence[str]) -> None:
+def upsert(spark: SparkSession, name: str, incoming: DataFrame, order_by: Sequence[str],
+           newest_wins: bool = False) -> None:
     """Insert-or-replace ``incoming`` into keyed table ``name``: per key the
     last incoming row (by ``order_by``) replaces the whole stored row; other
-    stored rows stay. Incoming rows with a NULL key are refused."""
+    stored rows stay. Incoming rows with a NULL key are refused.
+
+    With ``newest_wins`` the table itself holds the ``order_by`` columns and a
+    stored row is replaced only by a greater ``order_by`` tuple, so batches
+    may arrive in any order and the result is still the newest row per key.
+    """
     keys = table_keys(spark, name)
     if null_key_rows(incoming, keys).limit(1).count() > 0:
         raise ValueError(f"incoming rows with a NULL key ({', '.join(keys)}) are refused")
@@ -94,8 +100,9 @@ def upsert(spark: SparkSession, name: str, incoming: DataFrame, order_by: Sequen
     part = _partition_column(spark, name)
     stored = spark.table(name)
     columns = stored.columns
+    merge = newest_merge if newest_wins else insert_or_replace
     if part is None:
-        merged = insert_or_replace(stored, incoming, keys, order_by).select(*columns)
+        merged = merge(stored, incoming, keys, order_by).select(*columns)
         version = os.path.join(root, f"v-{uuid.uuid4().hex}")
         merged.write.mode("errorifexists").parquet(version)
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{version}'")
@@ -103,7 +110,7 @@ def upsert(spark: SparkSession, name: str, incoming: DataFrame, order_by: Sequen
         return
     touched = broadcast_if_small(incoming.select(part).distinct())
     stored_touched = stored.join(touched, part, "left_semi")
-    merged = insert_or_replace(stored_touched, incoming, keys, order_by).select(*columns)
+    merged = merge(stored_touched, incoming, keys, order_by).select(*columns)
     staging = os.path.join(root.rstrip("/") + "-staging", uuid.uuid4().hex)
     merged.write.mode("errorifexists").parquet(staging)
     conf = "spark.sql.sources.partitionOverwriteMode"

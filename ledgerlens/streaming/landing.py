@@ -32,6 +32,9 @@ from ledgerlens.sinks import tables
 
 PLAYER_COUNTS_SCHEMA = ("game_id bigint, title string, platform string, current_players bigint, "
                         "timestamp timestamp_ntz")
+# Streamed tables keep the landing order so that files picked up out of order
+# or replayed still leave the newest landed row per key.
+ORDER_COLUMNS = ", landed_at timestamp_ntz, response_id bigint"
 LANDING_ORDER = ["landed_at", "response_id"]
 # Replays are exact copies, landed at the same instant; the watermark only
 # has to cover rows of one landing instant arriving in different batches.
@@ -62,7 +65,8 @@ def current_player_counts(spark: SparkSession, stream: DataFrame, table: str, ro
     """Keep one current player-count row per game in keyed ``table``: each
     micro-batch is validated, extracted and upserted (the row landed last
     wins); rejects are appended with their reason."""
-    tables.ensure_table(spark, table, PLAYER_COUNTS_SCHEMA, ["game_id"], os.path.join(root, "table"))
+    tables.ensure_table(spark, table, PLAYER_COUNTS_SCHEMA + ORDER_COLUMNS, ["game_id"],
+                        os.path.join(root, "table"))
     rejects_path = os.path.join(root, "rejects")
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -72,7 +76,7 @@ def current_player_counts(spark: SparkSession, stream: DataFrame, table: str, ro
          .withColumn("batch_id", F.lit(epoch)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(rejects_path))
         if rows.limit(1).count():
-            tables.upsert(spark, table, rows, LANDING_ORDER)
+            tables.upsert(spark, table, rows, LANDING_ORDER, newest_wins=True)
         batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
@@ -82,13 +86,14 @@ def player_counts_history(spark: SparkSession, stream: DataFrame, table: str, ro
     """Append player-count observations to a snapshot history keyed by
     (game, observation time) and partitioned by observation date."""
     tables.ensure_table(spark, table, "game_id bigint, title string, current_players bigint, "
-                        "timestamp timestamp_ntz, obs_date date", ["game_id", "timestamp"],
+                        "timestamp timestamp_ntz" + ORDER_COLUMNS + ", obs_date date",
+                        ["game_id", "timestamp"],
                         os.path.join(root, "table"), partition_by="obs_date")
 
     def apply(batch: DataFrame, epoch: int) -> None:
         rows = tables.add_observation_date(feeds.extract_player_counts(batch).drop("platform"))
         if rows.limit(1).count():
-            tables.upsert(spark, table, rows, LANDING_ORDER)
+            tables.upsert(spark, table, rows, LANDING_ORDER, newest_wins=True)
 
     _run(stream.writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
 
