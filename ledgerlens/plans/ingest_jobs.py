@@ -64,15 +64,16 @@ def load_feed(spark: SparkSession, ws: Workspace, name: str, rows: DataFrame, re
     tables.ensure_table(spark, table, schema, keys, ws.path(f"tables/{name}"))
     for column, dtype in (add_columns or {}).items():
         tables.ensure_column(spark, table, column, dtype)
-    if rows.limit(1).count() == 0:
+    staged = tables.stage_batch(spark, rows, ws.path(f"stage/{name}"))
+    if staged.limit(1).count() == 0:
         return 0
     rejects.write.mode("append").parquet(ws.path(f"rejects/{name}"))
-    return tables.publish(spark, rows, table, ws.path(f"csv/{name}"), ws.path(f"json/{name}"),
-                          order_by, mode)
+    return tables.publish(spark, staged, table, ws.path(f"csv/{name}"), ws.path(f"json/{name}"),
+                          order_by, mode, staged=True)
 
 
 def _feed_rejects(responses: DataFrame, feed: str) -> DataFrame:
-    return feeds.rejects(responses).where(F.col("feed") == feed)
+    return feeds.rejects(responses.where(F.col("feed") == feed))
 
 
 def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,7 +294,7 @@ def watchlist_batched_ingest(spark: SparkSession, data_dir: str, platform: str =
     ``pos``) and load each batch's player counts into current state.
 
     Batches are committed in order, ``batches_per_commit`` at a time: each
-    commit writes the batches' upserts as partitions of a change table and
+    commit writes the batches' upserts as one partition of a change table and
     then records the batch numbers in a progress table. A rerun with the same
     workspace skips committed batches and resumes at the first uncommitted
     one. Current state is the last change per game by (batch, landed_at,
@@ -313,7 +314,11 @@ def watchlist_batched_ingest(spark: SparkSession, data_dir: str, platform: str =
     rows = feeds.extract_player_counts(_responses(spark, data_dir), platform)
     members = broadcast_if_small(members)
     per_batch = rows.join(members, rows["game_id"] == members["appid"]).drop("appid")
-    changes = last_per_key(per_batch, ["batch_no", "game_id"], LANDING_ORDER)
+    pending_path = ws.path("pending")
+    if not path_exists(spark, pending_path):
+        last_per_key(per_batch, ["batch_no", "game_id"], LANDING_ORDER).write.parquet(pending_path)
+    # Each commit reads the written changes, not the responses again.
+    changes = spark.read.parquet(pending_path)
     last_batch = batched.agg(F.max("batch_no")).collect()[0][0]
     # Batches commit in order, so the committed ones always form a prefix.
     committed = (spark.read.parquet(progress_path).agg(F.max("batch_no")).collect()[0][0]
@@ -324,8 +329,9 @@ def watchlist_batched_ingest(spark: SparkSession, data_dir: str, platform: str =
         if stop_after_commits is not None and commits >= stop_after_commits:
             break
         hi = min(start + batches_per_commit - 1, last_batch)
-        (changes.where(F.col("batch_no").between(start, hi)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_no").parquet(changes_path))
+        (changes.where(F.col("batch_no").between(start, hi)).withColumn("commit_from", F.lit(start))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("commit_from").parquet(changes_path))
         (spark.range(start, hi + 1).select(F.col("id").alias("batch_no"))
          .write.mode("append").parquet(progress_path))
         commits += 1

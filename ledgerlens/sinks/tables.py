@@ -112,7 +112,9 @@ def upsert(spark: SparkSession, name: str, incoming: DataFrame, order_by: Sequen
     stored_touched = stored.join(touched, part, "left_semi")
     merged = merge(stored_touched, incoming, keys, order_by).select(*columns)
     staging = os.path.join(root.rstrip("/") + "-staging", uuid.uuid4().hex)
-    merged.write.mode("errorifexists").parquet(staging)
+    # One task per touched date writes that date's file, so a partition is
+    # replaced by one file rather than one per upstream task.
+    merged.repartition(part).write.mode("errorifexists").parquet(staging)
     conf = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(conf)
     spark.conf.set(conf, "dynamic")
@@ -124,21 +126,22 @@ def upsert(spark: SparkSession, name: str, incoming: DataFrame, order_by: Sequen
 
 
 def publish(spark: SparkSession, batch: DataFrame, table: str, csv_path: str, json_path: str,
-            order_by: Sequence[str], mode: str = "append", staging_root: str | None = None) -> int:
+            order_by: Sequence[str], mode: str = "append", staging_root: str | None = None,
+            staged: bool = False) -> int:
     """Send one batch to a keyed table, a CSV folder and a JSON Lines folder
     and return its row count.
 
     The batch is first written once to a staging folder, so the three sinks
     read the same rows and a lost executor does not recompute the source. An
     empty batch writes nothing anywhere. The idempotent upsert goes first;
-    ``mode`` applies to the files only.
+    ``mode`` applies to the files only. Pass ``staged=True`` for a batch
+    that ``stage_batch`` already wrote.
     """
     from ledgerlens.sinks.files import write_csv, write_json
 
-    root = staging_root or _property(spark, table, ROOT_PROPERTY)
-    stage = os.path.join(root.rstrip("/") + "-batches", uuid.uuid4().hex)
-    batch.write.mode("errorifexists").parquet(stage)
-    staged = spark.read.parquet(stage)
+    if not staged:
+        batch = stage_batch(spark, batch, staging_root or _property(spark, table, ROOT_PROPERTY))
+    staged = batch
     n = staged.count()
     if n == 0:
         return 0
@@ -149,6 +152,14 @@ def publish(spark: SparkSession, batch: DataFrame, table: str, csv_path: str, js
     return n
 
 
+def stage_batch(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
+    """Write ``batch`` once below ``root`` and return it read back, so every
+    later step reads the same rows without recomputing them."""
+    stage = os.path.join(root.rstrip("/") + "-batches", uuid.uuid4().hex)
+    batch.write.mode("errorifexists").parquet(stage)
+    return spark.read.schema(batch.schema).parquet(stage)
+
+
 def add_observation_date(df: DataFrame, ts: str = "timestamp", name: str = "obs_date") -> DataFrame:
     """Add the partition column of a snapshot history: the calendar date of
     the observation time."""
