@@ -12,6 +12,8 @@ like the tables; the tests run them in DuckDB and compare.
 from __future__ import annotations
 
 import datetime as dt
+import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import collation_key
 from ledgerlens.operators import reports
 from ledgerlens.operators.quality import unmapped_codes
+from ledgerlens.session import run_folder
 from ledgerlens.sources.tables import read_table
 
 AS_OF = dt.datetime(2024, 7, 1)
@@ -132,6 +135,62 @@ def collated_unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
                           normalise=collation_key, empty_matches=False)
 
 
+def report_set(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, top_n: int = 10,
+               rank_limit: int = 3, more_than: int = 50,
+               recent_days: int = 30) -> list[tuple[str, DataFrame]]:
+    """The fifteen order validation reports, in run order, all on one clock."""
+    return [
+        ("status_frequency", status_frequency(spark, data_dir)),
+        ("unmapped_status_codes", unmapped_status_codes(spark, data_dir)),
+        ("top_orders_per_customer", top_orders_per_customer(spark, data_dir, rank_limit)),
+        ("customer_order_metrics", customer_order_metrics(spark, data_dir)),
+        ("cumulative_daily_avg", cumulative_daily_avg(spark, data_dir)),
+        ("cumulative_weekly_avg", cumulative_weekly_avg(spark, data_dir)),
+        ("cumulative_monthly_avg", cumulative_monthly_avg(spark, data_dir)),
+        ("ytd_summary", ytd_summary(spark, data_dir, as_of)),
+        ("monthly_summary", monthly_summary(spark, data_dir)),
+        ("quarterly_extremes", quarterly_extremes(spark, data_dir)),
+        ("monthly_extremes", monthly_extremes(spark, data_dir)),
+        ("yearly_extremes", yearly_extremes(spark, data_dir)),
+        ("top_ten_orders", top_ten_orders(spark, data_dir, top_n)),
+        ("frequent_customers", frequent_customers(spark, data_dir, more_than)),
+        ("recent_orders", recent_orders(spark, data_dir, as_of, recent_days)),
+    ]
+
+
+def order_report_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
+                     parallel_jobs: int = 4) -> DataFrame:
+    """Run every order validation report, write each to its own Parquet
+    folder below one run folder, and return the rows each report holds.
+
+    The clock is fixed once for the whole run. Reports that are ordered are
+    written from their sorted plan, so their part files follow that order.
+    Up to ``parallel_jobs`` reports are written at the same time as separate
+    Spark jobs; each is a full distributed job of its own. The returned
+    counts are read from the written folders (Parquet footers), so they
+    describe exactly what was stored.
+    """
+    out = run_folder(spark, "order_reports")
+    reports_to_run = report_set(spark, data_dir, as_of)
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str, object]:
+        name, df = item
+        path = os.path.join(out, name)
+        df.write.mode("errorifexists").parquet(path)
+        return name, path, df.schema
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        written = list(pool.map(write, reports_to_run))
+    counts = [spark.read.schema(schema).parquet(path)
+              .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+              .select(F.lit(name).alias("report_name"), "row_count")
+              for name, path, schema in written]
+    result = counts[0]
+    for part in counts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
 # --- Reference statements over views named like the tables ---------------------------
 
 _MEAN = "CAST(sum({a}) AS DOUBLE) / count({a})"
@@ -250,3 +309,24 @@ WHERE o.order_status IS NULL OR o.order_status = '' OR NOT EXISTS (
   SELECT 1 FROM status_codes s
   WHERE lower(regexp_replace(s.status_code, ' +$', '')) = lower(regexp_replace(o.order_status, ' +$', '')))
 """
+
+# Rows of every report of one run, stated with the statements above.
+ORDER_REPORT_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, count(*)::BIGINT AS row_count FROM ({sql})"
+    for name, sql in [
+        ("status_frequency", STATUS_FREQUENCY_SQL),
+        ("unmapped_status_codes", UNMAPPED_STATUS_CODES_SQL),
+        ("top_orders_per_customer", TOP_ORDERS_PER_CUSTOMER_SQL),
+        ("customer_order_metrics", CUSTOMER_ORDER_METRICS_SQL),
+        ("cumulative_daily_avg", CUMULATIVE_DAILY_AVG_SQL),
+        ("cumulative_weekly_avg", CUMULATIVE_WEEKLY_AVG_SQL),
+        ("cumulative_monthly_avg", CUMULATIVE_MONTHLY_AVG_SQL),
+        ("ytd_summary", YTD_SUMMARY_SQL),
+        ("monthly_summary", MONTHLY_SUMMARY_SQL),
+        ("quarterly_extremes", QUARTERLY_EXTREMES_SQL),
+        ("monthly_extremes", MONTHLY_EXTREMES_SQL),
+        ("yearly_extremes", YEARLY_EXTREMES_SQL),
+        ("top_ten_orders", TOP_TEN_ORDERS_SQL),
+        ("frequent_customers", FREQUENT_CUSTOMERS_SQL),
+        ("recent_orders", RECENT_ORDERS_SQL),
+    ])
