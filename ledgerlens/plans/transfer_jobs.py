@@ -58,7 +58,9 @@ def folder_inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _per_job_log(spark: SparkSession, log: DataFrame, label: str, columns: list[str]) -> DataFrame:
     out = os.path.join(run_folder(spark, label), "log")
-    log.write.mode("overwrite").partitionBy("job_id").parquet(out)
+    # Rebalanced by job so each job's folder gets few files; AQE splits a
+    # job that holds most of the rows.
+    log.hint("rebalance", "job_id").write.mode("overwrite").partitionBy("job_id").parquet(out)
     schema = log.select(*[c for c in log.columns if c != "job_id"], "job_id").schema
     return spark.read.schema(schema).parquet(out).select(*columns)
 

@@ -112,9 +112,10 @@ def upsert(spark: SparkSession, name: str, incoming: DataFrame, order_by: Sequen
     stored_touched = stored.join(touched, part, "left_semi")
     merged = merge(stored_touched, incoming, keys, order_by).select(*columns)
     staging = os.path.join(root.rstrip("/") + "-staging", uuid.uuid4().hex)
-    # One task per touched date writes that date's file, so a partition is
-    # replaced by one file rather than one per upstream task.
-    merged.repartition(part).write.mode("errorifexists").parquet(staging)
+    # Rows are rebalanced by date before the write: AQE merges small dates
+    # into one task each (one file per date instead of one per upstream
+    # task) and splits a hot date over several tasks of the advisory size.
+    merged.hint("rebalance", part).write.mode("errorifexists").parquet(staging)
     conf = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(conf)
     spark.conf.set(conf, "dynamic")

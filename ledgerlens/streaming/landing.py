@@ -173,7 +173,7 @@ def distinct_rows(spark: SparkSession, stream: DataFrame, root: str,
             stored = stored.join(touched, stored[part].eqNullSafe(touched[part]), "left_semi")
             same = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(stored[c]) for c in columns])
             fresh = fresh.join(stored, same, "left_anti")
-        fresh.write.mode("append").partitionBy(part).parquet(out)
+        fresh.hint("rebalance", part).write.mode("append").partitionBy(part).parquet(out)
 
     _run(stream.writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
     if not path_exists(spark, out):
