@@ -143,9 +143,9 @@ def _history_load(spark: SparkSession, ws: Workspace, name: str, rows: DataFrame
     table = ws.table(name)
     tables.ensure_table(spark, table, schema + ", obs_date date", keys,
                         ws.path(f"tables/{name}"), partition_by="obs_date")
-    dated = tables.add_observation_date(rows)
+    dated = tables.stage_batch(spark, tables.add_observation_date(rows), ws.path(f"stage/{name}"))
     for _ in range(replays):
-        tables.upsert(spark, table, dated, order_by)
+        tables.upsert(spark, table, dated, order_by, staged=True)
     return table
 
 
@@ -180,8 +180,11 @@ def keyed_upsert(spark: SparkSession, data_dir: str, platform: str = PLATFORM) -
     rows = feeds.extract_player_counts(_responses(spark, data_dir), platform)
     table = ws.table("player_counts")
     tables.ensure_table(spark, table, PLAYER_COUNTS_SCHEMA, ["game_id"], ws.path("tables/player_counts"))
-    tables.upsert(spark, table, rows.where(F.col("landed_at") < F.lit(SPLIT_AT)), LANDING_ORDER)
-    tables.upsert(spark, table, rows.where(F.col("landed_at") >= F.lit(SPLIT_AT)), LANDING_ORDER)
+    rows = tables.stage_batch(spark, rows, ws.path("stage/player_counts"))
+    tables.upsert(spark, table, rows.where(F.col("landed_at") < F.lit(SPLIT_AT)), LANDING_ORDER,
+                  staged=True)
+    tables.upsert(spark, table, rows.where(F.col("landed_at") >= F.lit(SPLIT_AT)), LANDING_ORDER,
+                  staged=True)
     return spark.table(table).select(*PLAYER_COUNTS_COLUMNS)
 
 
@@ -194,9 +197,11 @@ def snapshot_history_upsert(spark: SparkSession, data_dir: str, platform: str =
     table = ws.table("player_counts_history")
     tables.ensure_table(spark, table, PLAYER_COUNTS_SCHEMA + ", obs_date date", ["game_id", "timestamp"],
                         ws.path("tables/player_counts_history"), partition_by="obs_date")
-    tables.upsert(spark, table, rows.where(F.col("landed_at") < F.lit(SPLIT_AT)), LANDING_ORDER)
-    tables.upsert(spark, table, rows, LANDING_ORDER)
-    tables.upsert(spark, table, rows, LANDING_ORDER)
+    rows = tables.stage_batch(spark, rows, ws.path("stage/player_counts_history"))
+    tables.upsert(spark, table, rows.where(F.col("landed_at") < F.lit(SPLIT_AT)), LANDING_ORDER,
+                  staged=True)
+    tables.upsert(spark, table, rows, LANDING_ORDER, staged=True)
+    tables.upsert(spark, table, rows, LANDING_ORDER, staged=True)
     return spark.table(table).select(*PLAYER_COUNTS_COLUMNS)
 
 

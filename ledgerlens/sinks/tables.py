@@ -84,7 +84,7 @@ def _partition_column(spark: SparkSession, name: str) -> str | None:
 
 
 def upsert(spark: SparkSession, name: str, incoming: DataFrame, order_by: Sequence[str],
-           newest_wins: bool = False) -> None:
+           newest_wins: bool = False, staged: bool = False) -> None:
     """Insert-or-replace ``incoming`` into keyed table ``name``: per key the
     last incoming row (by ``order_by``) replaces the whole stored row; other
     stored rows stay. Incoming rows with a NULL key are refused.
@@ -92,11 +92,33 @@ def upsert(spark: SparkSession, name: str, incoming: DataFrame, order_by: Sequen
     With ``newest_wins`` the table itself holds the ``order_by`` columns and a
     stored row is replaced only by a greater ``order_by`` tuple, so batches
     may arrive in any order and the result is still the newest row per key.
+
+    ``incoming`` is read three times (key check, touched dates, merge), so
+    unless ``staged`` says it already is a written table it is first written
+    once below the table's root and removed again after the merge. An empty
+    batch changes nothing.
     """
     keys = table_keys(spark, name)
-    if null_key_rows(incoming, keys).limit(1).count() > 0:
-        raise ValueError(f"incoming rows with a NULL key ({', '.join(keys)}) are refused")
     root = _property(spark, name, ROOT_PROPERTY)
+    own_stage = None
+    if not staged:
+        incoming, own_stage = _stage(spark, incoming, root)
+    try:
+        null_key = null_key_rows(incoming, keys).select(F.lit(1).alias("_bad")).limit(1)
+        checked = incoming.select(F.lit(0).alias("_bad")).limit(1).unionByName(null_key)
+        found = {r["_bad"] for r in checked.collect()}
+        if 1 in found:
+            raise ValueError(f"incoming rows with a NULL key ({', '.join(keys)}) are refused")
+        if not found:
+            return
+        _merge_into(spark, name, incoming, keys, root, order_by, newest_wins)
+    finally:
+        if own_stage is not None:
+            _remove_own(spark, own_stage)
+
+
+def _merge_into(spark: SparkSession, name: str, incoming: DataFrame, keys: list[str], root: str,
+                order_by: Sequence[str], newest_wins: bool) -> None:
     part = _partition_column(spark, name)
     stored = spark.table(name)
     columns = stored.columns
@@ -124,6 +146,7 @@ def upsert(spark: SparkSession, name: str, incoming: DataFrame, order_by: Sequen
     finally:
         spark.conf.set(conf, previous)
     spark.catalog.refreshTable(name)
+    _remove_own(spark, staging)
 
 
 def publish(spark: SparkSession, batch: DataFrame, table: str, csv_path: str, json_path: str,
@@ -146,7 +169,7 @@ def publish(spark: SparkSession, batch: DataFrame, table: str, csv_path: str, js
     n = staged.count()
     if n == 0:
         return 0
-    upsert(spark, table, staged, order_by)
+    upsert(spark, table, staged, order_by, staged=True)
     columns = [c for c in spark.table(table).columns if c in staged.columns]
     write_csv(staged.select(*columns), csv_path, mode)
     write_json(staged.select(*columns), json_path, mode)
@@ -156,9 +179,20 @@ def publish(spark: SparkSession, batch: DataFrame, table: str, csv_path: str, js
 def stage_batch(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
     """Write ``batch`` once below ``root`` and return it read back, so every
     later step reads the same rows without recomputing them."""
+    return _stage(spark, batch, root)[0]
+
+
+def _stage(spark: SparkSession, batch: DataFrame, root: str) -> tuple[DataFrame, str]:
     stage = os.path.join(root.rstrip("/") + "-batches", uuid.uuid4().hex)
     batch.write.mode("errorifexists").parquet(stage)
-    return spark.read.schema(batch.schema).parquet(stage)
+    return spark.read.schema(batch.schema).parquet(stage), stage
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this module created in the same call."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def add_observation_date(df: DataFrame, ts: str = "timestamp", name: str = "obs_date") -> DataFrame:
