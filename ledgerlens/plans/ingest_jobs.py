@@ -145,7 +145,7 @@ def _history_load(spark: SparkSession, ws: Workspace, name: str, rows: DataFrame
                         ws.path(f"tables/{name}"), partition_by="obs_date")
     dated = tables.stage_batch(spark, tables.add_observation_date(rows), ws.path(f"stage/{name}"))
     for _ in range(replays):
-        tables.upsert(spark, table, dated, order_by, staged=True)
+        tables.upsert(spark, table, dated, order_by, materialized=True)
     return table
 
 
@@ -182,9 +182,9 @@ def keyed_upsert(spark: SparkSession, data_dir: str, platform: str = PLATFORM) -
     tables.ensure_table(spark, table, PLAYER_COUNTS_SCHEMA, ["game_id"], ws.path("tables/player_counts"))
     rows = tables.stage_batch(spark, rows, ws.path("stage/player_counts"))
     tables.upsert(spark, table, rows.where(F.col("landed_at") < F.lit(SPLIT_AT)), LANDING_ORDER,
-                  staged=True)
+                  materialized=True)
     tables.upsert(spark, table, rows.where(F.col("landed_at") >= F.lit(SPLIT_AT)), LANDING_ORDER,
-                  staged=True)
+                  materialized=True)
     return spark.table(table).select(*PLAYER_COUNTS_COLUMNS)
 
 
@@ -199,9 +199,9 @@ def snapshot_history_upsert(spark: SparkSession, data_dir: str, platform: str =
                         ws.path("tables/player_counts_history"), partition_by="obs_date")
     rows = tables.stage_batch(spark, rows, ws.path("stage/player_counts_history"))
     tables.upsert(spark, table, rows.where(F.col("landed_at") < F.lit(SPLIT_AT)), LANDING_ORDER,
-                  staged=True)
-    tables.upsert(spark, table, rows, LANDING_ORDER, staged=True)
-    tables.upsert(spark, table, rows, LANDING_ORDER, staged=True)
+                  materialized=True)
+    tables.upsert(spark, table, rows, LANDING_ORDER, materialized=True)
+    tables.upsert(spark, table, rows, LANDING_ORDER, materialized=True)
     return spark.table(table).select(*PLAYER_COUNTS_COLUMNS)
 
 

@@ -84,7 +84,7 @@ def _partition_column(spark: SparkSession, name: str) -> str | None:
 
 
 def upsert(spark: SparkSession, name: str, incoming: DataFrame, order_by: Sequence[str],
-           newest_wins: bool = False, staged: bool = False) -> None:
+           newest_wins: bool = False, materialized: bool = False) -> None:
     """Insert-or-replace ``incoming`` into keyed table ``name``: per key the
     last incoming row (by ``order_by``) replaces the whole stored row; other
     stored rows stay. Incoming rows with a NULL key are refused.
@@ -94,14 +94,14 @@ def upsert(spark: SparkSession, name: str, incoming: DataFrame, order_by: Sequen
     may arrive in any order and the result is still the newest row per key.
 
     ``incoming`` is read three times (key check, touched dates, merge), so
-    unless ``staged`` says it already is a written table it is first written
-    once below the table's root and removed again after the merge. An empty
-    batch changes nothing.
+    unless ``materialized`` says it is cheap to read again (a written table
+    or a persisted micro-batch) it is first written once below the table's
+    root and removed again after the merge. An empty batch changes nothing.
     """
     keys = table_keys(spark, name)
     root = _property(spark, name, ROOT_PROPERTY)
     own_stage = None
-    if not staged:
+    if not materialized:
         incoming, own_stage = _stage(spark, incoming, root)
     try:
         null_key = null_key_rows(incoming, keys).select(F.lit(1).alias("_bad")).limit(1)
@@ -169,7 +169,7 @@ def publish(spark: SparkSession, batch: DataFrame, table: str, csv_path: str, js
     n = staged.count()
     if n == 0:
         return 0
-    upsert(spark, table, staged, order_by, staged=True)
+    upsert(spark, table, staged, order_by, materialized=True)
     columns = [c for c in spark.table(table).columns if c in staged.columns]
     write_csv(staged.select(*columns), csv_path, mode)
     write_json(staged.select(*columns), json_path, mode)

@@ -71,11 +71,12 @@ def current_player_counts(spark: SparkSession, stream: DataFrame, table: str, ro
 
     def apply(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        rows = feeds.extract_player_counts(batch, platform)
+        rows = feeds.extract_player_counts(batch, platform).persist()
         (feeds.rejects(batch).where(F.col("feed") == "player_counts")
          .withColumn("batch_id", F.lit(epoch)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(rejects_path))
-        tables.upsert(spark, table, rows, LANDING_ORDER, newest_wins=True)
+        tables.upsert(spark, table, rows, LANDING_ORDER, newest_wins=True, materialized=True)
+        rows.unpersist()
         batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
@@ -90,8 +91,10 @@ def player_counts_history(spark: SparkSession, stream: DataFrame, table: str, ro
                         os.path.join(root, "table"), partition_by="obs_date")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        rows = tables.add_observation_date(feeds.extract_player_counts(batch).drop("platform"))
-        tables.upsert(spark, table, rows, LANDING_ORDER, newest_wins=True)
+        rows = tables.add_observation_date(
+            feeds.extract_player_counts(batch).drop("platform")).persist()
+        tables.upsert(spark, table, rows, LANDING_ORDER, newest_wins=True, materialized=True)
+        rows.unpersist()
 
     _run(stream.writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
 
