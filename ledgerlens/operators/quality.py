@@ -74,13 +74,19 @@ def orphan_count(child: DataFrame, parent: DataFrame, key: str,
                  parent_key: str | None = None) -> DataFrame:
     """One row: child rows whose ``key`` is NULL or matches no parent key.
 
-    The child is first reduced to one row per key with its row count; only
-    those rows meet the distinct parent keys in a left-anti join. A NULL key
-    never matches, so NULL-keyed children are always orphans.
+    The child is reduced to one row per key with its row count and anti
+    joined with the distinct parent keys. A NULL key never matches, so
+    NULL-keyed children are always orphans.
+
+    The parent key list is broadcast when a bounded count shows it is small
+    (a dimension table); the child is then never shuffled for the join and
+    only per-key partial counts cross the network. A larger parent gives a
+    sort-merge anti join, where AQE splits a hot child key.
     """
     pk = parent_key or key
     per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    parents = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    parents = broadcast_if_small(
+        parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct())
     orphans = per_key.join(parents, per_key[key] == parents["_pk"], "left_anti")
     return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_count"))
 

@@ -13,7 +13,9 @@ Scale notes
   the shuffle.
 * Per-row metrics of a group (``group_metrics``) aggregate first and join the
   result back instead of running a window over each group, so no task has
-  to hold a whole hot group; AQE's skew-join handling splits the hot key.
+  to hold a whole hot group. The per-group table is broadcast when it is
+  provably small, so the rows are not shuffled at all; beyond that bound
+  AQE's skew-join handling splits the hot key.
 * ``top_per_group`` filters ``rank() <= n``, which Spark turns into a
   ``WindowGroupLimit`` on both sides of the shuffle.
 * Cumulative averages aggregate to one row per period first; only those
@@ -28,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.periods import period_columns, period_names
+from ledgerlens.operators.joins import broadcast_if_small
 
 
 def _mean(amount: Column) -> Column:
@@ -125,13 +128,16 @@ def group_metrics(df: DataFrame, group: str, amount: str,
 
     Aggregated once per group (partial aggregation absorbs hot groups) and
     joined back on the group key with NULL-safe equality, so the NULL group
-    gets its own metrics.
+    gets its own metrics. When a bounded count shows the per-group table is
+    small it is broadcast and the rows are never shuffled; otherwise Spark
+    plans a sort-merge join and AQE splits a hot group's rows.
     """
-    metrics = (df.groupBy(group)
-               .agg(_mean(F.col(amount)).alias(avg_name),
-                    F.sum(amount).alias(total_name),
-                    F.count(F.lit(1)).alias(count_name))
-               .withColumnRenamed(group, "_group_key"))
+    metrics = broadcast_if_small(
+        df.groupBy(group)
+        .agg(_mean(F.col(amount)).alias(avg_name),
+             F.sum(amount).alias(total_name),
+             F.count(F.lit(1)).alias(count_name))
+        .withColumnRenamed(group, "_group_key"))
     rows = df.select(group)
     return (rows.join(metrics, rows[group].eqNullSafe(metrics["_group_key"]), "inner")
             .select(group, avg_name, total_name, count_name))
