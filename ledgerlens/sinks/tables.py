@@ -8,9 +8,9 @@ a reader may be using:
   folder and only then repoints the table (``ALTER TABLE ... SET
   LOCATION``); a failed write leaves the old version in place.
 * ``upsert`` on a table partitioned by observation date merges only the
-  dates the incoming rows touch, stages them as a written table (cutting the
-  lineage back to the table itself) and replaces just those partitions with
-  a dynamic partition overwrite.
+  dates the incoming rows touch and replaces just those partitions with a
+  dynamic partition overwrite, which commits all touched dates at the end
+  of the job.
 """
 
 from __future__ import annotations
@@ -133,20 +133,20 @@ def _merge_into(spark: SparkSession, name: str, incoming: DataFrame, keys: list[
     touched = broadcast_if_small(incoming.select(part).distinct())
     stored_touched = stored.join(touched, part, "left_semi")
     merged = merge(stored_touched, incoming, keys, order_by).select(*columns)
-    staging = os.path.join(root.rstrip("/") + "-staging", uuid.uuid4().hex)
-    # Rows are rebalanced by date before the write: AQE merges small dates
-    # into one task each (one file per date instead of one per upstream
-    # task) and splits a hot date over several tasks of the advisory size.
-    merged.hint("rebalance", part).write.mode("errorifexists").parquet(staging)
+    # A dynamic partition overwrite writes every task's output to a job
+    # staging folder and swaps in the touched partitions only when the job
+    # commits, so the merge may read the partitions it replaces: retried
+    # tasks still find the old files and readers never see a half-written
+    # date. Rows are rebalanced by date first: AQE merges small dates into
+    # one file each and splits a hot date over several tasks.
     conf = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(conf)
     spark.conf.set(conf, "dynamic")
     try:
-        spark.read.parquet(staging).select(*columns).write.mode("overwrite").insertInto(name)
+        merged.hint("rebalance", part).write.mode("overwrite").insertInto(name)
     finally:
         spark.conf.set(conf, previous)
     spark.catalog.refreshTable(name)
-    _remove_own(spark, staging)
 
 
 def publish(spark: SparkSession, batch: DataFrame, table: str, csv_path: str, json_path: str,
