@@ -138,6 +138,48 @@ def release_dates_ingest(spark: SparkSession, data_dir: str, platform: str = PLA
                                                           "release_date", "timestamp")
 
 
+# Per-key feeds: extractor, stored schema and returned columns.
+PER_KEY_LOADS = {
+    "player_counts": (feeds.extract_player_counts, PLAYER_COUNTS_SCHEMA, PLAYER_COUNTS_COLUMNS),
+    "reviews": (feeds.extract_reviews,
+                "game_id bigint, title string, platform string, review_score string, "
+                "review_count bigint, timestamp timestamp_ntz",
+                ["game_id", "title", "platform", "review_score", "review_count", "timestamp"]),
+    "release_dates": (feeds.extract_release_dates,
+                      "game_id bigint, title string, platform string, release_date string, "
+                      "timestamp timestamp_ntz",
+                      ["game_id", "title", "platform", "release_date", "timestamp"]),
+}
+
+
+def fetch_and_load(spark: SparkSession, keys: DataFrame, feed: str, url_template: str,
+                   landing_path: str, transport=None, limit: int = 20, batch: int = 5,
+                   min_interval: float = 0.2, partitions: int = 1,
+                   platform: str = PLATFORM) -> DataFrame:
+    """The whole per-key ingestion: choose the first keys of the key list,
+    request each one on the executors, land the responses under
+    ``landing_path``, then validate, extract and load them like any landed
+    batch (keyed table, rejects, CSV and JSON Lines).
+
+    ``keys`` holds ``pos, appid, name``. ``transport`` defaults to
+    ``sources.fetch.http_get``. Returns the keyed table as it stands after
+    the load; the landed rows stay in ``landing_path`` for replays.
+    """
+    from ledgerlens.sources import fetch
+
+    if feed not in PER_KEY_LOADS:
+        raise ValueError(f"feed must be one of {sorted(PER_KEY_LOADS)}")
+    extract, schema, columns = PER_KEY_LOADS[feed]
+    chosen = feeds.take_batch(keys, limit, batch)
+    fetched = fetch.fetch_responses(chosen, feed, url_template, transport or fetch.http_get,
+                                    min_interval, partitions)
+    landed = fetch.land_responses(spark, fetched, landing_path)
+    ws = Workspace(spark, f"{feed}_fetch")
+    load_feed(spark, ws, feed, extract(landed, platform), _feed_rejects(landed, feed), schema,
+              ["game_id"], LANDING_ORDER)
+    return spark.table(ws.table(feed)).select(*columns)
+
+
 def _history_load(spark: SparkSession, ws: Workspace, name: str, rows: DataFrame, schema: str,
                   keys: list[str], order_by: list[str], replays: int = 1) -> str:
     table = ws.table(name)

@@ -80,3 +80,19 @@ def test_bad_arguments_are_refused(spark):
         fetch_responses(_keys(spark, 1), "player_counts", URL, partitions=0)
     with pytest.raises(ValueError):
         fetch_responses(_keys(spark, 1), "player_counts", URL, min_interval=-1)
+
+
+def test_fetch_and_load_runs_the_whole_ingestion(spark, scratch):
+    from ledgerlens.plans import ingest_jobs
+
+    keys = _keys(spark, 8)
+    table = ingest_jobs.fetch_and_load(spark, keys, "player_counts", URL, f"{scratch}/landing",
+                                       _fake_store(), limit=20, batch=5, min_interval=0.0,
+                                       partitions=2)
+    got = sorted(tuple(r)[:4] for r in table.collect())
+    # Keys 1..5 are chosen; 102 failed with 500 and 103 raised, so they are rejected.
+    assert got == [(100, "Game 0", "steam", 1000), (101, "Game 1", "steam", 1010),
+                   (104, "Game 4", "steam", None)]
+    assert spark.read.parquet(f"{scratch}/landing").count() == 5
+    with pytest.raises(ValueError):
+        ingest_jobs.fetch_and_load(spark, keys, "deals", URL, f"{scratch}/other", _fake_store())
