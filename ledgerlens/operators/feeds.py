@@ -174,29 +174,69 @@ def extract_deals(responses: DataFrame, platform: str = "steam") -> DataFrame:
     return out.dropDuplicates(["response_id", "item_index"])
 
 
+def _record_rejects(items: Column, key, bad, reason: str) -> Column:
+    """``array<struct<item, reason>>`` of the elements of ``items`` for which
+    ``bad(element)`` holds; ``item`` is ``key(element, index)``."""
+    marked = F.transform(items, lambda e, i: F.struct(key(e, i).alias("item"),
+                                                      bad(e).alias("bad")))
+    return F.transform(F.filter(marked, lambda m: m["bad"]),
+                       lambda m: F.struct(m["item"].alias("item"), F.lit(reason).alias("reason")))
+
+
+def _catalog_key_is_bad(entry: Column) -> Column:
+    key = entry["key"]
+    is_object = F.try_variant_get(entry["value"], "$", "map<string,variant>").isNotNull()
+    return ~F.coalesce(key.rlike(INTEGER_KEY) & key.try_cast("bigint").isNotNull() & is_object,
+                       F.lit(False))
+
+
+def _deal_item_is_bad(item: Column) -> Column:
+    item_id = member(item, "$.id")
+    return ~(item_id.isNotNull() & ~is_json_null(item_id))
+
+
 def rejects(responses: DataFrame, catalog_limit: int = CATALOG_LIMIT) -> DataFrame:
     """Every response or record the loads skip: ``response_id, feed, item,
     reason``. Whole-response reasons carry ``item = ''``; a bad catalog entry
-    carries its key and a deal item without id its array index."""
+    carries its key and a deal item without id its array index.
+
+    One pass over the responses: each row yields the array of its rejects
+    (its whole-response reason, else its bad catalog entries or deal items,
+    found with higher-order functions on the parsed body) and one explode
+    turns them into rows. The bodies are read once and never shuffled; only
+    the narrow reject rows reach the de-duplication of replays.
+    """
+    if catalog_limit < 0:
+        raise ValueError("catalog_limit must not be negative")
     v = validate(responses)
-    per_key = F.col("feed").isin(*PER_KEY_FEEDS)
+    feed = F.col("feed")
+    per_key = feed.isin(*PER_KEY_FEEDS)
     null_parent = (
-        ((F.col("feed") == "player_counts") & is_json_null(member(F.col("_v"), "$.response")))
-        | ((F.col("feed") == "reviews") & is_json_null(member(F.col("_v"), "$.query_summary"))))
-    no_release = (F.col("feed") == "release_dates") & ~_has_release_data(_release_data(F.col("_v")))
-    reason = (F.when(~F.col("accepted"), F.col("reason"))
-              .when(per_key & F.col("appid").isNull(), F.lit("no_key"))
-              .when(null_parent, F.lit("null_parent"))
-              .when(no_release, F.lit("no_release_data")))
-    whole = (v.select("response_id", "feed", F.lit("").alias("item"), reason.alias("reason"))
-             .where(F.col("reason").isNotNull()))
-    catalog = (_catalog_entries(responses, catalog_limit).where(~F.col("_valid"))
-               .select("response_id", "feed", F.col("key").alias("item"),
-                       F.lit("bad_catalog_key").alias("reason")))
-    deals = (_deal_items(responses).where(~F.col("_has_id"))
-             .select("response_id", "feed", F.col("item_index").cast("string").alias("item"),
-                     F.lit("item_without_id").alias("reason")))
-    return whole.unionByName(catalog).unionByName(deals).dropDuplicates(["response_id", "item"])
+        ((feed == "player_counts") & is_json_null(member(F.col("_v"), "$.response")))
+        | ((feed == "reviews") & is_json_null(member(F.col("_v"), "$.query_summary"))))
+    no_release = (feed == "release_dates") & ~_has_release_data(_release_data(F.col("_v")))
+    whole = (F.when(~F.col("accepted"), F.col("reason"))
+             .when(per_key & F.col("appid").isNull(), F.lit("no_key"))
+             .when(null_parent, F.lit("null_parent"))
+             .when(no_release, F.lit("no_release_data")))
+    entries = F.slice(F.map_entries(F.from_json(strip_whitespace("body"), "map<string,variant>")),
+                      1, catalog_limit)
+    bad_entries = _record_rejects(entries, lambda e, i: e["key"], _catalog_key_is_bad,
+                                  "bad_catalog_key")
+    items = F.try_variant_get("_v", "$.items", "array<variant>")
+    bad_items = _record_rejects(items, lambda e, i: i.cast("string"), _deal_item_is_bad,
+                                "item_without_id")
+    record_type = "array<struct<item:string,reason:string>>"
+    found = (F.when(whole.isNotNull(), F.array(F.struct(F.lit("").alias("item"),
+                                                         whole.alias("reason"))))
+             .when(feed == "catalog", bad_entries.cast(record_type))
+             .when(feed == "deals", bad_items.cast(record_type)))
+    out = v.select("response_id", "feed", F.explode(found).alias("r"))
+    # Replays are identical rows, so their rejects are identical too; a plain
+    # distinct (string grouping keys, no string buffers) stays a hash aggregate.
+    return (out.select("response_id", "feed", F.col("r.item").alias("item"),
+                       F.col("r.reason").alias("reason"))
+            .distinct())
 
 
 def landing_health(responses: DataFrame) -> DataFrame:
