@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # The characters treated as white space when a body is stripped: space, tab,
 # newline, carriage return, form feed and vertical tab.
+WHITESPACE_CHARS = " \t\n\r\f\x0b"
 WHITESPACE_CLASS = "[ \\t\\n\\r\\f\\x0B]"
 
 
@@ -15,14 +16,18 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_whitespace(c: str | Column) -> Column:
-    """Remove leading and trailing white space (see ``WHITESPACE_CLASS``)."""
-    return F.regexp_replace(_col(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    """Remove leading and trailing white space (``WHITESPACE_CHARS``).
+
+    ``btrim`` only looks at the two ends of the text, so stripping a large
+    body costs the length of its white-space margins, not of the body.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: str | Column) -> Column:
     """True when the text is NULL, empty or only white space."""
     col = _col(c)
-    return col.isNull() | ~col.rlike(f"[^ \\t\\n\\r\\f\\x0B]")
+    return col.isNull() | ~col.rlike(f"[^{WHITESPACE_CLASS[1:-1]}]")
 
 
 def collation_key(c: str | Column) -> Column:
