@@ -363,7 +363,11 @@ def watchlist_batched_ingest(spark: SparkSession, data_dir: str, platform: str =
     per_batch = rows.join(members, rows["game_id"] == members["appid"]).drop("appid")
     pending_path = ws.path("pending")
     if not path_exists(spark, pending_path):
-        last_per_key(per_batch, ["batch_no", "game_id"], LANDING_ORDER).write.parquet(pending_path)
+        # Range-partitioned and sorted by batch, so each commit's batch-range
+        # filter skips the files and row groups of other batches.
+        (last_per_key(per_batch, ["batch_no", "game_id"], LANDING_ORDER)
+         .repartitionByRange("batch_no").sortWithinPartitions("batch_no")
+         .write.parquet(pending_path))
     # Each commit reads the written changes, not the responses again.
     changes = spark.read.parquet(pending_path)
     last_batch = batched.agg(F.max("batch_no")).collect()[0][0]
