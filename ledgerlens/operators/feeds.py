@@ -56,8 +56,12 @@ def once_per_response(df: DataFrame) -> DataFrame:
 
 
 def validation_split(responses: DataFrame) -> DataFrame:
-    """``response_id, feed, accepted, reason`` for each distinct response."""
-    return once_per_response(validate(responses).select("response_id", "feed", "accepted", "reason"))
+    """``response_id, feed, accepted, reason`` for each distinct response.
+
+    Every column is derived from the response itself and replays are
+    identical rows, so a plain ``distinct`` (a hash aggregate) removes them.
+    """
+    return validate(responses).select("response_id", "feed", "accepted", "reason").distinct()
 
 
 def _accepted(responses: DataFrame, feed: str, needs_key: bool) -> DataFrame:
@@ -241,8 +245,9 @@ def rejects(responses: DataFrame, catalog_limit: int = CATALOG_LIMIT) -> DataFra
 
 def landing_health(responses: DataFrame) -> DataFrame:
     """Responses, accepted ones and rejects by reason per feed and fetch date."""
-    v = once_per_response(validate(responses).select(
-        "response_id", "feed", F.to_date("fetched_at").alias("fetch_date"), "accepted", "reason"))
+    v = validate(responses).select(
+        "response_id", "feed", F.to_date("fetched_at").alias("fetch_date"), "accepted",
+        "reason").distinct()
     counts = [F.count(F.lit(1)).alias("responses"), F.count_if("accepted").alias("accepted")]
     counts += [F.count_if(F.col("reason") == r).alias(r)
                for r in ("no_response", "bad_status", "blank_body", "bad_json")]
