@@ -110,3 +110,25 @@ def test_history_upsert_is_idempotent(spark, landing_folder):
     tables.upsert(spark, name, dated, ["landed_at", "response_id"])
     assert sorted(tuple(r) for r in spark.table(name).collect()) == once
     assert [(r[0], r[1]) for r in once] == [(1, "A2"), (2, "B")]
+
+
+def test_window_counts_survive_restart(spark, data_root, landing_folder):
+    data_dir = os.path.join(data_root, "odd")
+    responses = _land_in_files(spark, data_dir, "api_responses", "landed_at", landing_folder)
+    landing_dir = os.path.join(landing_folder, "landing")
+    root = os.path.join(landing_folder, "windows")
+    for i in range(2):
+        _move_piece(landing_folder, i, landing_dir)
+    landing.hourly_feed_counts(spark, landing.read_stream(spark, landing_dir), root)
+    for i in range(2, 4):
+        _move_piece(landing_folder, i, landing_dir)
+    got = landing.hourly_feed_counts(spark, landing.read_stream(spark, landing_dir), root)
+    distinct = feeds.validate(responses).dropDuplicates(["response_id"])
+    want = (distinct.groupBy("feed", F.date_trunc("hour", "fetched_at").alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("responses"), F.count_if("accepted").alias("accepted")))
+    cols = ["feed", "window_start", "responses", "accepted"]
+    rows = sorted(tuple(r) for r in got.select(*cols).collect())
+    assert rows == sorted(tuple(r) for r in want.select(*cols).collect())
+    assert sum(r[2] for r in rows) == responses.select("response_id").distinct().count()
+    again = landing.hourly_feed_counts(spark, landing.read_stream(spark, landing_dir), root)
+    assert sorted(tuple(r) for r in again.select(*cols).collect()) == rows
