@@ -9,8 +9,9 @@ Flow
 ----
 ``validate`` parses each body once into a VARIANT (map side, no shuffle) and
 labels the first failing check. The extractors read fields from the parsed
-value and project narrow rows; only those narrow rows are de-duplicated by
-``response_id``, so the bodies themselves never cross a shuffle.
+value and project narrow rows; only those narrow rows are de-duplicated
+(replays give identical rows), so the bodies themselves never cross a
+shuffle.
 
 Field rules (absent vs JSON null)
 ---------------------------------
@@ -51,8 +52,15 @@ def validate(responses: DataFrame) -> DataFrame:
 
 
 def once_per_response(df: DataFrame) -> DataFrame:
-    """Keep one row per response id (replays are identical rows)."""
-    return df.dropDuplicates(["response_id"])
+    """Keep one copy of rows derived from a replayed response.
+
+    Replays are identical rows, so everything derived from them is identical
+    too and a plain ``distinct`` removes them. Its string columns are
+    grouping keys, which keeps it a hash aggregate with map-side partial
+    de-duplication; keeping the first row per ``response_id`` would need a
+    sort-based aggregate over the same rows.
+    """
+    return df.distinct()
 
 
 def validation_split(responses: DataFrame) -> DataFrame:
@@ -150,7 +158,7 @@ def extract_catalog(responses: DataFrame, limit: int = CATALOG_LIMIT) -> DataFra
     out = entries.select("response_id", F.col("pos").cast("bigint").alias("pos"), "appid",
                          name_value.alias("name"), F.col("fetched_at").alias("timestamp"),
                          "landed_at")
-    return out.dropDuplicates(["response_id", "pos"])
+    return once_per_response(out)
 
 
 def _deal_items(responses: DataFrame) -> DataFrame:
@@ -175,7 +183,7 @@ def extract_deals(responses: DataFrame, platform: str = "steam") -> DataFrame:
         (final / 100).cast("decimal(18,2)").alias("price"),
         F.try_variant_get(price, "$.discount_percent", "bigint").alias("discount"),
         F.col("fetched_at").alias("timestamp"), "landed_at")
-    return out.dropDuplicates(["response_id", "item_index"])
+    return once_per_response(out)
 
 
 def _record_rejects(items: Column, key, bad, reason: str) -> Column:
