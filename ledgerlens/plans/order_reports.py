@@ -159,7 +159,7 @@ def report_set(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, t
 
 
 def order_report_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
-                     parallel_jobs: int = 4) -> DataFrame:
+                     parallel_jobs: int = 4, out_dir: str | None = None) -> DataFrame:
     """Run every order validation report, write each to its own Parquet
     folder below one run folder, and return the rows each report holds.
 
@@ -168,9 +168,10 @@ def order_report_run(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS
     Up to ``parallel_jobs`` reports are written at the same time as separate
     Spark jobs; each is a full distributed job of its own. The returned
     counts are read from the written folders (Parquet footers), so they
-    describe exactly what was stored.
+    describe exactly what was stored. ``out_dir`` (default: a new folder
+    below the checkpoint root) must not exist yet.
     """
-    out = run_folder(spark, "order_reports")
+    out = out_dir or run_folder(spark, "order_reports")
     reports_to_run = report_set(spark, data_dir, as_of)
 
     def write(item: tuple[str, DataFrame]) -> tuple[str, str, object]:
