@@ -79,15 +79,19 @@ def orphan_count(child: DataFrame, parent: DataFrame, key: str,
     NULL-keyed children are always orphans.
 
     The parent key list is broadcast when a bounded count shows it is small
-    (a dimension table); the child is then never shuffled for the join and
-    only per-key partial counts cross the network. A larger parent gives a
-    sort-merge anti join, where AQE splits a hot child key.
+    (a dimension table). A larger parent gives a sort-merge anti join on the
+    per-key counts; either way only per-key partial counts of the child
+    cross the network, so a hot child key costs one row per task.
     """
     pk = parent_key or key
     per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     parents = broadcast_if_small(
         parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct())
-    orphans = per_key.join(parents, per_key[key] == parents["_pk"], "left_anti")
+    # "_n > 0" always holds; naming the count in the condition keeps Catalyst
+    # from moving the anti join below the per-key count, so with a large
+    # parent only per-key partial counts are shuffled, never the child rows.
+    orphans = per_key.join(parents, (per_key[key] == parents["_pk"]) & (per_key["_n"] > 0),
+                           "left_anti")
     return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_count"))
 
 

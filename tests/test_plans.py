@@ -62,3 +62,13 @@ def test_file_listing_reads_no_content(spark, tmp_path):
     (tmp_path / "a.csv").write_text("1\n")
     scans = _scan_lines(_plan(list_data_files(spark, str(tmp_path))))
     assert len(scans) == 1 and "content" not in scans[0]
+
+
+def test_orphan_check_counts_per_key_below_the_anti_join(spark, sf001):
+    from ledgerlens.operators import quality
+
+    orders = read_table(spark, sf001, "staging_orders")
+    customers = read_table(spark, sf001, "staging_customers")
+    plan = _plan(quality.orphan_count(orders, customers, "customer_id"))
+    join = plan.index("LeftAnti")
+    assert plan.index("HashAggregate(keys=[customer_id", join) > join
