@@ -62,8 +62,11 @@ def consolidate(cells: DataFrame, sheet: str | None = None, header: bool = False
     first_row = 2 if header else 1
     skeleton = dims.select("file_name", "sheet_index", "_cols",
                            F.explode(F.sequence(F.lit(first_row), F.col("_rows"))).alias("row_num"))
+    # array_distinct lets a cell row that was loaded twice count once; two
+    # different values at one position still fail the map build.
     per_row = picked.groupBy("file_name", "sheet_index", "row_num").agg(
-        F.map_from_entries(F.collect_list(F.struct("col_num", "cell_value"))).alias("_m"))
+        F.map_from_entries(F.array_distinct(F.collect_list(F.struct("col_num", "cell_value"))))
+        .alias("_m"))
     rows = skeleton.join(per_row, ["file_name", "sheet_index", "row_num"], "left")
     cells_col = F.transform(F.sequence(F.lit(1), F.col("_cols")), lambda j: F.col("_m")[j])
     return rows.select(F.col("file_name").alias("source_file"),

@@ -102,3 +102,10 @@ def test_upload_names_wrap_and_absent_files(spark):
     assert log[4] == ("Upload_003_f4", "Failed ()")
     assert log[1001][0] == "Upload_000_f1001"
     assert log[1235][0] == "Upload_234_f1235"
+
+
+def test_a_cell_table_loaded_twice_consolidates_once(spark, data_root):
+    cells = spark.read.parquet(os.path.join(data_root, "odd", "sheet_cells.parquet"))
+    once = sorted(map(str, files.consolidate(cells).collect()))
+    twice = sorted(map(str, files.consolidate(cells.unionByName(cells)).collect()))
+    assert once == twice
