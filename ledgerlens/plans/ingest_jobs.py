@@ -180,6 +180,42 @@ def fetch_and_load(spark: SparkSession, keys: DataFrame, feed: str, url_template
     return spark.table(ws.table(feed)).select(*columns)
 
 
+# Whole-feed feeds: extractor, stored schema, keys, order and returned columns.
+WHOLE_FEED_LOADS = {
+    "catalog": (lambda landed, platform: feeds.extract_catalog(landed).select(
+                    "appid", "name", "timestamp", "landed_at", "response_id", "pos"),
+                "appid bigint, name string, timestamp timestamp_ntz", ["appid"],
+                LANDING_ORDER + ["pos"], ["appid", "name", "timestamp"]),
+    "deals": (feeds.extract_deals,
+              "game_id bigint, title string, platform string, price decimal(18,2), discount bigint, "
+              "timestamp timestamp_ntz", ["game_id"], LANDING_ORDER + ["item_index"],
+              ["game_id", "title", "platform", "price", "discount", "timestamp"]),
+}
+
+
+def fetch_feed_and_load(spark: SparkSession, feed: str, url: str, landing_path: str,
+                        transport=None, platform: str = PLATFORM) -> DataFrame:
+    """Whole-feed ingestion (catalog, deals): the one-request case of the
+    per-key fetch. The response is landed under ``landing_path`` and then
+    loaded like any landed batch; returns the keyed table afterwards."""
+    from ledgerlens.sources import fetch
+
+    if feed not in WHOLE_FEED_LOADS:
+        raise ValueError(f"feed must be one of {sorted(WHOLE_FEED_LOADS)}")
+    extract, schema, keys, order_by, columns = WHOLE_FEED_LOADS[feed]
+    request = spark.range(1).select(F.lit(1).cast("bigint").alias("pos"),
+                                    F.lit(None).cast("bigint").alias("appid"),
+                                    F.lit(None).cast("string").alias("name"))
+    # The URL is a format template; a literal '%' must not be read as one.
+    fetched = fetch.fetch_responses(request, feed, url.replace("%", "%%"),
+                                    transport or fetch.http_get, min_interval=0.0)
+    landed = fetch.land_responses(spark, fetched, landing_path)
+    ws = Workspace(spark, f"{feed}_fetch")
+    load_feed(spark, ws, feed, extract(landed, platform), _feed_rejects(landed, feed), schema,
+              keys, order_by)
+    return spark.table(ws.table(feed)).select(*columns)
+
+
 def _history_load(spark: SparkSession, ws: Workspace, name: str, rows: DataFrame, schema: str,
                   keys: list[str], order_by: list[str], replays: int = 1) -> str:
     table = ws.table(name)

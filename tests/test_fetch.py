@@ -96,3 +96,29 @@ def test_fetch_and_load_runs_the_whole_ingestion(spark, scratch):
     assert spark.read.parquet(f"{scratch}/landing").count() == 5
     with pytest.raises(ValueError):
         ingest_jobs.fetch_and_load(spark, keys, "deals", URL, f"{scratch}/other", _fake_store())
+
+
+def test_whole_feed_fetch_loads_catalog_and_deals(spark, scratch):
+    from ledgerlens.plans import ingest_jobs
+
+    # Made-up feed pages: one bad catalog key, one deal item without an id.
+    pages = {
+        "catalog": {"20": {"name": "Alpha"}, "x1": {"name": "Bad"}, "21": {}},
+        "deals": {"items": [{"id": 5, "name": "Five", "price": {"final": 1999, "discount_percent": 20}},
+                            {"name": "No id"}]},
+    }
+    def transport(url, timeout):
+        return 200, json.dumps(pages[url.rsplit("/", 1)[1].split("?")[0]]), None
+
+    catalog = ingest_jobs.fetch_feed_and_load(spark, "catalog", "https://store.example/catalog?q=a%20b",
+                                              f"{scratch}/catalog", transport)
+    assert sorted(tuple(r)[:2] for r in catalog.collect()) == [(20, "Alpha"), (21, "Unknown")]
+    assert spark.read.parquet(f"{scratch}/catalog").first().url == \
+        "https://store.example/catalog?q=a%20b"
+    deals = ingest_jobs.fetch_feed_and_load(spark, "deals", "https://store.example/deals",
+                                            f"{scratch}/deals", transport)
+    rows = [tuple(r)[:5] for r in deals.collect()]
+    assert len(rows) == 1 and rows[0][:3] == (5, "Five", "steam")
+    assert str(rows[0][3]) == "19.99" and rows[0][4] == 20
+    with pytest.raises(ValueError):
+        ingest_jobs.fetch_feed_and_load(spark, "reviews", "https://store.example/x", f"{scratch}/x")
