@@ -80,3 +80,11 @@ def test_customer_metrics_join_broadcasts_the_small_side(spark, sf001):
     assert len(join) == 1 and "BroadcastHashJoin" in join[0] and "BuildRight" in join[0]
     # The only shuffle feeds the per-customer aggregate, not the order rows.
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_rejects_read_the_responses_once_without_sort_aggregates(spark, sf001):
+    from ledgerlens.operators import feeds
+
+    plan = _plan(feeds.rejects(read_table(spark, sf001, "api_responses")))
+    assert len(_scan_lines(plan)) == 1
+    assert "SortAggregate" not in plan
