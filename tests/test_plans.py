@@ -88,3 +88,12 @@ def test_rejects_read_the_responses_once_without_sort_aggregates(spark, sf001):
     plan = _plan(feeds.rejects(read_table(spark, sf001, "api_responses")))
     assert len(_scan_lines(plan)) == 1
     assert "SortAggregate" not in plan
+
+
+def test_extraction_prunes_unused_response_columns(spark, sf001):
+    from ledgerlens.plans import feed_jobs
+
+    for job in (feed_jobs.player_counts_extract, feed_jobs.reviews_extract,
+                feed_jobs.release_dates_extract, feed_jobs.deals_extract):
+        scans = _scan_lines(_plan(job(spark, sf001)))
+        assert scans and all("url:" not in s and "error:" not in s for s in scans), job.__name__
