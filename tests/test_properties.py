@@ -143,3 +143,14 @@ def test_replayed_upsert_changes_nothing(spark, tmp_path):
     assert sorted(tuple(r) for r in spark.table(name).collect()) == first == [
         (1, "c", 3), (2, "b", 2), (3, None, 4)]
     assert os.path.isdir(str(tmp_path / "t"))
+
+
+@SETTINGS
+@given(st.lists(st.integers(min_value=0, max_value=10**7), min_size=1, max_size=50),
+       st.integers(min_value=1, max_value=5))
+def test_counter_keeps_the_last_characters_of_the_padded_number(spark, numbers, width):
+    from ledgerlens.functions.text import last_chars_counter
+
+    df = spark.createDataFrame([(n,) for n in numbers], "n long")
+    got = [r[0] for r in df.select(last_chars_counter("n", width)).collect()]
+    assert got == [("0" * width + str(n))[-width:] for n in numbers]
