@@ -9,11 +9,10 @@ configuration instead.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Options every job assumes. Timestamps in the tables are wall-clock values
 # without zone, so the session zone only matters for conversions; UTC keeps
@@ -73,14 +72,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
-    """A new, unique folder below the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new, unique folder below the checkpoint root for one job run.
+
+    Nothing is created here: Spark's writers make the folder on whichever file
+    system the root names.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def store_once(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and return it read from there.
+
+    Cuts the lineage, survives lost executors, and gives Spark the real size
+    of the rows, so that it broadcasts them in a join only when they are small.
+    """
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
