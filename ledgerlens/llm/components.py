@@ -1,0 +1,47 @@
+"""Connected components of a link table, computed by Spark."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlens.session import store_once
+
+
+def _state(edges: DataFrame) -> tuple:
+    """A digest of a set of rows that changes when the set does."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the node's smallest neighbour (or itself)."""
+    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Map every linked node to the smallest node that it reaches.
+
+    ``links`` has two columns of one orderable type. Returns (node, root) for
+    the nodes that have a link to another one. Alternates two star steps until
+    nothing changes; a step moves links only, so the table never grows, and
+    each round is written to the shared folder.
+    """
+    a, b = (F.col(c) for c in links.columns)
+    edges = store_once(links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(),
+                       "links")
+    state = _state(edges)
+    while state[0]:
+        edges = store_once(_small_star(_large_star(edges)), "links")
+        before, state = state, _state(edges)
+        if state == before:
+            break
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
