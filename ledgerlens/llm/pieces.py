@@ -210,7 +210,7 @@ def piece_codes(text: Column, model_file: str) -> Column:
         for batch in batches:
             texts = batch.fillna("").tolist()
             rows = [row for at in range(0, len(texts), 1000) for row in codec.encode(texts[at:at + 1000])]
-            yield pd.DataFrame(rows, columns=["token_ids", "decoded"])
+            yield pd.DataFrame(rows, columns=["token_ids", "decoded"], dtype=object)
 
     return code(text)
 
