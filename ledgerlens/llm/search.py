@@ -104,7 +104,7 @@ def exact_top_k(queries: DataFrame, rows: DataFrame, k: int, vec_id: str = "vec_
     # work spreads although all vectors have the same length.
     slots = max(8, large.count() // BLOCKS_PER_SLOT)
     pairs = large.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots))).join(
-        small.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).cast("long")), ["dim", "slot"])
+        small.withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long")))), ["dim", "slot"])
     kept = pairs.mapInPandas(tiles, "query_id long, vec_id long, score long")
     return merge_top(kept, k)
 
