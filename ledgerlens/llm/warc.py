@@ -194,7 +194,9 @@ def read_archives(bundles: DataFrame) -> DataFrame:
                     yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     names = bundles.select("bundle").distinct()
-    return names.repartition("bundle").mapInPandas(read, RECORDS)
+    # A set number of partitions: by their size alone, Spark would put all names into one task.
+    tasks = int(bundles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return names.repartition(tasks, "bundle").mapInPandas(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
