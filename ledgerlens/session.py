@@ -24,6 +24,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Tasks fill the cores; numpy threads inside them would only compete.
+    "spark.executorEnv.OMP_NUM_THREADS": "1",
 }
 
 
