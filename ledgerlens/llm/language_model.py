@@ -69,7 +69,7 @@ class Vocabulary:
 
     def places(self, words: list[bytes]) -> np.ndarray:
         """Each word's place among the carried ones, or -1 - its place in ``others``."""
-        new = list(set(words) - self.known.keys())
+        new = list(set(words).difference(self.known))
         if new:
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new)).view(np.int64)
             at = np.minimum(np.searchsorted(self.words, hashes), max(0, len(self.words) - 1))

@@ -147,7 +147,7 @@ class Codec:
         """Encode the words that are not known yet."""
         if len(self.ids) > CACHE_WORDS:
             self.ids, self.texts = {}, {}
-        new = list(words - self.ids.keys())
+        new = list(words.difference(self.ids))
         symbols, counts = merge_words(new, self.model)
         ends = np.cumsum(counts)
         unknown = symbols >= self.model.size
