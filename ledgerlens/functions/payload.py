@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import is_blank, strip_whitespace
 
+END_MARK = "~end"
 # Reasons a whole response is rejected, in the order they are checked.
 RESPONSE_REASONS = ("no_response", "bad_status", "blank_body", "bad_json")
 
@@ -29,11 +30,15 @@ def parse_object(body: str | Column) -> Column:
     """The body as a VARIANT when, stripped of white space, it is a JSON
     object; NULL for blank text, malformed JSON, arrays, scalars and null.
 
-    A parsed value whose text starts with ``{`` can only be an object, so the
-    test needs no schema inspection.
+    The parser stops after the first value of a text. So the body is parsed
+    as the first element of an array that ends with a marker: text after the
+    object breaks the array or moves the marker.
     """
     stripped = strip_whitespace(_col(body))
-    return F.when(stripped.startswith("{"), F.try_parse_json(stripped))
+    framed = F.try_parse_json(F.concat(F.lit("["), stripped, F.lit(f',"{END_MARK}"]')))
+    alone = (F.try_variant_get(framed, "$[1]", "string") == END_MARK) & F.try_variant_get(
+        framed, "$[2]", "variant").isNull()
+    return F.when(stripped.startswith("{") & alone, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def response_reason(status: str | Column, body: str | Column,

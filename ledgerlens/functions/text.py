@@ -34,7 +34,7 @@ def collation_key(c: str | Column) -> Column:
     """Comparison key under a case-insensitive, trailing-space-insensitive
     collation: lower case with trailing U+0020 spaces removed. Leading spaces
     and accents still matter."""
-    return F.lower(F.regexp_replace(_col(c), " +$", ""))
+    return F.lower(F.rtrim(_col(c)))
 
 
 def last_chars_counter(n: str | Column, width: int = 3) -> Column:

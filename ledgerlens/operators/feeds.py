@@ -45,7 +45,11 @@ INTEGER_KEY = r"^[+-]?[0-9]+$"
 
 def validate(responses: DataFrame) -> DataFrame:
     """Add ``_v`` (the body as VARIANT when it is a JSON object), ``reason``
-    (first failing check, NULL when accepted) and ``accepted``."""
+    (first failing check, NULL when accepted) and ``accepted``.
+
+    Of a repeated member name the last value counts, which Spark allows by a
+    session setting that is switched on here."""
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = responses.withColumn("_v", parse_object("body"))
     reason = response_reason("status", "body", "_v")
     return parsed.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
@@ -166,12 +170,11 @@ def _deal_items(responses: DataFrame) -> DataFrame:
     items = F.try_variant_get("_v", "$.items", "array<variant>")
     exploded = df.select("response_id", "feed", "fetched_at", "landed_at",
                          F.posexplode(items).alias("item_index", "item"))
-    item_id = member(F.col("item"), "$.id")
-    return exploded.withColumn("_has_id", item_id.isNotNull() & ~is_json_null(item_id))
+    return exploded.withColumn("_has_id", ~_deal_item_is_bad(F.col("item")))
 
 
 def extract_deals(responses: DataFrame, platform: str = "steam") -> DataFrame:
-    """One row per listed deal item that has an id."""
+    """One row per listed deal item that has a whole number as its id."""
     items = _deal_items(responses).where("_has_id")
     price = member(F.col("item"), "$.price")
     final = F.try_variant_get(price, "$.final", "decimal(38,0)")
@@ -203,8 +206,7 @@ def _catalog_key_is_bad(entry: Column) -> Column:
 
 
 def _deal_item_is_bad(item: Column) -> Column:
-    item_id = member(item, "$.id")
-    return ~(item_id.isNotNull() & ~is_json_null(item_id))
+    return F.try_variant_get(item, "$.id", "bigint").isNull()
 
 
 def rejects(responses: DataFrame, catalog_limit: int = CATALOG_LIMIT) -> DataFrame:

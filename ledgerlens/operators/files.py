@@ -60,7 +60,8 @@ def consolidate(cells: DataFrame, sheet: str | None = None, header: bool = False
     dims = picked.groupBy("file_name", "sheet_index").agg(
         F.max("row_num").alias("_rows"), F.max("col_num").alias("_cols"))
     first_row = 2 if header else 1
-    skeleton = dims.select("file_name", "sheet_index", "_cols",
+    # A sheet that ends before the first row wanted has none to give.
+    skeleton = dims.where(F.col("_rows") >= first_row).select("file_name", "sheet_index", "_cols",
                            F.explode(F.sequence(F.lit(first_row), F.col("_rows"))).alias("row_num"))
     # array_distinct lets a cell row that was loaded twice count once; two
     # different values at one position still fail the map build.
@@ -142,9 +143,10 @@ def running_count(df: DataFrame, group: str, order: str, flag: Column,
     before = Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(group, "_blk",
                             F.coalesce(F.sum("_blk_total").over(before), F.lit(0)).alias("_off"))
-    return (flagged.join(offsets, [group, "_blk"], "inner")
+    offsets = offsets.withColumnsRenamed({group: "_group", "_blk": "_at"})
+    return (flagged.join(offsets, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_blk") == F.col("_at")))
             .withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint"))
-            .drop("_f", "_blk", "_local", "_off"))
+            .drop("_f", "_blk", "_local", "_off", "_group", "_at"))
 
 
 def name_uploads(manifest: DataFrame, listing: DataFrame, results: DataFrame,

@@ -15,13 +15,12 @@ Scale notes
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.session import path_exists, store_once
 
 
 def null_count(df: DataFrame, col: str) -> DataFrame:
@@ -78,15 +77,15 @@ def orphan_count(child: DataFrame, parent: DataFrame, key: str,
     joined with the distinct parent keys. A NULL key never matches, so
     NULL-keyed children are always orphans.
 
-    The parent key list is broadcast when a bounded count shows it is small
-    (a dimension table). A larger parent gives a sort-merge anti join on the
+    The distinct parent keys are written once, so Spark knows their size and
+    broadcasts them when they are small. A larger parent gives a sort-merge anti join on the
     per-key counts; either way only per-key partial counts of the child
     cross the network, so a hot child key costs one row per task.
     """
     pk = parent_key or key
     per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    parents = broadcast_if_small(
-        parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct())
+    parents = store_once(
+        parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct(), "parent_keys")
     # "_n > 0" always holds; naming the count in the condition keeps Catalyst
     # from moving the anti join below the per-key count, so with a large
     # parent only per-key partial counts are shuffled, never the child rows.
@@ -120,7 +119,7 @@ def unmapped_codes(df: DataFrame, lookup: DataFrame, col: str, code_col: str,
     """
     norm = normalise or (lambda c: c)
     codes = lookup.select(norm(F.col(code_col)).alias("_code")).where(F.col("_code").isNotNull()).distinct()
-    codes = broadcast_if_small(codes)
+    codes = store_once(codes, "codes")
     cond = norm(df[col]) == codes["_code"]
     if not empty_matches:
         cond = cond & (df[col] != F.lit(""))
@@ -133,7 +132,7 @@ def column_count(spark: SparkSession, table: str) -> int:
     neither exists. Only metadata is read."""
     if "/" not in table and spark.catalog.tableExists(table):
         return len(spark.table(table).columns)
-    if "://" in table or os.path.exists(table):
+    if "/" in table and path_exists(spark, table):
         return len(spark.read.parquet(table).columns)
     return 0
 

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.periods import period_columns, period_names
-from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.session import store_once
 
 
 def _mean(amount: Column) -> Column:
@@ -128,16 +128,16 @@ def group_metrics(df: DataFrame, group: str, amount: str,
 
     Aggregated once per group (partial aggregation absorbs hot groups) and
     joined back on the group key with NULL-safe equality, so the NULL group
-    gets its own metrics. When a bounded count shows the per-group table is
-    small it is broadcast and the rows are never shuffled; otherwise Spark
-    plans a sort-merge join and AQE splits a hot group's rows.
+    gets its own metrics. The per-group table is written once, so Spark
+    knows its size: a small one is broadcast and the rows are never shuffled;
+    otherwise it plans a sort-merge join and AQE splits a hot group's rows.
     """
-    metrics = broadcast_if_small(
+    metrics = store_once(
         df.groupBy(group)
         .agg(_mean(F.col(amount)).alias(avg_name),
              F.sum(amount).alias(total_name),
              F.count(F.lit(1)).alias(count_name))
-        .withColumnRenamed(group, "_group_key"))
+        .withColumnRenamed(group, "_group_key"), "group_metrics")
     rows = df.select(group)
     return (rows.join(metrics, rows[group].eqNullSafe(metrics["_group_key"]), "inner")
             .select(group, avg_name, total_name, count_name))

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import feeds
 from ledgerlens.plans.feed_jobs import (PLAYER_COUNT_ROWS_SQL, RELEASE_DATE_ROWS_SQL,
                                         REVIEW_ROWS_SQL)
-from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.merge import last_per_key
-from ledgerlens.session import path_exists, run_folder
+from ledgerlens.session import path_exists, run_folder, store_once
 from ledgerlens.sinks import files as file_sinks
 from ledgerlens.sinks import tables
 from ledgerlens.sources.tables import read_table
@@ -153,11 +152,11 @@ PER_KEY_LOADS = {
 
 
 def fetch_and_load(spark: SparkSession, keys: DataFrame, feed: str, url_template: str,
-                   landing_path: str, transport=None, limit: int = 20, batch: int = 5,
+                   landing_path: str, transport=None, limit: int | None = None, batch: int | None = None,
                    min_interval: float = 0.2, partitions: int = 1,
                    platform: str = PLATFORM) -> DataFrame:
-    """The whole per-key ingestion: choose the first keys of the key list,
-    request each one on the executors, land the responses under
+    """The whole per-key ingestion: take the key list, or its first keys
+    when ``limit`` or ``batch`` is given, request each one on the executors, land the responses under
     ``landing_path``, then validate, extract and load them like any landed
     batch (keyed table, rejects, CSV and JSON Lines).
 
@@ -170,7 +169,8 @@ def fetch_and_load(spark: SparkSession, keys: DataFrame, feed: str, url_template
     if feed not in PER_KEY_LOADS:
         raise ValueError(f"feed must be one of {sorted(PER_KEY_LOADS)}")
     extract, schema, columns = PER_KEY_LOADS[feed]
-    chosen = feeds.take_batch(keys, limit, batch)
+    cuts = [n for n in (limit, batch) if n is not None]
+    chosen = feeds.take_batch(keys, min(cuts), min(cuts)) if cuts else keys
     fetched = fetch.fetch_responses(chosen, feed, url_template, transport or fetch.http_get,
                                     min_interval, partitions)
     landed = fetch.land_responses(spark, fetched, landing_path)
@@ -395,7 +395,7 @@ def watchlist_batched_ingest(spark: SparkSession, data_dir: str, platform: str =
     batched = numbered.select("appid", F.floor((F.col("_n") - 1) / batch).alias("batch_no"))
     members = batched.where(F.col("appid").isNotNull()).distinct()
     rows = feeds.extract_player_counts(_responses(spark, data_dir), platform)
-    members = broadcast_if_small(members)
+    members = store_once(members, "batch_members")
     per_batch = rows.join(members, rows["game_id"] == members["appid"]).drop("appid")
     pending_path = ws.path("pending")
     if not path_exists(spark, pending_path):

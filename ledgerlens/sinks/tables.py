@@ -18,16 +18,18 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.merge import insert_or_replace, newest_merge, null_key_rows
 
 KEYS_PROPERTY = "ledgerlens.keys"
 ROOT_PROPERTY = "ledgerlens.root"
 
+_OVERWRITE_MODE = Lock()
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -130,8 +132,9 @@ def _merge_into(spark: SparkSession, name: str, incoming: DataFrame, keys: list[
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{version}'")
         spark.catalog.refreshTable(name)
         return
-    touched = broadcast_if_small(incoming.select(part).distinct())
-    stored_touched = stored.join(touched, part, "left_semi")
+    # The calendar bounds the dates; as literals they prune the table's folders.
+    dates = [r[0] for r in incoming.select(part).distinct().collect()]
+    stored_touched = stored.where(F.col(part).isin(dates))
     merged = merge(stored_touched, incoming, keys, order_by).select(*columns)
     # A dynamic partition overwrite writes every task's output to a job
     # staging folder and swaps in the touched partitions only when the job
@@ -140,12 +143,14 @@ def _merge_into(spark: SparkSession, name: str, incoming: DataFrame, keys: list[
     # date. Rows are rebalanced by date first: AQE merges small dates into
     # one file each and splits a hot date over several tasks.
     conf = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(conf)
-    spark.conf.set(conf, "dynamic")
-    try:
-        merged.hint("rebalance", part).write.mode("overwrite").insertInto(name)
-    finally:
-        spark.conf.set(conf, previous)
+    # Upserts that share a session take turns, since the mode is a session setting.
+    with _OVERWRITE_MODE:
+        previous = spark.conf.get(conf)
+        spark.conf.set(conf, "dynamic")
+        try:
+            merged.hint("rebalance", part).write.mode("overwrite").insertInto(name)
+        finally:
+            spark.conf.set(conf, previous)
     spark.catalog.refreshTable(name)
 
 

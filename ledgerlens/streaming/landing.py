@@ -26,8 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import feeds
-from ledgerlens.operators.joins import broadcast_if_small
-from ledgerlens.session import path_exists
+from ledgerlens.session import is_folder, path_exists
 from ledgerlens.sinks import tables
 
 PLAYER_COUNTS_SCHEMA = ("game_id bigint, title string, platform string, current_players bigint, "
@@ -36,15 +35,16 @@ PLAYER_COUNTS_SCHEMA = ("game_id bigint, title string, platform string, current_
 # or replayed still leave the newest landed row per key.
 ORDER_COLUMNS = ", landed_at timestamp_ntz, response_id bigint"
 LANDING_ORDER = ["landed_at", "response_id"]
-# Replays are exact copies, landed at the same instant; the watermark only
-# has to cover rows of one landing instant arriving in different batches.
-REPLAY_WATERMARK = "1 hour"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str | None = None,
                 max_files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over the Parquet files of ``folder`` (only ``table``'s
-    file when given), oldest first."""
+    """A file stream over the Parquet files of ``folder``, oldest first.
+
+    With ``table``, only that table is read: a single file, or a folder of
+    part files as Spark writes it."""
+    if table is not None and is_folder(spark, path := f"{folder}/{table}.parquet"):
+        folder, table = path, None
     if table is not None:
         pattern = f"{table}.parquet"
         schema = spark.read.parquet(os.path.join(folder, pattern)).schema
@@ -102,35 +102,27 @@ def player_counts_history(spark: SparkSession, stream: DataFrame, table: str, ro
 def hourly_feed_counts(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Responses and accepted responses per feed and fetch hour.
 
-    Replays are dropped in the stream with state bounded by a watermark on
-    ``landed_at``; each micro-batch writes its partial counts to its own
-    partition, and the result sums them. Rows landing days after their fetch
-    simply add to their fetch hour.
+    Each micro-batch writes one narrow row per response to its own partition.
+    Replays are removed when the rows are counted, so neither landing order
+    nor lateness loses a response.
     """
-    partials = os.path.join(root, "partials")
-    # Event-time watermarks need TIMESTAMP; the landing time is wall-clock NTZ.
-    deduped = (stream.withColumn("_landed", F.col("landed_at").cast("timestamp"))
-               .withWatermark("_landed", REPLAY_WATERMARK)
-               .dropDuplicates(["response_id", "_landed"]).drop("_landed"))
+    seen = os.path.join(root, "responses")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        v = feeds.validate(batch)
-        counts = (v.groupBy("feed", F.date_trunc("hour", "fetched_at").alias("window_start"))
-                  .agg(F.count(F.lit(1)).alias("responses"), F.count_if("accepted").alias("accepted"))
-                  .withColumn("batch_id", F.lit(epoch)))
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(partials))
-
-    _run(deduped.writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
-    if not path_exists(spark, partials):
+        rows = feeds.validate(batch).select(
+            "response_id", "feed", F.date_trunc("hour", "fetched_at").cast("timestamp_ntz").alias("window_start"),
+            "accepted", F.lit(epoch).alias("batch_id"))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(seen))
+
+    _run(stream.writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
+    if not path_exists(spark, seen):
         return spark.createDataFrame([], "feed string, window_start timestamp_ntz, "
                                          "window_end timestamp_ntz, responses bigint, accepted bigint")
-    return (spark.read.parquet(partials).groupBy("feed", "window_start")
-            .agg(F.sum("responses").cast("bigint").alias("responses"),
-                 F.sum("accepted").cast("bigint").alias("accepted"))
-            .select("feed", F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-                    (F.col("window_start").cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR"))
-                    .alias("window_end"), "responses", "accepted")
+    return (spark.read.parquet(seen).drop("batch_id").distinct().groupBy("feed", "window_start")
+            .agg(F.count(F.lit(1)).alias("responses"), F.count_if("accepted").alias("accepted"))
+            .select("feed", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                    "responses", "accepted")
             .orderBy("feed", "window_start"))
 
 
@@ -170,8 +162,10 @@ def distinct_rows(spark: SparkSession, stream: DataFrame, root: str,
         fresh = batch.dropDuplicates().withColumn(part, F.trunc(partition_of, "month"))
         if path_exists(spark, out):
             stored = spark.read.parquet(out)
-            touched = broadcast_if_small(fresh.select(part).distinct())
-            stored = stored.join(touched, stored[part].eqNullSafe(touched[part]), "left_semi")
+            # Months are few; as literals they prune the store's folders.
+            months = [r[0] for r in fresh.select(part).distinct().collect()]
+            stored = stored.where(F.col(part).isin([m for m in months if m]) | (
+                F.col(part).isNull() if None in months else F.lit(False)))
             same = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(stored[c]) for c in columns])
             fresh = fresh.join(stored, same, "left_anti")
         fresh.hint("rebalance", part).write.mode("append").partitionBy(part).parquet(out)

@@ -78,8 +78,8 @@ def test_customer_metrics_join_broadcasts_the_small_side(spark, sf001):
     plan = _plan(order_reports.customer_order_metrics(spark, sf001))
     join = [line for line in plan.splitlines() if "HashJoin" in line or "SortMergeJoin" in line]
     assert len(join) == 1 and "BroadcastHashJoin" in join[0] and "BuildRight" in join[0]
-    # The only shuffle feeds the per-customer aggregate, not the order rows.
-    assert plan.count("Exchange hashpartitioning") == 1
+    # The per-customer aggregate is written before; no order row is shuffled.
+    assert plan.count("Exchange hashpartitioning") == 0
 
 
 def test_rejects_read_the_responses_once_without_sort_aggregates(spark, sf001):
