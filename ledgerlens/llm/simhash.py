@@ -174,6 +174,19 @@ def _with_end(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
     yield None
 
 
+def _grouped(docs: DataFrame, key: str, text: str, shingle: int, radius: int) -> DataFrame:
+    """(key, text_hash, fp, root, component_id) per document; root is a fingerprint that names the group."""
+    prints = store_once(docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"),
+                                    fingerprints(F.col(text), shingle).alias("fp")), "prints")
+    distinct = store_once(prints.groupBy("fp").agg(F.min("key").alias("first_key")), "distinct_prints")
+    roots = connected_components(near_links(distinct, radius))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+        "root", F.coalesce("root", "fp"))
+    groups = rooted.groupBy("root").agg(F.min("first_key").alias("component_id"))
+    named = store_once(rooted.join(groups, "root").select("fp", "root", "component_id"), "groups")
+    return prints.join(named, "fp")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,
                     radius: int = 3) -> DataFrame:
     """(key, fp, component_id) per document: its fingerprint and the smallest key of its group.
@@ -183,24 +196,29 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     like others. Equal texts count as one fingerprint, so a large group of
     copies costs one row in the search. Rows without key keep theirs NULL.
     """
-    prints = store_once(docs.select(F.col(key).alias("key"), fingerprints(F.col(text), shingle).alias("fp")), "prints")
-    distinct = store_once(prints.groupBy("fp").agg(F.min("key").alias("first_key")), "distinct_prints")
-    roots = connected_components(near_links(distinct, radius))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "root", F.coalesce("root", "fp"))
-    groups = rooted.groupBy("root").agg(F.min("first_key").alias("component_id"))
-    named = store_once(rooted.join(groups, "root").select("fp", "component_id"), "groups")
-    return prints.join(named, "fp").select(F.col("key").alias(key), "fp", "component_id")
+    return _grouped(docs, key, text, shingle, radius).select(F.col("key").alias(key), "fp", "component_id")
 
 
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: that of the smallest key.
+    """``docs`` with one row of each near-duplicate group: that of the smallest key.
 
-    Repeated rows of that key all stay, as does a document without key.
+    Rows are told apart by key and text, so a key that repeats with another
+    text keeps that text. Repeated rows leave one. A row without key stays
+    only where no other of its group has one.
     """
-    groups = near_duplicates(docs, key, text, shingle, radius)
-    others = groups.where(F.col(key) != F.col("component_id")).select(F.col(key)).distinct()
-    return docs.join(others, key, "left_anti").select(*docs.columns)
+    members = store_once(_grouped(docs, key, text, shingle, radius).groupBy("root", "key", "text_hash").count(), "members")
+    first = members.groupBy("root").agg(F.min(F.struct(
+        F.col("key").isNull().alias("no_key"), "key", "text_hash")).alias("first"))
+    is_first = F.col("key").eqNullSafe(F.col("first.key")) & (F.col("text_hash") == F.col("first.text_hash"))
+    judged = members.join(first, "root").select("key", "text_hash", is_first.alias("is_first"), "count")
+    # Nearly all rows that stay are single; they only pass an anti join.
+    others = store_once(judged.where("not is_first or count > 1"), "other_members")
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("row_key"), F.xxhash64(text).alias("row_hash"))
+    same = F.col("row_key").eqNullSafe(F.col("key")) & (F.col("row_hash") == F.col("text_hash"))
+    single = rows.join(others, same, "left_anti").select("row")
+    repeated = rows.join(others.where("is_first"), same, "left_semi").groupBy("row_key", "row_hash").agg(
+        F.first("row").alias("row")).select("row")
+    return single.unionByName(repeated).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

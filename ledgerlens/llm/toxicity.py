@@ -148,14 +148,15 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_row
           max_features: int = 3000, fairness: float = 10.0) -> LinearModel:
     """Fit the classifier to labelled rows.
 
-    At most about ``max_rows`` rows are used, chosen by a hash of the text, so
-    the model and the driver's work are bounded. Rows with a NULL label are
-    left out. Without rows of both labels every score is near their share.
+    At most about ``max_rows`` different texts are used, chosen by a hash of
+    the text, so the model and the driver's work are bounded however often a
+    text repeats. Rows with a NULL label are left out. Without rows of both
+    labels every score is near their share.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic")).where("toxic in (0, 1)")
     share = min(1.0, max_rows / max(1, rows.count()))
-    chosen = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = store_once(rows.where(chosen), "toxicity_sample")
+    chosen = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(2 ** 40)) < int(share * 2 ** 40)
+    sample = store_once(rows.where(chosen).distinct(), "toxicity_sample")
     model = LinearModel(telling_features(sample, max_features))
     empty = model
 

@@ -94,6 +94,23 @@ def test_near_links_connect_as_all_pairs_do(spark, size):
     assert {frozenset(g) for g in got.values()} == set(want)
 
 
+def test_one_row_of_each_group_stays(spark):
+    long = "one two three four five six seven eight nine ten"
+    other = "quite another text that shares nothing with the first at all"
+    rows = [(1, long), (2, long), (2, other), (None, long), (3, "alone here with some words"), (3, "alone here with some words"),
+            (None, "without any key but with its own words"), (7, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(tuple, simhash.keep_first(docs).collect()), key=str)
+    assert kept == sorted([rows[0], rows[2], rows[4], rows[6], rows[7]], key=str)
+    assert simhash.keep_first(docs.limit(0)).count() == 0
+
+
+def test_sampled_training_is_bounded_when_one_text_fills_a_third(spark):
+    rows = [("a vile hot text", 1)] * 500 + [(f"calm words {i}", 0) for i in range(1000)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"), max_rows=300)
+    assert model.score("calm words") < 0.5
+
+
 def test_pieces_equal_the_library():
     from sentencepiece import SentencePieceProcessor
 
