@@ -16,8 +16,8 @@ Scale notes
   to hold a whole hot group. The per-group table is broadcast when it is
   provably small, so the rows are not shuffled at all; beyond that bound
   AQE's skew-join handling splits the hot key.
-* ``top_per_group`` filters ``rank() <= n``, which Spark turns into a
-  ``WindowGroupLimit`` on both sides of the shuffle.
+* ``top_per_group`` ranks the distinct amounts of a group, cut to ``n`` by a
+  ``WindowGroupLimit`` on both sides of the shuffle, and joins the ranks back.
 * Cumulative averages aggregate to one row per period first; only those
   period rows pass through the single ordered window.
 """
@@ -112,13 +112,27 @@ def recent(df: DataFrame, ts: str, as_of: dt.datetime, days: int = 30,
     return out.select(*columns) if columns else out
 
 
+def top_amounts(df: DataFrame, group: str, amount: str, n: int, rank_name: str) -> DataFrame:
+    """The amounts of each group that hold ranks 1..n, as ``_group``, ``_amount`` and the rank.
+
+    Amounts are counted per group first, so ties are one row however many
+    there are, and each task passes on only ``n`` amounts of a group.
+    """
+    falling = Window.partitionBy("_group").orderBy(F.col("_amount").desc_nulls_last())
+    levels = df.groupBy(F.col(group).alias("_group"), F.col(amount).alias("_amount")).agg(F.count(F.lit(1)).alias("_n"))
+    best = levels.withColumn("_level", F.row_number().over(falling)).where(F.col("_level") <= n)
+    above = F.sum("_n").over(falling.rowsBetween(Window.unboundedPreceding, -1))
+    return best.withColumn(rank_name, (F.coalesce(above, F.lit(0)) + 1).cast("int")).where(
+        F.col(rank_name) <= n).select("_group", "_amount", rank_name)
+
+
 def top_per_group(df: DataFrame, group: str, amount: str, n: int = 3,
                   rank_name: str = "order_rank", columns: list[str] | None = None) -> DataFrame:
     """Rows ranked within ``group`` by ``amount`` descending (NULLs last, tied
     with each other), keeping ranks 1..n; ties share a rank and skip the next."""
-    w = Window.partitionBy(group).orderBy(F.col(amount).desc_nulls_last())
-    out = df.withColumn(rank_name, F.rank().over(w)).where(F.col(rank_name) <= n)
-    return out.select(*columns) if columns else out
+    ranks = store_once(top_amounts(df, group, amount, n, rank_name), "top_amounts")
+    out = df.join(ranks, df[group].eqNullSafe(ranks["_group"]) & df[amount].eqNullSafe(ranks["_amount"]))
+    return out.select(*(columns or [*df.columns, rank_name]))
 
 
 def group_metrics(df: DataFrame, group: str, amount: str,

@@ -3,13 +3,15 @@
 A feed load validates landed responses, extracts rows, writes the skipped
 records with their reasons, upserts the rows into a keyed table (the
 response landed last wins per key) and writes the batch as CSV and JSON
-Lines. Every job works in a fresh database below the session's checkpoint
-folder and returns the table as it stands afterwards.
+Lines. It returns the table as it stands afterwards. A load given the same
+lasting ``Workspace`` each time updates the same tables; without one it works
+in a fresh database below the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import uuid
 
@@ -35,13 +37,18 @@ PLAYER_COUNTS_COLUMNS = ["game_id", "title", "platform", "current_players", "tim
 
 
 class Workspace:
-    """A database and folder for one job run."""
+    """A database and folder for a job.
 
-    def __init__(self, spark: SparkSession, label: str):
+    With ``root``, a folder on storage that all executors share, the workspace
+    lasts: every run that names the folder finds the same database, tables and
+    progress. Without it, each workspace is new.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, root: str | None = None):
         self.spark = spark
-        self.root = run_folder(spark, label)
-        self.db = tables.create_database(spark, f"ll_{label}_{uuid.uuid4().hex[:8]}",
-                                         os.path.join(self.root, "db"))
+        self.root = (root or run_folder(spark, label)).rstrip("/")
+        name = hashlib.sha256(self.root.encode()).hexdigest()[:12]
+        self.db = tables.create_database(spark, f"ll_{label}_{name}", os.path.join(self.root, "db"))
 
     def table(self, name: str) -> str:
         return f"{self.db}.{name}"
@@ -49,6 +56,12 @@ class Workspace:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as the table ``name``, in place of an earlier one, and return the table."""
+        path = self.path(f"tables/{name}-{uuid.uuid4().hex}")
+        rows.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(self.table(name))
+        return self.spark.table(self.table(name))
+
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_responses")
@@ -71,68 +84,74 @@ def load_feed(spark: SparkSession, ws: Workspace, name: str, rows: DataFrame, re
                           order_by, mode, staged=True)
 
 
-def _feed_rejects(responses: DataFrame, feed: str) -> DataFrame:
-    return feeds.rejects(responses.where(F.col("feed") == feed))
+def _feed_rejects(responses: DataFrame, feed: str, catalog_limit: int = feeds.CATALOG_LIMIT) -> DataFrame:
+    return feeds.rejects(responses.where(F.col("feed") == feed), catalog_limit)
 
 
-def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_ingest(spark: SparkSession, data_dir: str, limit: int = feeds.CATALOG_LIMIT,
+                   workspace: Workspace | None = None, mode: str = "overwrite") -> DataFrame:
     """The current app catalog keyed by app id, published to CSV, JSON
-    Lines and a keyed table."""
-    ws = Workspace(spark, "catalog_ingest")
+    Lines and a keyed table. ``limit`` is the number of entries taken from
+    each response; ``mode`` says whether the files are replaced or extended."""
+    ws = workspace or Workspace(spark, "catalog_ingest")
     responses = _responses(spark, data_dir)
-    rows = feeds.extract_catalog(responses).select("appid", "name", "timestamp", "landed_at",
-                                                   "response_id", "pos")
-    load_feed(spark, ws, "catalog", rows, _feed_rejects(responses, "catalog"),
+    rows = feeds.extract_catalog(responses, limit).select("appid", "name", "timestamp", "landed_at",
+                                                          "response_id", "pos")
+    load_feed(spark, ws, "catalog", rows, _feed_rejects(responses, "catalog", limit),
               "appid bigint, name string, timestamp timestamp_ntz", ["appid"],
-              LANDING_ORDER + ["pos"])
+              LANDING_ORDER + ["pos"], mode)
     return spark.table(ws.table("catalog")).select("appid", "name", "timestamp")
 
 
-def deals_ingest(spark: SparkSession, data_dir: str, platform: str = PLATFORM) -> DataFrame:
+def deals_ingest(spark: SparkSession, data_dir: str, platform: str = PLATFORM,
+                 workspace: Workspace | None = None, mode: str = "overwrite") -> DataFrame:
     """Current deal state per game, published to CSV, JSON Lines and a keyed
     table; within one body the later item wins."""
-    ws = Workspace(spark, "deals_ingest")
+    ws = workspace or Workspace(spark, "deals_ingest")
     responses = _responses(spark, data_dir)
     rows = feeds.extract_deals(responses, platform)
     load_feed(spark, ws, "deals", rows, _feed_rejects(responses, "deals"),
               "game_id bigint, title string, platform string, price decimal(18,2), discount bigint, "
-              "timestamp timestamp_ntz", ["game_id"], LANDING_ORDER + ["item_index"])
+              "timestamp timestamp_ntz", ["game_id"], LANDING_ORDER + ["item_index"], mode)
     return spark.table(ws.table("deals")).select("game_id", "title", "platform", "price", "discount",
                                                   "timestamp")
 
 
-def player_counts_ingest(spark: SparkSession, data_dir: str, platform: str = PLATFORM) -> DataFrame:
+def player_counts_ingest(spark: SparkSession, data_dir: str, platform: str = PLATFORM,
+                         workspace: Workspace | None = None, mode: str = "overwrite") -> DataFrame:
     """Current player count per game. The table is created with the original
     four columns and gains ``platform`` when it is missing."""
-    ws = Workspace(spark, "player_counts_ingest")
+    ws = workspace or Workspace(spark, "player_counts_ingest")
     responses = _responses(spark, data_dir)
     rows = feeds.extract_player_counts(responses, platform)
     load_feed(spark, ws, "player_counts", rows, _feed_rejects(responses, "player_counts"),
               "game_id bigint, title string, current_players bigint, timestamp timestamp_ntz",
-              ["game_id"], LANDING_ORDER, add_columns={"platform": "string"})
+              ["game_id"], LANDING_ORDER, mode, add_columns={"platform": "string"})
     return spark.table(ws.table("player_counts")).select(*PLAYER_COUNTS_COLUMNS)
 
 
-def reviews_ingest(spark: SparkSession, data_dir: str, platform: str = PLATFORM) -> DataFrame:
+def reviews_ingest(spark: SparkSession, data_dir: str, platform: str = PLATFORM,
+                   workspace: Workspace | None = None, mode: str = "overwrite") -> DataFrame:
     """Current review label and count per game."""
-    ws = Workspace(spark, "reviews_ingest")
+    ws = workspace or Workspace(spark, "reviews_ingest")
     responses = _responses(spark, data_dir)
     rows = feeds.extract_reviews(responses, platform)
     load_feed(spark, ws, "reviews", rows, _feed_rejects(responses, "reviews"),
               "game_id bigint, title string, platform string, review_score string, "
-              "review_count bigint, timestamp timestamp_ntz", ["game_id"], LANDING_ORDER)
+              "review_count bigint, timestamp timestamp_ntz", ["game_id"], LANDING_ORDER, mode)
     return spark.table(ws.table("reviews")).select("game_id", "title", "platform", "review_score",
                                                     "review_count", "timestamp")
 
 
-def release_dates_ingest(spark: SparkSession, data_dir: str, platform: str = PLATFORM) -> DataFrame:
+def release_dates_ingest(spark: SparkSession, data_dir: str, platform: str = PLATFORM,
+                         workspace: Workspace | None = None, mode: str = "overwrite") -> DataFrame:
     """Current release-date text per game."""
-    ws = Workspace(spark, "release_dates_ingest")
+    ws = workspace or Workspace(spark, "release_dates_ingest")
     responses = _responses(spark, data_dir)
     rows = feeds.extract_release_dates(responses, platform)
     load_feed(spark, ws, "release_dates", rows, _feed_rejects(responses, "release_dates"),
               "game_id bigint, title string, platform string, release_date string, "
-              "timestamp timestamp_ntz", ["game_id"], LANDING_ORDER)
+              "timestamp timestamp_ntz", ["game_id"], LANDING_ORDER, mode)
     return spark.table(ws.table("release_dates")).select("game_id", "title", "platform",
                                                           "release_date", "timestamp")
 
@@ -217,37 +236,37 @@ def fetch_feed_and_load(spark: SparkSession, feed: str, url: str, landing_path:
 
 
 def _history_load(spark: SparkSession, ws: Workspace, name: str, rows: DataFrame, schema: str,
-                  keys: list[str], order_by: list[str], replays: int = 1) -> str:
+                  keys: list[str], order_by: list[str]) -> str:
     table = ws.table(name)
     tables.ensure_table(spark, table, schema + ", obs_date date", keys,
                         ws.path(f"tables/{name}"), partition_by="obs_date")
     dated = tables.stage_batch(spark, tables.add_observation_date(rows), ws.path(f"stage/{name}"))
-    for _ in range(replays):
-        tables.upsert(spark, table, dated, order_by, materialized=True)
+    tables.upsert(spark, table, dated, order_by, materialized=True)
     return table
 
 
-def deals_history_ingest(spark: SparkSession, data_dir: str, platform: str = PLATFORM) -> DataFrame:
+def deals_history_ingest(spark: SparkSession, data_dir: str, platform: str = PLATFORM,
+                         workspace: Workspace | None = None) -> DataFrame:
     """Every deals observation, keyed by game, platform and observation time,
-    in a history partitioned by observation date. The load is applied twice
-    to show that a replay changes nothing."""
-    ws = Workspace(spark, "deals_history")
+    in a history partitioned by observation date. A replay changes nothing."""
+    ws = workspace or Workspace(spark, "deals_history")
     rows = feeds.extract_deals(_responses(spark, data_dir), platform)
     table = _history_load(spark, ws, "deals_history", rows,
                           "game_id bigint, title string, platform string, price decimal(18,2), "
                           "discount bigint, timestamp timestamp_ntz",
-                          ["game_id", "platform", "timestamp"], LANDING_ORDER + ["item_index"], 2)
+                          ["game_id", "platform", "timestamp"], LANDING_ORDER + ["item_index"])
     return spark.table(table).select("game_id", "title", "platform", "price", "discount", "timestamp")
 
 
-def player_counts_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_counts_history_ingest(spark: SparkSession, data_dir: str,
+                                 workspace: Workspace | None = None) -> DataFrame:
     """Every player-count observation keyed by game and observation time,
-    partitioned by observation date; replayed once to show idempotence."""
-    ws = Workspace(spark, "player_counts_history")
+    partitioned by observation date. A replay changes nothing."""
+    ws = workspace or Workspace(spark, "player_counts_history")
     rows = feeds.extract_player_counts(_responses(spark, data_dir)).drop("platform")
     table = _history_load(spark, ws, "player_counts_history", rows,
                           "game_id bigint, title string, current_players bigint, timestamp timestamp_ntz",
-                          ["game_id", "timestamp"], LANDING_ORDER, 2)
+                          ["game_id", "timestamp"], LANDING_ORDER)
     return spark.table(table).select("game_id", "title", "current_players", "timestamp")
 
 
@@ -370,64 +389,52 @@ def key_list_handover(spark: SparkSession, data_dir: str, rows_per_file: int = 1
 
 
 def watchlist_batched_ingest(spark: SparkSession, data_dir: str, platform: str = PLATFORM,
-                             batch: int = 5, batches_per_commit: int = 200,
+                             batch: int = 5, batches_per_commit: int | None = None,
                              workspace: Workspace | None = None,
                              stop_after_commits: int | None = None) -> DataFrame:
     """Walk the whole key list in batches of ``batch`` keys (ascending
     ``pos``) and load each batch's player counts into current state.
 
-    Batches are committed in order, ``batches_per_commit`` at a time: each
-    commit writes the batches' upserts as one partition of a change table and
-    then records the batch numbers in a progress table. A rerun with the same
-    workspace skips committed batches and resumes at the first uncommitted
-    one. Current state is the last change per game by (batch, landed_at,
-    response_id), which is what applying the batches one after another
-    gives. ``stop_after_commits`` stops early, as an interrupted run would.
+    Batches are committed in order, ``batches_per_commit`` at a time (a
+    quarter of them unless given, so that the number of commits does not grow
+    with the list): each commit upserts its rows into the keyed table, the
+    last batch of a game winning, and then records the batch numbers in a
+    progress table. A rerun with the same workspace resumes at the first batch
+    that is not recorded; a batch upserted but not recorded is upserted again,
+    which changes nothing. ``stop_after_commits`` stops early.
     """
     from ledgerlens.operators.files import running_count
 
-    if batch <= 0 or batches_per_commit <= 0:
+    if batch <= 0 or (batches_per_commit is not None and batches_per_commit <= 0):
         raise ValueError("batch and batches_per_commit must be positive")
     ws = workspace or Workspace(spark, "watchlist_batches")
-    changes_path, progress_path = ws.path("changes"), ws.path("progress")
+    table, progress_path = ws.table("player_counts"), ws.path("progress")
+    tables.ensure_table(spark, table, PLAYER_COUNTS_SCHEMA, ["game_id"], ws.path("tables/player_counts"))
     keys = read_table(spark, data_dir, "watchlist").select("pos", "appid")
     numbered = running_count(keys.withColumn("_all", F.lit(0)), "_all", "pos", F.lit(True), "_n")
-    batched = numbered.select("appid", F.floor((F.col("_n") - 1) / batch).alias("batch_no"))
-    members = batched.where(F.col("appid").isNotNull()).distinct()
-    rows = feeds.extract_player_counts(_responses(spark, data_dir), platform)
-    members = store_once(members, "batch_members")
-    per_batch = rows.join(members, rows["game_id"] == members["appid"]).drop("appid")
-    pending_path = ws.path("pending")
-    if not path_exists(spark, pending_path):
-        # Range-partitioned and sorted by batch, so each commit's batch-range
-        # filter skips the files and row groups of other batches.
-        (last_per_key(per_batch, ["batch_no", "game_id"], LANDING_ORDER)
-         .repartitionByRange("batch_no").sortWithinPartitions("batch_no")
-         .write.parquet(pending_path))
-    # Each commit reads the written changes, not the responses again.
-    changes = spark.read.parquet(pending_path)
-    last_batch = batched.agg(F.max("batch_no")).collect()[0][0]
-    # Batches commit in order, so the committed ones always form a prefix.
-    committed = (spark.read.parquet(progress_path).agg(F.max("batch_no")).collect()[0][0]
-                 if path_exists(spark, progress_path) else None)
-    start = 0 if committed is None else committed + 1
-    commits = 0
-    while last_batch is not None and start <= last_batch:
-        if stop_after_commits is not None and commits >= stop_after_commits:
-            break
-        hi = min(start + batches_per_commit - 1, last_batch)
-        (changes.where(F.col("batch_no").between(start, hi)).withColumn("commit_from", F.lit(start))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("commit_from").parquet(changes_path))
-        (spark.range(start, hi + 1).select(F.col("id").alias("batch_no"))
-         .write.mode("append").parquet(progress_path))
-        commits += 1
-        start = hi + 1
-    if not path_exists(spark, changes_path):
-        return spark.createDataFrame([], PLAYER_COUNTS_SCHEMA)
-    state = last_per_key(spark.read.parquet(changes_path), ["game_id"],
-                         ["batch_no"] + LANDING_ORDER)
-    return state.select(*PLAYER_COUNTS_COLUMNS)
+    batched = store_once(numbered.select("appid", F.floor((F.col("_n") - 1) / batch).alias("batch_no")), "batches")
+    last_batch = batched.agg(F.max("batch_no")).first()[0]
+    # Batches commit in order, so the recorded ones always form a prefix. The
+    # schema is given because a stopped write leaves a folder without rows.
+    recorded = (spark.read.schema("batch_no bigint").parquet(progress_path).agg(F.max("batch_no")).first()[0]
+                if path_exists(spark, progress_path) else None)
+    start = 0 if recorded is None else recorded + 1
+    if last_batch is not None and start <= last_batch:
+        members = store_once(batched.where(F.col("appid").isNotNull() & (F.col("batch_no") >= start)).distinct(),
+                             "batch_members")
+        rows = feeds.extract_player_counts(_responses(spark, data_dir), platform)
+        per_batch = rows.join(members, rows["game_id"] == members["appid"]).drop("appid")
+        # Sorted by batch, so that each commit skips the files of the others.
+        changes = store_once(last_per_key(per_batch, ["batch_no", "game_id"], LANDING_ORDER)
+                             .repartitionByRange("batch_no").sortWithinPartitions("batch_no"), "batch_changes")
+        step, commits = batches_per_commit or -(-(last_batch + 1) // 4), 0
+        while start <= last_batch and commits != stop_after_commits:
+            end = min(start + step, last_batch + 1)
+            tables.upsert(spark, table, changes.where(F.col("batch_no").between(start, end - 1)),
+                          ["batch_no"] + LANDING_ORDER, materialized=True)
+            spark.range(start, end).select(F.col("id").alias("batch_no")).write.mode("append").parquet(progress_path)
+            start, commits = end, commits + 1
+    return spark.table(table).select(*PLAYER_COUNTS_COLUMNS)
 
 
 # --- Reference statements over views named like the tables ---------------------------

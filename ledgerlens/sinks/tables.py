@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.merge import insert_or_replace, newest_merge, null_key_rows
+from ledgerlens.session import path_exists
 
 KEYS_PROPERTY = "ledgerlens.keys"
 ROOT_PROPERTY = "ledgerlens.root"
@@ -45,18 +46,30 @@ def ensure_table(spark: SparkSession, name: str, schema: str, keys: Sequence[str
                  partition_by: str | None = None) -> bool:
     """Create an empty keyed table unless one named ``name`` exists; an
     existing table, its rows and its schema are left alone. ``root`` is the
-    folder holding the table's versions. Returns True when it was created."""
+    folder holding the table's versions. When the catalog has lost the table
+    but its folder holds rows, the table is attached to them again. Returns
+    True when it was created."""
     if spark.catalog.tableExists(name):
         return False
-    location = os.path.join(root, "v-initial") if partition_by is None else root
+    location = root if partition_by else _latest_version(spark, root) or os.path.join(root, "v-initial")
     partition = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({schema}) USING parquet {partition} "
         f"LOCATION '{location}' "
         f"TBLPROPERTIES ('{KEYS_PROPERTY}' = '{','.join(keys)}', '{ROOT_PROPERTY}' = '{root}')")
+    if partition_by and path_exists(spark, root):
+        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
     return True
 
 
+def _latest_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the version written last below ``root``, among completed ones."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/v-*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [(f.getModificationTime(), f.getPath().getParent().toString()) for f in fs.globStatus(pattern) or []]
+    return max(done)[1] if done else None
+
+
 def _property(spark: SparkSession, name: str, key: str) -> str | None:
     rows = spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()
     return {r["key"]: r["value"] for r in rows}.get(key)

@@ -1,14 +1,15 @@
 """Streaming jobs over the landing tables of a data folder.
 
 Each job reads its table as a stream, processes everything available, and
-returns the result table. Progress lives in a checkpoint folder of the run,
-below the session's checkpoint root.
+returns the result table. Progress and results live in the folder ``root``: a
+later call with the same one goes on where the last stopped. Without it, a run
+gets a new folder below the session's checkpoint root.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,43 +19,43 @@ from ledgerlens.streaming import landing
 
 
 def _database(spark: SparkSession, root: str, label: str) -> str:
-    return tables.create_database(spark, f"ll_{label}_{uuid.uuid4().hex[:8]}", os.path.join(root, "db"))
+    return tables.create_database(spark, f"ll_{label}_{hashlib.sha256(root.encode()).hexdigest()[:12]}", os.path.join(root, "db"))
 
 
 def responses_stream_current_state(spark: SparkSession, data_dir: str,
-                                   platform: str = "steam") -> DataFrame:
+                                   platform: str = "steam", root: str | None = None) -> DataFrame:
     """Current player counts per game, maintained from the landing stream."""
-    root = run_folder(spark, "stream_current")
+    root = root or run_folder(spark, "stream_current")
     table = f"{_database(spark, root, 'stream_current')}.player_counts"
     stream = landing.read_stream(spark, data_dir, "api_responses")
     landing.current_player_counts(spark, stream, table, root, platform)
     return spark.table(table).select("game_id", "title", "platform", "current_players", "timestamp")
 
 
-def player_counts_stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_counts_stream_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Player-count snapshot history appended from the landing stream."""
-    root = run_folder(spark, "stream_history")
+    root = root or run_folder(spark, "stream_history")
     table = f"{_database(spark, root, 'stream_history')}.player_counts_history"
     stream = landing.read_stream(spark, data_dir, "api_responses")
     landing.player_counts_history(spark, stream, table, root)
     return spark.table(table).select("game_id", "title", "current_players", "timestamp")
 
 
-def feed_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_window_counts_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hourly response and acceptance counts per feed from the landing stream."""
-    root = run_folder(spark, "stream_windows")
+    root = root or run_folder(spark, "stream_windows")
     return landing.hourly_feed_counts(spark, landing.read_stream(spark, data_dir, "api_responses"), root)
 
 
-def staging_orders_stream_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_orders_stream_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Audit counts per load date kept up to date from the staging stream."""
-    root = run_folder(spark, "stream_audit")
+    root = root or run_folder(spark, "stream_audit")
     return landing.load_date_audit(spark, landing.read_stream(spark, data_dir, "staging_orders"), root)
 
 
-def order_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_stream_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Distinct staging order rows, de-duplicated as they stream in."""
-    root = run_folder(spark, "stream_dedup")
+    root = root or run_folder(spark, "stream_dedup")
     return landing.distinct_rows(spark, landing.read_stream(spark, data_dir, "staging_orders"), root)
 
 

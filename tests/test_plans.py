@@ -39,10 +39,10 @@ def test_unmapped_codes_is_an_anti_join(spark, sf001):
 
 
 def test_top_per_customer_limits_before_and_after_the_shuffle(spark, sf001):
-    plan = _plan(order_reports.top_orders_per_customer(spark, sf001))
+    plan = _plan(reports.top_amounts(read_table(spark, sf001, "staging_orders"), "customer_id", "order_amount", 3, "r"))
     assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
     partial = plan.index("Partial")
-    exchange = plan.index("Exchange hashpartitioning(customer_id")
+    exchange = plan.index("Exchange hashpartitioning(_group")
     assert exchange < partial, "the partial limit must run below (before) the shuffle"
 
 
