@@ -207,8 +207,9 @@ def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle
     only where no other of its group has one.
     """
     members = store_once(_grouped(docs, key, text, shingle, radius).groupBy("root", "key", "text_hash").count(), "members")
-    first = members.groupBy("root").agg(F.min(F.struct(
-        F.col("key").isNull().alias("no_key"), "key", "text_hash")).alias("first"))
+    # Written on its own, so that the join can split a large group.
+    first = store_once(members.groupBy("root").agg(F.min(F.struct(
+        F.col("key").isNull().alias("no_key"), "key", "text_hash")).alias("first")), "first_members")
     is_first = F.col("key").eqNullSafe(F.col("first.key")) & (F.col("text_hash") == F.col("first.text_hash"))
     judged = members.join(first, "root").select("key", "text_hash", is_first.alias("is_first"), "count")
     # Nearly all rows that stay are single; they only pass an anti join.
