@@ -8,12 +8,14 @@ returned as read back from there.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import files
-from ledgerlens.session import path_exists, run_folder
+from ledgerlens.session import path_exists, run_folder, store_once
+from ledgerlens.sources.files import decode_workbooks, list_data_files
 from ledgerlens.sources.tables import read_table, table_path
 
 
@@ -26,6 +28,39 @@ def write_master(spark: SparkSession, rows: DataFrame, path: str, mode: str = "o
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def workbook_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of every workbook in the inbox folders.
+
+    Lock files (``~$...``) are no workbooks. Next to the result, the cells are
+    written as ``sheet_cells.parquet``, the table that the consolidation jobs
+    read, and unreadable workbooks as ``unreadable_workbooks`` with a reason.
+    """
+    inbox = read_table(spark, data_dir, "inbox_files")
+    name = F.substring_index("path", "/", -1)
+    books = inbox.where(F.lower(name).endswith(".xlsx") & ~name.startswith("~$"))
+    # The path names the file, since folders may hold files of equal names.
+    decoded = store_once(decode_workbooks(books.select(F.col("path").alias("file_name"), "content")), "decoded")
+    folder = run_folder(spark, "inbox")
+    decoded.where("reason is not null").select("file_name", "reason").write.parquet(
+        os.path.join(folder, "unreadable_workbooks"))
+    decoded.where("reason is null").drop("reason").write.parquet(table_path(folder, "sheet_cells"))
+    return read_table(spark, folder, "sheet_cells").withColumnRenamed("file_name", "path")
+
+
+def folder_listing(spark: SparkSession, root: str) -> DataFrame:
+    """The data files that lie directly in the folders of ``root``, written as a report table.
+
+    ``path`` is relative to ``root``; times are in UTC and whole seconds.
+    Empty files and names starting with ``_`` or ``.`` are left out, no
+    content is read, and a missing folder raises.
+    """
+    relative = F.substring_index("path", "/", -2)
+    base = re.sub("^[a-z0-9]+:(//[^/]*)?", "", root.rstrip("/"))
+    inside = F.col("path").endswith(F.concat(F.lit(f"{base}/"), relative))
+    listing = list_data_files(spark, f"{root.rstrip('/')}/*").where(inside)
+    return store_once(listing.select("file_name", relative.alias("path"), "modified_at"), "folder_listing")
+
+
 def workbook_consolidation(spark: SparkSession, data_dir: str, mode: str = "overwrite") -> DataFrame:
     """The first sheet of every workbook stacked into one master table,
     header rows kept as data."""

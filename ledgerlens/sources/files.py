@@ -12,6 +12,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -36,7 +37,7 @@ WORKBOOK_GLOB = "*.[xX][lL][sS][xX]"
 
 def list_data_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """The data files directly in ``folder``: ``file_name, path, size_bytes,
-    modified_at``.
+    modified_at`` (UTC, whole seconds).
 
     Subfolders are not entered. Like every Spark file source, the listing
     leaves out empty files and names starting with ``_`` or ``.``. File
@@ -51,7 +52,8 @@ def list_data_files(spark: SparkSession, folder: str, glob: str | None = None) -
         F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
         "path",
         F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
+        (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(
+            secs=F.unix_seconds("modificationTime"))).alias("modified_at"))
 
 
 # --- workbooks ---------------------------------------------------------------------
@@ -63,8 +65,9 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Built-in number format ids that display a date or time.
 _DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 # A custom format shows a date when it has a date or time letter outside
-# quoted text, bracketed parts and escaped characters.
-_FORMAT_NOISE = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.|_.|\*.')
+# quoted text, escaped characters and bracketed parts other than elapsed
+# times such as [h].
+_FORMAT_NOISE = re.compile(r'"[^"]*"|\[(?!(?:h+|m+|s+)\])[^\]]*\]|\\.|_.|\*.', re.IGNORECASE)
 
 
 def _is_date_format(code: str) -> bool:
@@ -72,8 +75,8 @@ def _is_date_format(code: str) -> bool:
 
 
 def _text(node) -> str:
-    """Concatenated ``<t>`` text of a string item (plain or rich text)."""
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """Text of a string item, plain or in formatted runs; phonetic hints are no part of it."""
+    return "".join(t.text or "" for path in (f"{_MAIN}t", f"{_MAIN}r/{_MAIN}t") for t in node.findall(path))
 
 
 def _column_number(ref: str) -> int:
@@ -116,21 +119,24 @@ def _sheets(book: zipfile.ZipFile) -> list[tuple[str, str]]:
     return out
 
 
+# What reading a damaged or foreign file raises: no zip package, a missing part or
+# reference, broken XML, a damaged or encrypted member.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, LookupError, ElementTree.ParseError, ValueError,
+              NotImplementedError, RuntimeError)
+
+
 def decode_workbook(file_name: str, content: bytes) -> Iterator[tuple]:
     """Yield one row per non-blank cell of every sheet of an ``.xlsx`` file,
-    in the shape of ``CELL_SCHEMA``; a file that is not a readable workbook
-    yields nothing.
+    in the shape of ``CELL_SCHEMA``. A file that is not a complete workbook
+    raises one of ``UNREADABLE``.
 
     Values are the stored ones, as a values-only paste shows them: shared
     and inline strings as text, numbers as written, booleans as
     ``TRUE``/``FALSE``, errors by their code, formulas by their cached
     result, and dates as serial numbers (type ``d``).
     """
-    try:
-        book = zipfile.ZipFile(io.BytesIO(content))
-        sheets = _sheets(book)
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError):
-        return
+    book = zipfile.ZipFile(io.BytesIO(content))
+    sheets = _sheets(book)
     try:
         shared = [_text(si) for si in
                   ElementTree.fromstring(book.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si")]
@@ -138,10 +144,7 @@ def decode_workbook(file_name: str, content: bytes) -> Iterator[tuple]:
         shared = []
     date_styles = _date_styles(book)
     for index, (sheet_name, part) in enumerate(sheets, start=1):
-        try:
-            data = book.read(part)
-        except KeyError:
-            continue
+        data = book.read(part)
         next_row = 1
         for _, row in ElementTree.iterparse(io.BytesIO(data)):
             if row.tag != f"{_MAIN}row":
@@ -165,11 +168,11 @@ def decode_workbook(file_name: str, content: bytes) -> Iterator[tuple]:
                 elif kind == "str":
                     value, out_type = v.text, "s"
                 elif kind == "b":
-                    value, out_type = ("TRUE" if v.text.strip() == "1" else "FALSE"), "b"
+                    value, out_type = ("TRUE" if v.text.strip() in ("1", "true") else "FALSE"), "b"
                 elif kind == "e":
                     value, out_type = v.text, "e"
                 else:
-                    date = int(c.get("s", "0")) in date_styles
+                    date = kind == "d" or int(c.get("s", "0")) in date_styles
                     value, out_type = v.text, ("d" if date else "n")
                 if value is None or value == "":
                     continue
@@ -177,14 +180,28 @@ def decode_workbook(file_name: str, content: bytes) -> Iterator[tuple]:
             row.clear()
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = [f.name for f in CELL_SCHEMA.fields]
+def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = [*CELL_SCHEMA.names, "reason"]
+    blank = (None,) * (len(CELL_SCHEMA) - 1)
     for batch in batches:
-        rows = []
-        for name, content in zip(batch["file_name"], batch["content"]):
-            rows.extend(decode_workbook(name, bytes(content)))
-        if rows:
-            yield pd.DataFrame(rows, columns=columns)
+        for name, content in zip(batch["file_name"], batch["content"], strict=True):
+            try:
+                rows = [(*cell, None) for cell in decode_workbook(name, content)] if content else [
+                    (name, *blank, "empty file")]
+            except UNREADABLE as fault:
+                rows = [(name, *blank, f"not a complete workbook: {type(fault).__name__}")]
+            yield pd.DataFrame(rows, columns=columns, dtype=object)
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Cells of the workbooks in ``files`` (``file_name, content``), decoded by the executors.
+
+    Returns the columns of ``CELL_SCHEMA`` and ``reason``. A file that is
+    empty or no complete workbook gives one row without cell, which states the
+    reason; the other files are read all the same.
+    """
+    schema = StructType([*CELL_SCHEMA.fields, StructField("reason", StringType())])
+    return files.select("file_name", "content").mapInPandas(_decode_files, schema)
 
 
 def read_workbook_cells(spark: SparkSession, folder: str, glob: str = WORKBOOK_GLOB) -> DataFrame:
@@ -199,4 +216,4 @@ def read_workbook_cells(spark: SparkSession, folder: str, glob: str = WORKBOOK_G
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
              .where(~F.col("path").contains("/~$"))
              .select(F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"), "content"))
-    return files.mapInPandas(_decode_batches, CELL_SCHEMA)
+    return decode_workbooks(files).where("reason is null").drop("reason")

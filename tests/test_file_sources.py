@@ -7,13 +7,16 @@ booleans, errors, cached formula results, sparse cells and several sheets.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import zipfile
 
 import pytest
 
 from ledgerlens.operators import files
-from ledgerlens.sources.files import decode_workbook, list_data_files, read_workbook_cells
+from ledgerlens.plans import transfer_jobs
+from ledgerlens.sources.files import (UNREADABLE, decode_workbook, decode_workbooks, list_data_files,
+                                      read_workbook_cells)
 
 _NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -112,7 +115,46 @@ def test_decode_workbook_reads_every_cell_kind(workbook_folder):
     with open(os.path.join(workbook_folder, "east.xlsx"), "rb") as fh:
         rows = sorted(decode_workbook("east.xlsx", fh.read()))
     assert rows == [r for r in EXPECTED_CELLS if r[0] == "east.xlsx"]
-    assert list(decode_workbook("broken.xlsx", b"not a zip package")) == []
+    with pytest.raises(UNREADABLE):
+        list(decode_workbook("broken.xlsx", b"not a zip package"))
+
+
+def test_unreadable_workbooks_give_a_reason_and_no_cells(spark, workbook_folder):
+    with open(os.path.join(workbook_folder, "east.xlsx"), "rb") as fh:
+        whole = fh.read()
+    damaged = bytearray(whole)
+    at = whole.index(b"<row")
+    damaged[at:at + 4] = b"<<<<"
+    # The damage to these files is made up for the test.
+    given = [("whole", whole), ("half", whole[:len(whole) // 2]), ("damaged", bytes(damaged)), ("empty", b""), ("none", None)]
+    got = decode_workbooks(spark.createDataFrame(given, "file_name string, content binary")).collect()
+    assert {r.file_name for r in got if r.reason is None} == {"whole"}
+    assert sorted(r.file_name for r in got if r.reason) == ["damaged", "empty", "half", "none"]
+    assert len([r for r in got if r.reason is None]) == sum(c[0] == "east.xlsx" for c in EXPECTED_CELLS)
+
+
+def test_inbox_workbooks_feed_the_consolidation(spark, sf0001):
+    cells = transfer_jobs.workbook_decode(spark, sf0001)
+    assert cells.columns == ["path", "sheet_name", "sheet_index", "row_num", "col_num", "cell_value", "cell_type"]
+    assert cells.groupBy("path", "sheet_index", "row_num", "col_num").count().where("count > 1").count() == 0
+    assert {r[0] for r in cells.select("cell_type").distinct().collect()} == {"s", "n", "d", "b", "e"}
+    master = files.consolidate(cells.withColumnRenamed("path", "file_name"))
+    assert master.select("source_file").distinct().count() > 1
+
+
+def test_folder_listing_keeps_names_and_skips_subfolders(spark, tmp_path):
+    root = tmp_path / "inbox"
+    names = ["a/x #1 100%.csv", "a/été+b.txt", "b/x.xlsx"]
+    for name in [*names, "a/archive/old.csv", "a/_part.csv", "b/.hidden", "loose.txt"]:
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text("1")
+        os.utime(root / name, (1_700_000_000.75, 1_700_000_000.75))
+    got = transfer_jobs.folder_listing(spark, str(root)).collect()
+    assert sorted(r.path for r in got) == sorted(names)
+    assert all(r.path.endswith("/" + r.file_name) for r in got)
+    assert {r.modified_at for r in got} == {dt.datetime(2023, 11, 14, 22, 13, 20)}
+    with pytest.raises(Exception):
+        transfer_jobs.folder_listing(spark, str(tmp_path / "absent"))
 
 
 def test_read_workbook_cells_skips_locks_subfolders_and_other_files(spark, workbook_folder):
