@@ -70,18 +70,17 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_feed(spark: SparkSession, ws: Workspace, name: str, rows: DataFrame, rejects: DataFrame,
               schema: str, keys: list[str], order_by: list[str], mode: str = "overwrite",
               add_columns: dict[str, str] | None = None) -> int:
-    """The common load: ensure the table, write rejects, publish the rows.
+    """The common load: ensure the table, publish the rows, write rejects.
     Nothing is written when no row is accepted."""
     table = ws.table(name)
     tables.ensure_table(spark, table, schema, keys, ws.path(f"tables/{name}"))
     for column, dtype in (add_columns or {}).items():
         tables.ensure_column(spark, table, column, dtype)
-    staged = tables.stage_batch(spark, rows, ws.path(f"stage/{name}"))
-    if staged.limit(1).count() == 0:
-        return 0
-    rejects.write.mode("append").parquet(ws.path(f"rejects/{name}"))
-    return tables.publish(spark, staged, table, ws.path(f"csv/{name}"), ws.path(f"json/{name}"),
-                          order_by, mode, staged=True)
+    loaded = tables.publish(spark, rows, table, ws.path(f"csv/{name}"), ws.path(f"json/{name}"),
+                            order_by, mode, ws.path(f"stage/{name}"))
+    if loaded:
+        rejects.write.mode("append").parquet(ws.path(f"rejects/{name}"))
+    return loaded
 
 
 def _feed_rejects(responses: DataFrame, feed: str, catalog_limit: int = feeds.CATALOG_LIMIT) -> DataFrame:
@@ -240,8 +239,7 @@ def _history_load(spark: SparkSession, ws: Workspace, name: str, rows: DataFrame
     table = ws.table(name)
     tables.ensure_table(spark, table, schema + ", obs_date date", keys,
                         ws.path(f"tables/{name}"), partition_by="obs_date")
-    dated = tables.stage_batch(spark, tables.add_observation_date(rows), ws.path(f"stage/{name}"))
-    tables.upsert(spark, table, dated, order_by, materialized=True)
+    tables.upsert(spark, table, tables.add_observation_date(rows), order_by)
     return table
 
 
@@ -277,11 +275,9 @@ def keyed_upsert(spark: SparkSession, data_dir: str, platform: str = PLATFORM) -
     rows = feeds.extract_player_counts(_responses(spark, data_dir), platform)
     table = ws.table("player_counts")
     tables.ensure_table(spark, table, PLAYER_COUNTS_SCHEMA, ["game_id"], ws.path("tables/player_counts"))
-    rows = tables.stage_batch(spark, rows, ws.path("stage/player_counts"))
-    tables.upsert(spark, table, rows.where(F.col("landed_at") < F.lit(SPLIT_AT)), LANDING_ORDER,
-                  materialized=True)
-    tables.upsert(spark, table, rows.where(F.col("landed_at") >= F.lit(SPLIT_AT)), LANDING_ORDER,
-                  materialized=True)
+    with tables.staged(rows, ws.path("stage/player_counts")) as found:
+        for part in (F.col("landed_at") < F.lit(SPLIT_AT), F.col("landed_at") >= F.lit(SPLIT_AT)):
+            tables.upsert(spark, table, found.where(part), LANDING_ORDER, materialized=True)
     return spark.table(table).select(*PLAYER_COUNTS_COLUMNS)
 
 
@@ -294,11 +290,9 @@ def snapshot_history_upsert(spark: SparkSession, data_dir: str, platform: str =
     table = ws.table("player_counts_history")
     tables.ensure_table(spark, table, PLAYER_COUNTS_SCHEMA + ", obs_date date", ["game_id", "timestamp"],
                         ws.path("tables/player_counts_history"), partition_by="obs_date")
-    rows = tables.stage_batch(spark, rows, ws.path("stage/player_counts_history"))
-    tables.upsert(spark, table, rows.where(F.col("landed_at") < F.lit(SPLIT_AT)), LANDING_ORDER,
-                  materialized=True)
-    tables.upsert(spark, table, rows, LANDING_ORDER, materialized=True)
-    tables.upsert(spark, table, rows, LANDING_ORDER, materialized=True)
+    with tables.staged(rows, ws.path("stage/player_counts_history")) as found:
+        for part in (found.where(F.col("landed_at") < F.lit(SPLIT_AT)), found, found):
+            tables.upsert(spark, table, part, LANDING_ORDER, materialized=True)
     return spark.table(table).select(*PLAYER_COUNTS_COLUMNS)
 
 

@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,21 +116,14 @@ def upsert(spark: SparkSession, name: str, incoming: DataFrame, order_by: Sequen
     """
     keys = table_keys(spark, name)
     root = _property(spark, name, ROOT_PROPERTY)
-    own_stage = None
-    if not materialized:
-        incoming, own_stage = _stage(spark, incoming, root)
-    try:
-        null_key = null_key_rows(incoming, keys).select(F.lit(1).alias("_bad")).limit(1)
-        checked = incoming.select(F.lit(0).alias("_bad")).limit(1).unionByName(null_key)
+    with nullcontext(incoming) if materialized else staged(incoming, root) as rows:
+        null_key = null_key_rows(rows, keys).select(F.lit(1).alias("_bad")).limit(1)
+        checked = rows.select(F.lit(0).alias("_bad")).limit(1).unionByName(null_key)
         found = {r["_bad"] for r in checked.collect()}
         if 1 in found:
             raise ValueError(f"incoming rows with a NULL key ({', '.join(keys)}) are refused")
-        if not found:
-            return
-        _merge_into(spark, name, incoming, keys, root, order_by, newest_wins)
-    finally:
-        if own_stage is not None:
-            _remove_own(spark, own_stage)
+        if found:
+            _merge_into(spark, name, rows, keys, root, order_by, newest_wins)
 
 
 def _merge_into(spark: SparkSession, name: str, incoming: DataFrame, keys: list[str], root: str,
@@ -168,42 +162,39 @@ def _merge_into(spark: SparkSession, name: str, incoming: DataFrame, keys: list[
 
 
 def publish(spark: SparkSession, batch: DataFrame, table: str, csv_path: str, json_path: str,
-            order_by: Sequence[str], mode: str = "append", staging_root: str | None = None,
-            staged: bool = False) -> int:
+            order_by: Sequence[str], mode: str = "append", staging_root: str | None = None) -> int:
     """Send one batch to a keyed table, a CSV folder and a JSON Lines folder
     and return its row count.
 
     The batch is first written once to a staging folder, so the three sinks
     read the same rows and a lost executor does not recompute the source. An
     empty batch writes nothing anywhere. The idempotent upsert goes first;
-    ``mode`` applies to the files only. Pass ``staged=True`` for a batch
-    that ``stage_batch`` already wrote.
+    ``mode`` applies to the files only.
     """
     from ledgerlens.sinks.files import write_csv, write_json
 
-    if not staged:
-        batch = stage_batch(spark, batch, staging_root or _property(spark, table, ROOT_PROPERTY))
-    staged = batch
-    n = staged.count()
-    if n == 0:
-        return 0
-    upsert(spark, table, staged, order_by, materialized=True)
-    columns = [c for c in spark.table(table).columns if c in staged.columns]
-    write_csv(staged.select(*columns), csv_path, mode)
-    write_json(staged.select(*columns), json_path, mode)
-    return n
-
-
-def stage_batch(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
-    """Write ``batch`` once below ``root`` and return it read back, so every
-    later step reads the same rows without recomputing them."""
-    return _stage(spark, batch, root)[0]
-
-
-def _stage(spark: SparkSession, batch: DataFrame, root: str) -> tuple[DataFrame, str]:
-    stage = os.path.join(root.rstrip("/") + "-batches", uuid.uuid4().hex)
-    batch.write.mode("errorifexists").parquet(stage)
-    return spark.read.schema(batch.schema).parquet(stage), stage
+    with staged(batch, staging_root or _property(spark, table, ROOT_PROPERTY)) as rows:
+        n = rows.count()
+        if n == 0:
+            return 0
+        upsert(spark, table, rows, order_by, materialized=True)
+        columns = [c for c in spark.table(table).columns if c in rows.columns]
+        write_csv(rows.select(*columns), csv_path, mode)
+        write_json(rows.select(*columns), json_path, mode)
+        return n
+
+
+@contextmanager
+def staged(batch: DataFrame, root: str) -> Iterator[DataFrame]:
+    """``batch`` written once to a new folder beside ``root`` and read from
+    there, so every step of the block reads the same rows without computing
+    them again. The folder is removed at the end of the block."""
+    spark, path = batch.sparkSession, os.path.join(root.rstrip("/") + "-batches", uuid.uuid4().hex)
+    try:
+        batch.write.mode("errorifexists").parquet(path)
+        yield spark.read.schema(batch.schema).parquet(path)
+    finally:
+        _remove_own(spark, path)
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
