@@ -19,7 +19,9 @@ from ledgerlens.functions.text import is_blank, strip_whitespace
 
 END_MARK = "~end"
 # Reasons a whole response is rejected, in the order they are checked.
-RESPONSE_REASONS = ("no_response", "bad_status", "blank_body", "bad_json")
+RESPONSE_REASONS = ("no_response", "bad_status", "blank_body", "too_long", "bad_json")
+# Characters in one string that Spark's JSON parser reads at most.
+LONGEST_STRING = 20_000_000
 
 
 def _col(c: str | Column) -> Column:
@@ -43,12 +45,17 @@ def parse_object(body: str | Column) -> Column:
 
 def response_reason(status: str | Column, body: str | Column,
                     parsed: str | Column) -> Column:
-    """First failing check of a landed response, or NULL when it is accepted."""
+    """First failing check of a landed response, or NULL when it is accepted.
+
+    ``too_long`` marks a body that could not be parsed and may hold a string
+    beyond the parser's limit, so it is not known to be malformed.
+    """
     s = _col(status)
     return (F.when(s.isNull(), F.lit("no_response"))
             .when(s != 200, F.lit("bad_status"))
             .when(is_blank(body), F.lit("blank_body"))
-            .when(_col(parsed).isNull(), F.lit("bad_json")))
+            .when(_col(parsed).isNull(), F.when(F.length(_col(body)) > LONGEST_STRING, F.lit("too_long"))
+                  .otherwise(F.lit("bad_json"))))
 
 
 def member(v: Column, path: str, dtype: str = "variant") -> Column:

@@ -254,12 +254,15 @@ def rejects(responses: DataFrame, catalog_limit: int = CATALOG_LIMIT) -> DataFra
 
 
 def landing_health(responses: DataFrame) -> DataFrame:
-    """Responses, accepted ones and rejects by reason per feed and fetch date."""
+    """Responses, accepted ones and rejects by reason per feed and fetch date.
+
+    ``bad_json`` counts every body that could not be parsed, too long ones included."""
     v = validate(responses).select(
         "response_id", "feed", F.to_date("fetched_at").alias("fetch_date"), "accepted",
         "reason").distinct()
     counts = [F.count(F.lit(1)).alias("responses"), F.count_if("accepted").alias("accepted")]
-    counts += [F.count_if(F.col("reason") == r).alias(r)
+    reason = F.when(F.col("reason") == "too_long", "bad_json").otherwise(F.col("reason"))
+    counts += [F.count_if(reason == r).alias(r)
                for r in ("no_response", "bad_status", "blank_body", "bad_json")]
     return v.groupBy("feed", "fetch_date").agg(*counts).orderBy("feed", "fetch_date")
 

@@ -20,6 +20,12 @@ def test_a_body_must_be_one_json_object(spark, body, reason):
     assert row["reason"] == reason
 
 
+def test_a_body_beyond_the_parser_is_not_called_malformed(spark):
+    df = spark.range(2).select(F.lit(200).alias("status"), F.concat(
+        F.lit('{"a":"'), F.repeat(F.lit("x"), (F.col("id") * 21_000_000).cast("int")), F.lit('"}')).alias("body"))
+    assert [r["reason"] for r in feeds.validate(df).select("reason").collect()] == [None, "too_long"]
+
+
 def test_collation_key_removes_spaces_only(spark):
     rows = spark.createDataFrame([("PAID  ",), ("PAID \n",)], "s string").select(collation_key("s")).collect()
     assert [r[0] for r in rows] == ["paid", "paid \n"]
