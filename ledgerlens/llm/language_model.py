@@ -1,10 +1,10 @@
 """Document log-likelihood under a recurrent language model and under word counts.
 
-All training texts are counted. The most frequent words are symbols of a gated
-recurrent network; every other word is the symbol ``REST`` followed by a draw by
-its own count, so the model gives each possible text a probability. Counts of
-frequent words travel with the tasks, up to a fixed number; those of all others
-are joined, so no word is left out.
+All training texts are counted, and the network learns from all of them. The most
+frequent words are symbols of a gated recurrent network; every other word is the
+symbol ``REST`` followed by a draw by its own count, so the model gives each
+possible text a probability. Counts of frequent words travel with the tasks, up to
+a fixed number; those of all others are joined, so no word is left out.
 """
 
 from __future__ import annotations
@@ -23,9 +23,6 @@ from ledgerlens.session import store_once
 
 # Words whose counts travel with the tasks: 16 bytes each.
 CARRIED_WORDS = 400_000
-# Texts that the network learns from: all up to this many, then this share if that is more.
-LEAST_TEXTS = 1500
-SHARE = 1 / 64
 # Texts per worker of a training round; the workers' weights are averaged.
 TEXTS_PER_WORKER = 500
 END, REST = 0, 1
@@ -105,22 +102,30 @@ def carried(counts: DataFrame) -> Vocabulary:
 
 
 def fit(texts: DataFrame, count: int, vocabulary: Vocabulary, weights: np.ndarray, rounds: int = 2) -> np.ndarray:
-    """Train the network on a share of the texts that grows with them.
+    """Train the network on every text.
 
     In each round, workers start from the same weights and learn from texts
     of their own; the averages, weighted by texts, start the next round.
     """
-    share = min(1.0, max(LEAST_TEXTS / max(1, count), SHARE))
-    workers = int(max(1, count * share // TEXTS_PER_WORKER))
-    chosen = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = store_once(chosen.select("text", F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(workers)).alias("worker")),
-                        "lm_sample")
+    workers = max(1, count // TEXTS_PER_WORKER)
+
+    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            vocabulary.forget()
+            symbols = [vocabulary.encode(vocabulary.places(words_of(t or ""))) for t in frame["text"]]
+            yield pd.DataFrame({"place": frame["place"], "symbols": [s.astype(np.int16).tobytes() for s in symbols]})
+
+    # Both parts of the key spread texts that share an id, or have none.
+    placed = texts.select("text", F.xxhash64("doc_id", "text").alias("place"))
+    encoded = store_once(placed.mapInPandas(encode, "place long, symbols binary"), "lm_symbols")
 
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [vocabulary.encode(vocabulary.places(words_of(t or ""))) for f in frames for t in f["text"]]
-        if rows:
-            new = net.train(weights, rows) * np.float32(len(rows))
-            yield pd.DataFrame({"n": [len(rows)], "weights": [new.tobytes()]})
+        n, new = 0, weights
+        for frame in frames:
+            new = net.train(new, [np.frombuffer(s, np.int16) for s in frame["symbols"]])
+            n += len(frame)
+        if n:
+            yield pd.DataFrame({"n": [n], "weights": [(new * np.float32(n)).tobytes()]})
 
     def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n, total = 0, np.zeros(len(weights), np.float32)
@@ -133,7 +138,7 @@ def fit(texts: DataFrame, count: int, vocabulary: Vocabulary, weights: np.ndarra
     schema = "n long, weights binary"
     for _ in range(rounds):
         # Workers' sums meet in at most eight tasks, so the driver gets eight rows at most.
-        parts = sample.repartition(workers, "worker").mapInPandas(learn, schema).repartition(8).mapInPandas(add, schema)
+        parts = encoded.repartition(workers, "place").mapInPandas(learn, schema).repartition(8).mapInPandas(add, schema)
         rows = parts.collect()
         if rows:
             weights = sum(np.frombuffer(r["weights"], np.float32) for r in rows) / np.float32(sum(r["n"] for r in rows))

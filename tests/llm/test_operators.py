@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -202,6 +203,15 @@ def test_language_model_beats_counts_on_texts_set_aside(spark, data_root):
     assert sums[0] > sums[1]
 
 
+def test_the_network_learns_from_every_text(spark, monkeypatch):
+    none = language_model.Vocabulary(np.empty(0, np.int64), np.empty(0, np.int64))
+    # Weights are averages over texts, so a trainer that returns the mean length must end at that of all texts.
+    mean = SimpleNamespace(train=lambda weights, texts: np.float32([np.mean([len(t) for t in texts])]))
+    monkeypatch.setattr(language_model, "net", mean)
+    texts = spark.range(4000).selectExpr("id AS doc_id", "repeat('a ', int(id % 40)) AS text")
+    assert np.isclose(language_model.fit(texts, 4000, none, np.zeros(1, np.float32))[0], 19.5, rtol=1e-5)
+
+
 def test_top_k_equals_brute_force(spark):
     pick = np.random.default_rng(1)
     cells = pick.integers(-3, 4, (300, 5))  # small values make many ties
