@@ -10,6 +10,7 @@ winning path is taken; a page without that path uses its own best container.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -30,36 +31,69 @@ MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|respond|disqus|cookies?|consent|footer|header|masthead|"
     r"menu|nav|navbar|navigation|newsletter|notice|alert|popup|modal|promo\w*|related|share|sharing|sidebar|social|"
     r"sponsor\w*|subscribe|widget|contentinfo|complementary|search)(?:$|[\s_-])", re.I)
+# Parts of layout classes that only tell what stands beside the text, or does not: with-sidebar, no-ads.
+LAYOUT = re.compile(r"(?<![^\s_-])(?:with|has|no)[_-]\S*", re.I)
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}}
 
 
+def running(text: str, linked: int) -> int:
+    """Characters of running text in a block; links do not count."""
+    return max(0, len(text) - 2 * linked)
+
+
 class Page(HTMLParser):
     """Reads a page into text blocks, each with the containers that it lies in.
 
     ``blocks`` holds (text, characters inside links, containers), and
     ``paths`` the generalised path of each container. Elements that are
-    dropped or marked give no blocks.
+    dropped give no blocks, nor do marked ones beside the page's own text.
     """
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int | None]] = []
+        self.open: list[tuple[str, bool, int | None, int | None]] = []
         self.paths: list[str] = []
         self.inside: list[int] = []
         self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
         self.text: list[str] = []
+        # Numbers of the marked elements that are open, and of those around each block, each article and any main element.
+        self.marks: list[int] = []
+        self.n_marks = 0
+        self.around: list[tuple[int, ...]] = []
+        self.articles: dict[int, tuple[int, ...]] = {}
+        self.mains: set[int] = set()
         self.dropped = self.links = self.linked = 0
         self.feed(html)
         self.close()
         self.end_block()
+        self.drop_marked()
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             self.blocks.append((text, self.linked, tuple(self.inside)))
+            self.around.append(tuple(self.marks))
         self.text, self.linked = [], 0
 
+    def drop_marked(self) -> None:
+        """Leave out what lies in marked elements.
+
+        One that holds a main element or the longest article stays, and so does
+        one with most of the running text where no article has any.
+        """
+        in_mark, in_article = Counter(), Counter()
+        for (text, linked, inside), marks in zip(self.blocks, self.around, strict=True):
+            size = running(text, linked)
+            in_mark.update(dict.fromkeys((*marks, None), size))
+            in_article.update({i: size for i in inside if i in self.articles})
+        kept = set(self.mains)
+        if any(in_article.values()):
+            kept.update(self.articles[max(in_article, key=in_article.__getitem__)])
+        else:
+            kept.update(m for m, size in in_mark.items() if 2 * size > in_mark[None])
+        self.blocks = [b for b, marks in zip(self.blocks, self.around, strict=True) if kept.issuperset(marks)]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_block()
@@ -77,17 +111,25 @@ class Page(HTMLParser):
                 break
         names = dict(attrs)
         marks = " ".join(filter(None, (names.get("class"), names.get("id"), names.get("role"))))
-        in_article = any(t == "article" for t, _, _ in self.open)
-        drop = tag in DROPPED or tag == "header" and not in_article or (
-            tag not in ("html", "body", "main", "article") and bool(marks and MARKED.search(marks)))
-        place = None
+        in_article = any(o[0] == "article" for o in self.open)
+        drop = tag in DROPPED or tag == "header" and not in_article
+        marked = bool(marks and MARKED.search(LAYOUT.sub("", marks)))
+        place = mark = None
+        if marked and tag not in ("html", "body", "main", "article"):
+            mark = self.n_marks
+            self.n_marks += 1
+            self.marks.append(mark)
         if tag in CONTAINERS:
             style = re.sub(r"\d+", "0", ".".join((names.get("class") or "").split()))
             above = self.paths[self.inside[-1]] if self.inside else ""
             place = len(self.paths)
             self.paths.append(f"{above}/{tag}" + (f".{style}" if style else ""))
             self.inside.append(place)
-        self.open.append((tag, drop, place))
+            if tag == "main":
+                self.mains.update(self.marks)
+            elif tag == "article" and not marked:
+                self.articles[place] = tuple(self.marks)
+        self.open.append((tag, drop, place, mark))
         self.dropped += drop
         self.links += tag == "a"
 
@@ -104,11 +146,13 @@ class Page(HTMLParser):
 
     def shut(self, to: int) -> None:
         """Close the open elements from number ``to`` on."""
-        for tag, drop, place in self.open[to:]:
+        for tag, drop, place, mark in self.open[to:]:
             self.dropped -= drop
             self.links -= tag == "a"
             if place is not None:
                 self.inside.remove(place)
+            if mark is not None:
+                self.marks.remove(mark)
         del self.open[to:]
 
     def handle_data(self, data: str) -> None:
@@ -125,7 +169,7 @@ class Page(HTMLParser):
         """
         out: dict[str, float] = {}
         for text, linked, inside in self.blocks:
-            worth = max(0, len(text) - 2 * linked)
+            worth = running(text, linked)
             for step, place in enumerate(reversed(inside)):
                 path = self.paths[place]
                 bonus = 1.5 if path.rsplit("/", 1)[-1].split(".")[0] in ("article", "main") else 1.0

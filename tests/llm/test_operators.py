@@ -164,6 +164,18 @@ def test_main_text_leaves_the_rest_of_the_page(spark):
     assert texts[9] == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='container with-sidebar'>{}</div>",
+    "<div class='layout no-sidebar'><article>{}</article></div>",
+    "<div class='sidebar layout'><article>{}</article></div><div class='related'><article>Other tale</article></div>",
+    "<div id='search'><main>{}</main></div>",
+    "<div class='widget'>{}</div><div class='ads'>Buy</div>",
+    "<article>{}</article><div id='comments'><article class='comment'>" + "Nice tale, thank you! " * 9 + "</article></div>"])
+def test_marked_layouts_keep_the_article(page):
+    text = html_text.text_under(pd.Series([page.format("<p>A long tale of tea and toast.</p>")]), pd.Series([None]))
+    assert text[0] == "A long tale of tea and toast."
+
+
 def test_strict_spans_equal_the_plain_patterns():
     pick = random.Random(4)
     parts = ["1.2.3.4", "a@b.co", "@", "_", " ", "+1 (555) 555-0100", "4111 1111 1111 1111", "-", ".", "300.1.1.1", "7", "é"]
