@@ -5,6 +5,8 @@ container is known by its path of tags and classes with digits generalised,
 which pages of one template share, so the pages of a host vote for a path with
 their scores. Every page is then read again, and the text under its host's
 winning path is taken; a page without that path uses its own best container.
+Outside articles, the container around it that adds headings or sibling sections
+is taken instead.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import compress
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +45,11 @@ def running(text: str, linked: int) -> int:
     return max(0, len(text) - 2 * linked)
 
 
+def is_article(path: str) -> bool:
+    """Whether a path ends at an article or main element."""
+    return path.rsplit("/", 1)[-1].split(".")[0] in ("article", "main")
+
+
 class Page(HTMLParser):
     """Reads a page into text blocks, each with the containers that it lies in.
 
@@ -61,6 +69,8 @@ class Page(HTMLParser):
         self.marks: list[int] = []
         self.n_marks = 0
         self.around: list[tuple[int, ...]] = []
+        # Whether each block is a main heading.
+        self.titles: list[bool] = []
         self.articles: dict[int, tuple[int, ...]] = {}
         self.mains: set[int] = set()
         self.dropped = self.links = self.linked = 0
@@ -74,6 +84,7 @@ class Page(HTMLParser):
         if text:
             self.blocks.append((text, self.linked, tuple(self.inside)))
             self.around.append(tuple(self.marks))
+            self.titles.append(any(o[0] == "h1" for o in self.open))
         self.text, self.linked = [], 0
 
     def drop_marked(self) -> None:
@@ -92,7 +103,8 @@ class Page(HTMLParser):
             kept.update(self.articles[max(in_article, key=in_article.__getitem__)])
         else:
             kept.update(m for m, size in in_mark.items() if 2 * size > in_mark[None])
-        self.blocks = [b for b, marks in zip(self.blocks, self.around, strict=True) if kept.issuperset(marks)]
+        stay = [kept.issuperset(marks) for marks in self.around]
+        self.blocks, self.titles = list(compress(self.blocks, stay)), list(compress(self.titles, stay))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -120,7 +132,7 @@ class Page(HTMLParser):
             self.n_marks += 1
             self.marks.append(mark)
         if tag in CONTAINERS:
-            style = re.sub(r"\d+", "0", ".".join((names.get("class") or "").split()))
+            style = re.sub(r"\d+", "0", ".".join((names.get("class") or "").split())).replace("/", "|")
             above = self.paths[self.inside[-1]] if self.inside else ""
             place = len(self.paths)
             self.paths.append(f"{above}/{tag}" + (f".{style}" if style else ""))
@@ -172,13 +184,30 @@ class Page(HTMLParser):
             worth = running(text, linked)
             for step, place in enumerate(reversed(inside)):
                 path = self.paths[place]
-                bonus = 1.5 if path.rsplit("/", 1)[-1].split(".")[0] in ("article", "main") else 1.0
+                bonus = 1.5 if is_article(path) else 1.0
                 out[path] = out.get(path, 0.0) + worth * bonus * 0.8 ** step
         return out
 
     def under(self, path: str) -> str:
-        """The blocks inside containers of this path, in page order."""
-        return "\n\n".join(t for t, _, inside in self.blocks if any(self.paths[i] == path for i in inside))
+        """The blocks that belong to containers of this path, in page order.
+
+        The narrowest container with most of the text may lack its heading or
+        a section beside it. So the nearest container around it that adds
+        running text and holds the page's first main heading is taken; an
+        article or main element is whole and ends the search.
+        """
+        lines = [[self.paths[i] for i in inside] for _, _, inside in self.blocks]
+        first = next((line for line in lines if path in line), None)
+        if first is None:
+            return ""
+        title = next((line for line, t in zip(lines, self.titles, strict=True) if t), None)
+        sizes = {p: sum(running(t, k) for (t, k, _), line in zip(self.blocks, lines, strict=True) if p in line)
+                 for p in first[:first.index(path) + 1]}
+        for wider in reversed(sizes):
+            if is_article(wider) or sizes[wider] > sizes[path] and (not title or wider in title):
+                path = wider
+                break
+        return "\n\n".join(t for (t, _, _), line in zip(self.blocks, lines, strict=True) if path in line)
 
 
 def container_scores(html: pd.Series) -> pd.Series:

@@ -176,6 +176,18 @@ def test_marked_layouts_keep_the_article(page):
     assert text[0] == "A long tale of tea and toast."
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='post'><h1>Tea</h1><div class='entry'><p>Intro.</p><p>{}</p></div></div>",
+    "<div class='post'><h1>Tea</h1><div class='lead'>Intro.</div><div class='entry'><p>{}</p></div></div>",
+    "<div class='post'><h1>Tea</h1><div class='body'><div class='lead'>Intro.</div><div class='entry'><p>{}</p></div></div></div>",
+    "<div class='post'><div class='top'><h1>Tea</h1><p>Intro.</p></div><div class='entry'><p>{}</p></div></div>"])
+def test_headings_and_sibling_sections_stay_without_an_article(page):
+    body = "A long tale of tea and toast. " * 9 + "End."
+    html = f"<body><div class='menu'>Home</div>{page.format(body)}<p><a href='/'>Next page</a></p></body>"
+    host = max(scores := html_text.Page(html).scores(), key=scores.__getitem__)
+    assert html_text.text_under(pd.Series([html]), pd.Series([host]))[0] == f"Tea\n\nIntro.\n\n{body}"
+
+
 def test_strict_spans_equal_the_plain_patterns():
     pick = random.Random(4)
     parts = ["1.2.3.4", "a@b.co", "@", "_", " ", "+1 (555) 555-0100", "4111 1111 1111 1111", "-", ".", "300.1.1.1", "7", "é"]
