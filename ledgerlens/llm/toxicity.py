@@ -154,7 +154,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_row
     labels every score is near their share.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic")).where("toxic in (0, 1)")
-    share = min(1.0, max_rows / max(1, rows.count()))
+    share = min(1.0, max_rows / max(1, rows.select(F.xxhash64("text")).distinct().count()))
     chosen = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(2 ** 40)) < int(share * 2 ** 40)
     sample = store_once(rows.where(chosen).distinct(), "toxicity_sample")
     model = LinearModel(telling_features(sample, max_features))

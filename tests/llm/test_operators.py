@@ -112,6 +112,14 @@ def test_sampled_training_is_bounded_when_one_text_fills_a_third(spark):
     assert model.score("calm words") < 0.5
 
 
+def test_copies_leave_the_training_sample_its_size(spark, monkeypatch):
+    rows = [(f"calm words {i}", i % 2) for i in range(600)] + [("one common text", 0)] * 5400
+    sizes = []
+    monkeypatch.setattr(toxicity, "telling_features", lambda sample, most: sizes.append(sample.count()) or [])
+    toxicity.train(spark.createDataFrame(rows, "text string, toxic int"), max_rows=300)
+    assert 240 < sizes[0] < 360
+
+
 def test_pieces_equal_the_library():
     from sentencepiece import SentencePieceProcessor
 
