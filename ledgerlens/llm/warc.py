@@ -142,10 +142,11 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     without page_id are always responses. Other columns are ignored.
     """
     body = F.coalesce("html", F.lit("")).cast("binary")
-    digests = pages.where(F.octet_length(body) >= least_bytes).select("page_id", F.sha2(body, 256).alias("digest"))
+    digest = F.sha2(body, 256).alias("digest")
+    digests = pages.where(F.octet_length(body) >= least_bytes).select("page_id", digest)
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     revisits = store_once(digests.join(firsts, "digest").where("page_id > refers_to").select(
-        "page_id", "refers_to").distinct(), "revisits")
+        "page_id", "digest", "refers_to").distinct(), "revisits")
 
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -163,7 +164,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
         if writer:
             yield pd.DataFrame(writer.close(), columns=names)
 
-    rows = pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    # A page_id may come with different payloads, of which only some are revisits.
+    rows = pages.select("page_id", "url", "html", digest).join(revisits, ["page_id", "digest"], "left").drop("digest")
     return store_once(rows.mapInPandas(write, INDEX), "archive_index")
 
 

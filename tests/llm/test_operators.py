@@ -172,6 +172,13 @@ def test_main_text_leaves_the_rest_of_the_page(spark):
     assert texts[9] == ""
 
 
+def test_pages_that_share_an_id_keep_their_own_payloads(spark, tmp_path):
+    rows = [(1, "u", "same"), (5, "u", "same"), (5, "u", "other")]
+    index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path))
+    found = sorted((r["page_id"], r["payload_bytes"], r["record_type"]) for r in warc.read_archives(index).collect())
+    assert found == [(1, 4, "response"), (5, 4, "revisit"), (5, 5, "response")]
+
+
 @pytest.mark.parametrize("page", [
     "<div class='container with-sidebar'>{}</div>",
     "<div class='layout no-sidebar'><article>{}</article></div>",
