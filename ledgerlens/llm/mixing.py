@@ -3,7 +3,7 @@
 Each source gets a mean repetition rate, so that its expected share of the
 mixture equals its target weight. Every document draws its number of copies
 from a Poisson distribution with that mean, by inverting the distribution at a
-number hashed from the document's key and a seed. Copies are then dealt and
+number hashed from the document's key, its text and a seed. Copies are then dealt and
 ordered by a hash, which shuffles the whole mixture. A rerun with the same seed
 draws the same copies, also after tasks are repeated.
 """
@@ -91,7 +91,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     size = F.length(F.coalesce(F.col(text), F.lit("")))
     rates = store_once(repetition_rates(docs, source, size, weights, temperature, total), "source_rates")
     # The row travels as one struct, so that no column name of the input can clash.
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(source).alias("from"))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col(key), F.col(text)).alias("key"),
+                       F.col(source).alias("from"))
     joined = rows.join(rates.select("source", "law"), F.col("from").eqNullSafe(F.col("source")))
     drawn = joined.select("row", "key", poisson_count(uniform(seed, F.col("key")), F.col("law")).cast("int").alias("n"))
     copies = drawn.where("n > 0").select("row", "key", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))

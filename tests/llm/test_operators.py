@@ -39,6 +39,14 @@ def test_mixing_reaches_the_target_shares(spark):
     assert abs(sum(count.values()) / 6000 - 1) < 0.05
 
 
+def test_documents_without_a_key_are_drawn_and_placed_apart(spark):
+    docs = spark.range(2000).selectExpr("CAST(NULL AS long) AS doc_id", "concat('text ', 1000 + id) AS text", "'a' AS source")
+    mixed = mixing.mix_sources(docs)
+    assert 1150 < mixed.distinct().count() < 1380  # a share of 1 - 1/e is drawn at least once
+    texts = [r["text"] for r in mixed.collect()]
+    assert texts != sorted(texts)
+
+
 @pytest.mark.parametrize("mean", [0.2, 3.5, 2000.0])
 def test_poisson_counts_have_the_right_mean_and_spread(spark, mean):
     law = spark.range(1).select(mixing.poisson_steps(F.lit(mean)).alias("law"))
