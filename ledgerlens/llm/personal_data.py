@@ -93,7 +93,7 @@ def strict_spans(text: str) -> list[Span]:
     """What the strict patterns find; a match that fails its check is dropped as a whole."""
     found = [("email", *s) for s in emails(text)]
     found += [("ip", *m.span()) for m in IP.finditer(text)
-              if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+              if all(len(p) < 4 and int(p or 0) < 256 for p in (q.lstrip("0") for q in m[0].split(".")))]
     found += [("card", *m.span()) for m in CARD.finditer(text)
               if len(m[0]) >= 12 and 12 <= len(d := digits_of(m[0])) <= 19 and luhn(d)]
     found += [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(digits_of(m[0])) <= 15]
