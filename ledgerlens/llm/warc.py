@@ -195,10 +195,9 @@ def read_archives(bundles: DataFrame) -> DataFrame:
                     out = pd.DataFrame(rows, columns=[c.split()[0] for c in RECORDS.split(", ")])
                     yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    names = bundles.select("bundle").distinct()
-    # A set number of partitions: by their size alone, Spark would put all names into one task.
-    tasks = int(bundles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return names.repartition(tasks, "bundle").mapInPandas(read, RECORDS)
+    names = store_once(bundles.select("bundle").distinct(), "bundles")
+    # Dealt in turn, one bundle to a task: by key or by size, Spark would leave most of the few names together.
+    return names.repartition(max(1, names.count())).mapInPandas(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
