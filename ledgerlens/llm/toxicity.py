@@ -53,7 +53,7 @@ def swapped(words: set[str]) -> set[str]:
 
 def features_of(word: str) -> list[str]:
     """A word and its beginnings; '^' marks a whole word."""
-    return [f"^{word[:40]}", *(word[:n] for n in STEMS if n <= len(word))]
+    return [f"^{word}", *(word[:n] for n in STEMS if n <= len(word))]
 
 
 class LinearModel:
@@ -154,9 +154,8 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_row
     labels every score is near their share.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic")).where("toxic in (0, 1)")
-    share = min(1.0, max_rows / max(1, rows.select(F.xxhash64("text")).distinct().count()))
-    chosen = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(2 ** 40)) < int(share * 2 ** 40)
-    sample = store_once(rows.where(chosen).distinct(), "toxicity_sample")
+    bound = hash_bound(rows.select(text_hash(F.col("text"))), max_rows)
+    sample = store_once(rows.where(text_hash(F.col("text")) < bound).distinct(), "toxicity_sample")
     model = LinearModel(telling_features(sample, max_features))
     empty = model
 
@@ -182,10 +181,29 @@ def toxicity(text: Column, model: LinearModel) -> Column:
     return F.pandas_udf(score, "double")(text)
 
 
-def labelled_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that have a toxicity label and belong to the four fifths for learning."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    return docs.join(labels.where(~held_out(F.col("doc_id"))), "doc_id")
+def text_hash(text: Column) -> Column:
+    """A number from 0 to 2^40 that only depends on the text."""
+    return F.pmod(F.xxhash64(text, F.lit(11)), F.lit(2 ** 40))
+
+
+def hash_bound(hashes: DataFrame, max_rows: int) -> int:
+    """The hash below which about ``max_rows`` different texts lie."""
+    return int(min(1.0, max_rows / max(1, hashes.distinct().count())) * 2 ** 40)
+
+
+def labelled_documents(spark: SparkSession, docs: DataFrame, data_dir: str, max_rows: int = 8000) -> DataFrame:
+    """(text, toxic) of about ``max_rows`` different documents among the four fifths for learning.
+
+    Documents meet their labels as hashes, and only the texts chosen by hash
+    follow. A NULL text counts as a text of its own. A doc_id that occurs more
+    than once gives each of its texts each of its labels; one without label, or
+    NULL, gives none.
+    """
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic").where(
+        ~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).distinct()
+    texts = docs.select("doc_id", "text", text_hash(F.col("text")).alias("hash"))
+    bound = hash_bound(texts.select("doc_id", "hash").join(labels, "doc_id").select("hash"), max_rows)
+    return texts.where(F.col("hash") < bound).join(labels, "doc_id").select("text", "toxic")
 
 
 def held_out(doc_id: Column) -> Column:

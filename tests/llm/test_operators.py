@@ -3,10 +3,12 @@
 All texts, addresses, numbers and pages are made up for the tests.
 """
 
+import base64
 import hashlib
 import os
 import random
 import re
+import zlib
 from types import SimpleNamespace
 
 import numpy as np
@@ -269,3 +271,38 @@ def test_top_k_equals_brute_force(spark):
         scores = cells @ cells[q]
         best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:5]
         assert [got[q, r + 1] for r in range(5)] == [(i, scores[i]) for i in best]
+
+
+def test_labelled_documents_with_odd_rows(spark, scratch):
+    spark.createDataFrame([(i, i % 2) for i in range(40)] + [(3, None), (None, 1)], "doc_id long, toxic int").write.parquet(
+        f"{scratch}/labels.parquet")
+    docs = spark.createDataFrame([(i, None if i == 7 else f"words {i}", 5) for i in range(60)] + [(None, "no key", 5)],
+                                 "doc_id long, text string, toxic int")
+    found = toxicity.labelled_documents(spark, docs, scratch)
+    learned = {i for i in range(40) if zlib.crc32(str(i).encode()) % 5}
+    want = {(None if i == 7 else f"words {i}", i % 2) for i in learned}
+    assert {tuple(r) for r in found.collect()} == want
+    assert 0 < toxicity.labelled_documents(spark, docs, scratch, max_rows=12).count() < len(want)
+    none = toxicity.train(toxicity.labelled_documents(spark, docs.limit(0), scratch))
+    scores = docs.select(toxicity.toxicity(F.col("text"), none).alias("s")).collect()
+    assert len(scores) == 61 and all(0 <= r["s"] <= 1 for r in scores)
+
+
+def test_addresses_with_very_long_parts():
+    spans = personal_data.strict_spans("0" * 5000 + ".1.1.1 and 1.2.3.256")
+    assert [(s.kind, s.start, s.end) for s in spans if s.kind == "ip"] == [("ip", 0, 5006)]
+
+
+def test_archives_are_read_in_several_tasks(spark, scratch):
+    rows = [(i, f"http://host/{i}", "<p>same</p>" if i % 3 else f"<p>{i}</p>") for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    index = warc.write_archives(pages, f"{scratch}/archives")
+    found = warc.read_archives(index)
+    assert found.rdd.getNumPartitions() == index.select("bundle").distinct().count() > 1
+    first = {}
+    for page_id, _, html in rows:
+        first.setdefault(html, page_id)
+    want = {(i, len(h), base64.b32encode(hashlib.sha1(h.encode()).digest()).decode(),
+             "response" if first[h] == i else "revisit", None if first[h] == i else first[h]) for i, _, h in rows}
+    assert {tuple(r) for r in found.collect()} == want
+    assert warc.read_archives(warc.write_archives(pages.limit(0), f"{scratch}/none")).count() == 0
