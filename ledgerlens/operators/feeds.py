@@ -30,6 +30,8 @@ Field rules (absent vs JSON null)
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ from ledgerlens.functions.text import strip_whitespace
 PER_KEY_FEEDS = ("player_counts", "reviews", "release_dates")
 CATALOG_LIMIT = 500
 # A catalog key is accepted when it is a base-10 integer.
-INTEGER_KEY = r"^[+-]?[0-9]+$"
+INTEGER_KEY = r"\A[+-]?[0-9]+\z"
 
 
 def validate(responses: DataFrame) -> DataFrame:
@@ -73,7 +75,13 @@ def validation_split(responses: DataFrame) -> DataFrame:
     Every column is derived from the response itself and replays are
     identical rows, so a plain ``distinct`` (a hash aggregate) removes them.
     """
-    return validate(responses).select("response_id", "feed", "accepted", "reason").distinct()
+    return validate(responses).select(
+        "response_id", "feed", "accepted", parse_reason(F.col("reason")).alias("reason")).distinct()
+
+
+def parse_reason(reason: Column) -> Column:
+    """The reason as reports give it: a body too long to be parsed is ``bad_json``."""
+    return F.when(reason == "too_long", "bad_json").otherwise(reason)
 
 
 def _accepted(responses: DataFrame, feed: str, needs_key: bool) -> DataFrame:
@@ -209,9 +217,9 @@ def _deal_item_is_bad(item: Column) -> Column:
     return F.try_variant_get(item, "$.id", "bigint").isNull()
 
 
-def rejects(responses: DataFrame, catalog_limit: int = CATALOG_LIMIT) -> DataFrame:
+def rejects(responses: DataFrame, catalog_limit: int = CATALOG_LIMIT, keep: Sequence[str] = ()) -> DataFrame:
     """Every response or record the loads skip: ``response_id, feed, item,
-    reason``. Whole-response reasons carry ``item = ''``; a bad catalog entry
+    reason`` and the response's columns named in ``keep``. Whole-response reasons carry ``item = ''``; a bad catalog entry
     carries its key and a deal item without id its array index.
 
     One pass over the responses: each row yields the array of its rejects
@@ -245,11 +253,11 @@ def rejects(responses: DataFrame, catalog_limit: int = CATALOG_LIMIT) -> DataFra
                                                          whole.alias("reason"))))
              .when(feed == "catalog", bad_entries.cast(record_type))
              .when(feed == "deals", bad_items.cast(record_type)))
-    out = v.select("response_id", "feed", F.explode(found).alias("r"))
+    out = v.select("response_id", "feed", *keep, F.explode(found).alias("r"))
     # Replays are identical rows, so their rejects are identical too; a plain
     # distinct (string grouping keys, no string buffers) stays a hash aggregate.
     return (out.select("response_id", "feed", F.col("r.item").alias("item"),
-                       F.col("r.reason").alias("reason"))
+                       F.col("r.reason").alias("reason"), *keep)
             .distinct())
 
 
@@ -261,8 +269,7 @@ def landing_health(responses: DataFrame) -> DataFrame:
         "response_id", "feed", F.to_date("fetched_at").alias("fetch_date"), "accepted",
         "reason").distinct()
     counts = [F.count(F.lit(1)).alias("responses"), F.count_if("accepted").alias("accepted")]
-    reason = F.when(F.col("reason") == "too_long", "bad_json").otherwise(F.col("reason"))
-    counts += [F.count_if(reason == r).alias(r)
+    counts += [F.count_if(parse_reason(F.col("reason")) == r).alias(r)
                for r in ("no_response", "bad_status", "blank_body", "bad_json")]
     return v.groupBy("feed", "fetch_date").agg(*counts).orderBy("feed", "fetch_date")
 

@@ -25,10 +25,12 @@ from ledgerlens.operators.merge import last_per_key
 from ledgerlens.session import path_exists, run_folder, store_once
 from ledgerlens.sinks import files as file_sinks
 from ledgerlens.sinks import tables
+from ledgerlens.sources import fetch
 from ledgerlens.sources.tables import read_table
 
 PLATFORM = "steam"
 LANDING_ORDER = ["landed_at", "response_id"]
+PLAYERS_URL = "https://stats.gamestore.example/v1/players?appid=%s"
 SPLIT_AT = dt.datetime(2024, 4, 1)
 
 PLAYER_COUNTS_SCHEMA = ("game_id bigint, title string, platform string, current_players bigint, "
@@ -182,8 +184,6 @@ def fetch_and_load(spark: SparkSession, keys: DataFrame, feed: str, url_template
     ``sources.fetch.http_get``. Returns the keyed table as it stands after
     the load; the landed rows stay in ``landing_path`` for replays.
     """
-    from ledgerlens.sources import fetch
-
     if feed not in PER_KEY_LOADS:
         raise ValueError(f"feed must be one of {sorted(PER_KEY_LOADS)}")
     extract, schema, columns = PER_KEY_LOADS[feed]
@@ -198,6 +198,21 @@ def fetch_and_load(spark: SparkSession, keys: DataFrame, feed: str, url_template
     return spark.table(ws.table(feed)).select(*columns)
 
 
+def fetch_by_key(spark: SparkSession, data_dir: str, min_interval: float = 0.0) -> DataFrame:
+    """Request current players for the whole key list and land the answers.
+
+    An app listed twice is requested twice; entries without app id are left
+    out. The answers are replayed from the responses landed before, so no
+    interval is needed between them.
+    """
+    keys = read_table(spark, data_dir, "watchlist").where(F.col("appid").isNotNull())
+    asked = fetch.with_recorded_answers(fetch.request_urls(keys, PLAYERS_URL), _responses(spark, data_dir))
+    fetched = fetch.fetch_responses(asked.drop("url"), "player_counts", PLAYERS_URL, fetch.recorded, min_interval,
+                                    partitions=spark.sparkContext.defaultParallelism, passed=["answer"])
+    return fetch.land_responses(spark, fetched, run_folder(spark, "landing")).select(
+        "pos", "appid", "url", "status", "body", "error", "fetched_at")
+
+
 # Whole-feed feeds: extractor, stored schema, keys, order and returned columns.
 WHOLE_FEED_LOADS = {
     "catalog": (lambda landed, platform: feeds.extract_catalog(landed).select(
@@ -216,8 +231,6 @@ def fetch_feed_and_load(spark: SparkSession, feed: str, url: str, landing_path:
     """Whole-feed ingestion (catalog, deals): the one-request case of the
     per-key fetch. The response is landed under ``landing_path`` and then
     loaded like any landed batch; returns the keyed table afterwards."""
-    from ledgerlens.sources import fetch
-
     if feed not in WHOLE_FEED_LOADS:
         raise ValueError(f"feed must be one of {sorted(WHOLE_FEED_LOADS)}")
     extract, schema, keys, order_by, columns = WHOLE_FEED_LOADS[feed]
@@ -439,6 +452,16 @@ def _current_sql(rows_sql: str, key: str, columns: str) -> str:
             f"ORDER BY landed_at DESC, response_id DESC) AS _rn FROM ({rows_sql})) WHERE _rn = 1")
 
 
+# Without fetched_at, which is the time of the request.
+FETCH_BY_KEY_SQL = """
+SELECT w.pos, w.appid, w.url, r.status, r.body,
+       CASE WHEN r.response_id IS NULL THEN 'not recorded' ELSE r.error END AS error
+FROM (SELECT *, 'https://stats.gamestore.example/v1/players?appid=' || appid AS url FROM watchlist
+      WHERE appid IS NOT NULL) AS w
+LEFT JOIN (SELECT DISTINCT ON (url) * FROM api_responses ORDER BY url, landed_at DESC, response_id DESC) AS r
+USING (url)
+"""
+
 PLAYER_COUNTS_INGEST_SQL = _current_sql(PLAYER_COUNT_ROWS_SQL, "game_id",
                                         "game_id, title, platform, current_players, timestamp")
 KEYED_UPSERT_SQL = PLAYER_COUNTS_INGEST_SQL

@@ -75,6 +75,30 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
     return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
 
 
+def replace_part(df: DataFrame, path: str, part: str, kind: str) -> None:
+    """Write the rows of one or more loads to the output they share with others.
+
+    ``path`` is a folder of CSV or JSON Lines files, as ``kind`` says, with one
+    subfolder per value of column ``part``. The subfolders that ``df`` has rows
+    for are replaced when the write ends, all others stay. So a load that owns a
+    value can be repeated without adding its rows twice. The CSV files have no
+    header of their own: the header line is kept once for all of them, in
+    ``_header``, which readers of the folder pass over.
+    """
+    options = {"csv": {**CSV_WRITE_OPTIONS, "header": "false"}, "json": JSON_OPTIONS}[kind]
+    if kind == "csv":
+        header = ",".join(c for c in df.columns if c != part)
+        df.sparkSession.range(1).select(F.lit(header)).write.mode("ignore").text(f"{path}/_header")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part)
+     .options(**options).format(kind).save(path))
+
+
+def read_parts(spark: SparkSession, path: str, schema: str, kind: str) -> DataFrame:
+    """Read a folder written by ``replace_part``; ``schema`` ends with the part column."""
+    options = {"csv": {**CSV_READ_OPTIONS, "header": "false"}, "json": JSON_OPTIONS}[kind]
+    return spark.read.schema(schema).options(**options).format(kind).load(path)
+
+
 def write_json_array(df: DataFrame, path: str, order_by: str, rows_per_file: int = 100_000) -> None:
     """Write ``df`` ordered by ``order_by`` as indented JSON arrays of objects
     (the ``order_by`` column itself is not written), split into part files of

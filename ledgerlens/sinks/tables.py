@@ -11,6 +11,10 @@ a reader may be using:
   dates the incoming rows touch and replaces just those partitions with a
   dynamic partition overwrite, which commits all touched dates at the end
   of the job.
+* A table of current state can be spread over key buckets instead, which are
+  partitions by a hash of the key. An upsert then reads and replaces only the
+  buckets that hold incoming keys, so a small batch never rewrites a large
+  table.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ from ledgerlens.session import path_exists
 
 KEYS_PROPERTY = "ledgerlens.keys"
 ROOT_PROPERTY = "ledgerlens.root"
+BUCKETS_PROPERTY = "ledgerlens.buckets"
+BUCKET = "key_bucket"
 
 _OVERWRITE_MODE = Lock()
 
@@ -44,20 +50,26 @@ def create_database(spark: SparkSession, name: str, location: str) -> str:
 
 
 def ensure_table(spark: SparkSession, name: str, schema: str, keys: Sequence[str], root: str,
-                 partition_by: str | None = None) -> bool:
+                 partition_by: str | None = None, buckets: int | None = None) -> bool:
     """Create an empty keyed table unless one named ``name`` exists; an
     existing table, its rows and its schema are left alone. ``root`` is the
     folder holding the table's versions. When the catalog has lost the table
-    but its folder holds rows, the table is attached to them again. Returns
-    True when it was created."""
+    but its folder holds rows, the table is attached to them again. With
+    ``buckets`` the rows are spread over that many partitions by key, in a
+    column ``key_bucket`` that upserts fill. Returns True when it was created."""
     if spark.catalog.tableExists(name):
         return False
+    if buckets:
+        if partition_by:
+            raise ValueError("a table has either a partition column or key buckets")
+        schema, partition_by = f"{schema}, {BUCKET} int", BUCKET
     location = root if partition_by else _latest_version(spark, root) or os.path.join(root, "v-initial")
     partition = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({schema}) USING parquet {partition} "
         f"LOCATION '{location}' "
-        f"TBLPROPERTIES ('{KEYS_PROPERTY}' = '{','.join(keys)}', '{ROOT_PROPERTY}' = '{root}')")
+        f"TBLPROPERTIES ('{KEYS_PROPERTY}' = '{','.join(keys)}', '{ROOT_PROPERTY}' = '{root}', "
+        f"'{BUCKETS_PROPERTY}' = '{buckets or 0}')")
     if partition_by and path_exists(spark, root):
         spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
     return True
@@ -116,6 +128,11 @@ def upsert(spark: SparkSession, name: str, incoming: DataFrame, order_by: Sequen
     """
     keys = table_keys(spark, name)
     root = _property(spark, name, ROOT_PROPERTY)
+    buckets = int(_property(spark, name, BUCKETS_PROPERTY) or 0)
+    if buckets:
+        types = {f.name: f.dataType for f in spark.table(name).schema}
+        key_hash = F.xxhash64(*[F.col(k).cast(types[k]) for k in keys])
+        incoming = incoming.withColumn(BUCKET, F.pmod(key_hash, F.lit(buckets)).cast("int"))
     with nullcontext(incoming) if materialized else staged(incoming, root) as rows:
         null_key = null_key_rows(rows, keys).select(F.lit(1).alias("_bad")).limit(1)
         checked = rows.select(F.lit(0).alias("_bad")).limit(1).unionByName(null_key)
@@ -139,7 +156,7 @@ def _merge_into(spark: SparkSession, name: str, incoming: DataFrame, keys: list[
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{version}'")
         spark.catalog.refreshTable(name)
         return
-    # The calendar bounds the dates; as literals they prune the table's folders.
+    # The calendar bounds the dates, and a setting the buckets; as literals they prune the table's folders.
     dates = [r[0] for r in incoming.select(part).distinct().collect()]
     stored_touched = stored.where(F.col(part).isin(dates))
     merged = merge(stored_touched, incoming, keys, order_by).select(*columns)
