@@ -129,9 +129,17 @@ def top_amounts(df: DataFrame, group: str, amount: str, n: int, rank_name: str)
 def top_per_group(df: DataFrame, group: str, amount: str, n: int = 3,
                   rank_name: str = "order_rank", columns: list[str] | None = None) -> DataFrame:
     """Rows ranked within ``group`` by ``amount`` descending (NULLs last, tied
-    with each other), keeping ranks 1..n; ties share a rank and skip the next."""
-    ranks = store_once(top_amounts(df, group, amount, n, rank_name), "top_amounts")
-    out = df.join(ranks, df[group].eqNullSafe(ranks["_group"]) & df[amount].eqNullSafe(ranks["_amount"]))
+    with each other), keeping ranks 1..n; ties share a rank and skip the next.
+
+    Rows are ranked within 64 parts of each group first. Every row above a kept
+    one is kept too, so the rest gives the same ranks, and Spark drops the others
+    before the shuffle.
+    """
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(64))
+    within = F.rank().over(Window.partitionBy(group, part).orderBy(F.col(amount).desc_nulls_last()))
+    kept = store_once(df.withColumn("_rank", within).where(F.col("_rank") <= n).drop("_rank"), "top_rows")
+    ranks = store_once(top_amounts(kept, group, amount, n, rank_name), "top_amounts")
+    out = kept.join(ranks, kept[group].eqNullSafe(ranks["_group"]) & kept[amount].eqNullSafe(ranks["_amount"]))
     return out.select(*(columns or [*df.columns, rank_name]))
 
 

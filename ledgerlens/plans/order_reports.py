@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import collation_key
-from ledgerlens.operators import reports
+from ledgerlens.operators import reports, rollups
 from ledgerlens.operators.quality import unmapped_codes
-from ledgerlens.session import run_folder
+from ledgerlens.session import run_folder, store_once
 from ledgerlens.sources.tables import read_table
 
 AS_OF = dt.datetime(2024, 7, 1)
@@ -94,7 +94,8 @@ def recent_orders(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF
 
 def top_orders_per_customer(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Each customer's orders of rank ``n`` or better by amount, ties kept."""
-    return reports.top_per_group(_orders(spark, data_dir), "customer_id", "order_amount", n,
+    orders = _orders(spark, data_dir).select("customer_id", "order_id", "order_amount")
+    return reports.top_per_group(orders, "customer_id", "order_amount", n,
                                  columns=["customer_id", "order_id", "order_amount", "order_rank"])
 
 
@@ -138,20 +139,27 @@ def collated_unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_set(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, top_n: int = 10,
                rank_limit: int = 3, more_than: int = 50,
                recent_days: int = 30) -> list[tuple[str, DataFrame]]:
-    """The fifteen order validation reports, in run order, all on one clock."""
+    """The fifteen order validation reports, in run order, all on one clock.
+
+    The eight reports by period share one daily summary, which is written once.
+    """
+    daily = store_once(rollups.daily_amounts(_orders(spark, data_dir), "order_date", "order_amount"), "daily_orders")
+    this_year = daily.where(F.col("day") >= F.lit(dt.date(as_of.year, 1, 1)))
+    extremes = {"highest_order": "highest", "lowest_order": "lowest"}
     return [
         ("status_frequency", status_frequency(spark, data_dir)),
         ("unmapped_status_codes", unmapped_status_codes(spark, data_dir)),
         ("top_orders_per_customer", top_orders_per_customer(spark, data_dir, rank_limit)),
         ("customer_order_metrics", customer_order_metrics(spark, data_dir)),
-        ("cumulative_daily_avg", cumulative_daily_avg(spark, data_dir)),
-        ("cumulative_weekly_avg", cumulative_weekly_avg(spark, data_dir)),
-        ("cumulative_monthly_avg", cumulative_monthly_avg(spark, data_dir)),
-        ("ytd_summary", ytd_summary(spark, data_dir, as_of)),
-        ("monthly_summary", monthly_summary(spark, data_dir)),
-        ("quarterly_extremes", quarterly_extremes(spark, data_dir)),
-        ("monthly_extremes", monthly_extremes(spark, data_dir)),
-        ("yearly_extremes", yearly_extremes(spark, data_dir)),
+        ("cumulative_daily_avg", reports.cumulative_avg(daily, "day", "total", "day", "rolling_avg")),
+        ("cumulative_weekly_avg", reports.cumulative_avg(daily, "day", "total", "week", "rolling_weekly_avg")),
+        ("cumulative_monthly_avg", reports.cumulative_avg(daily, "day", "total", "month", "rolling_monthly_avg")),
+        ("ytd_summary", rollups.period_figures(this_year, "year", ytd_total="total", ytd_avg="mean", ytd_count="n_rows")),
+        ("monthly_summary", rollups.period_figures(daily, "month", order_count="n_rows", total_amount="total",
+                                                   avg_amount="mean")),
+        ("quarterly_extremes", rollups.period_figures(daily, "quarter", **extremes)),
+        ("monthly_extremes", rollups.period_figures(daily, "month", **extremes)),
+        ("yearly_extremes", rollups.period_figures(daily, "year", **extremes)),
         ("top_ten_orders", top_ten_orders(spark, data_dir, top_n)),
         ("frequent_customers", frequent_customers(spark, data_dir, more_than)),
         ("recent_orders", recent_orders(spark, data_dir, as_of, recent_days)),

@@ -160,6 +160,11 @@ def _merge_into(spark: SparkSession, name: str, incoming: DataFrame, keys: list[
     dates = [r[0] for r in incoming.select(part).distinct().collect()]
     stored_touched = stored.where(F.col(part).isin(dates))
     merged = merge(stored_touched, incoming, keys, order_by).select(*columns)
+    if stored_touched.limit(1).count():
+        changed = _changed_partitions(stored_touched, merged, part)
+        if not changed:
+            return
+        merged = merged.where(F.col(part).isin(changed))
     # A dynamic partition overwrite writes every task's output to a job
     # staging folder and swaps in the touched partitions only when the job
     # commits, so the merge may read the partitions it replaces: retried
@@ -178,6 +183,14 @@ def _merge_into(spark: SparkSession, name: str, incoming: DataFrame, keys: list[
     spark.catalog.refreshTable(name)
 
 
+def _changed_partitions(before: DataFrame, after: DataFrame, part: str) -> list:
+    """The partitions whose rows differ, by their number and the sum of their hashes. A replay leaves none."""
+    signed = [df.select(part, F.lit(sign).alias("_n"), (F.xxhash64(*df.columns).cast("decimal(20,0)") * sign).alias("_h"))
+              for df, sign in ((before, -1), (after, 1))]
+    sums = signed[0].unionByName(signed[1]).groupBy(part).agg(F.sum("_n").alias("_n"), F.sum("_h").alias("_h"))
+    return [r[0] for r in sums.where("_n != 0 OR _h != 0").select(part).collect()]
+
+
 def publish(spark: SparkSession, batch: DataFrame, table: str, csv_path: str, json_path: str,
             order_by: Sequence[str], mode: str = "append", staging_root: str | None = None) -> int:
     """Send one batch to a keyed table, a CSV folder and a JSON Lines folder

@@ -59,6 +59,14 @@ def order_stream_dedup(spark: SparkSession, data_dir: str, root: str | None = No
     return landing.distinct_rows(spark, landing.read_stream(spark, data_dir, "staging_orders"), root)
 
 
+def duplicate_order_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One alert per order of which a second, differing version arrived in the staging stream."""
+    root = root or run_folder(spark, "stream_alerts")
+    table = f"{_database(spark, root, 'stream_alerts')}.order_alerts"
+    landing.version_alerts(spark, landing.read_stream(spark, data_dir, "staging_orders"), table, root)
+    return spark.table(table)
+
+
 # --- Reference statements over views named like the tables ---------------------------
 
 FEED_WINDOW_COUNTS_STREAM_SQL = r"""

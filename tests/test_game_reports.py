@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import defaultdict
 
@@ -9,6 +10,7 @@ import pytest
 
 from ledgerlens.plans import game_reports, ingest_jobs
 from ledgerlens.streaming import jobs
+from tests.compare import assert_same
 
 
 def _rows(df):
@@ -75,3 +77,20 @@ def test_a_stream_goes_on_in_its_folder_after_the_catalog_lost_its_tables(spark,
             for name in [x.name for x in spark.catalog.listTables(t[0])]:
                 spark.sql(f"DROP TABLE `{t[0]}`.{name}")
         assert _rows(job(spark, sf0001, root=root)) == first
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_discount_effect_equals_brute_force(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    seen = {}
+    for r in ingest_jobs.player_counts_history_ingest(spark, data_dir).where("current_players IS NOT NULL").collect():
+        seen.setdefault(r.game_id, []).append((r.timestamp, r.current_players))
+    want, week = [], dt.timedelta(days=7)
+    for r in game_reports.deal_price_changes(spark, data_dir).where("new_price < old_price").collect():
+        own = seen.get(r.game_id, [])
+        before = [n for t, n in own if r.changed_at - week <= t < r.changed_at]
+        after = [n for t, n in own if r.changed_at <= t < r.changed_at + week]
+        means = [sum(x) / len(x) if x else None for x in (before, after)]
+        want.append((r.game_id, r.changed_at, r.old_price, r.new_price, *means, len(before), len(after)))
+    assert want
+    assert_same(game_reports.discount_player_effect(spark, data_dir).collect(), want)

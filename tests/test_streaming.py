@@ -132,3 +132,25 @@ def test_window_counts_survive_restart(spark, data_root, landing_folder):
     assert sum(r[2] for r in rows) == responses.select("response_id").distinct().count()
     again = landing.hourly_feed_counts(spark, landing.read_stream(spark, landing_dir), root)
     assert sorted(tuple(r) for r in again.select(*cols).collect()) == rows
+
+
+def test_version_alerts_survive_restart(spark, data_root, landing_folder):
+    data_dir = os.path.join(data_root, "sf0.01")
+    orders = _land_in_files(spark, data_dir, "staging_orders", "etl_batch_id", landing_folder)
+    landing_dir, root = os.path.join(landing_folder, "landing"), os.path.join(landing_folder, "job")
+    table = f"{tables.create_database(spark, 'alerts_restart', f'{root}/db')}.alerts"
+    for pieces in (range(2), range(2, 4), ()):
+        for i in pieces:
+            _move_piece(landing_folder, i, landing_dir)
+        landing.version_alerts(spark, landing.read_stream(spark, landing_dir), table, root)
+    landed = orders.where("etl_batch_id IS NOT NULL").distinct()
+    versions = {}
+    for r in landed.collect():
+        versions.setdefault(r["order_id"], []).append(r.asDict())
+    want = {k: v for k, v in versions.items() if len(v) > 1}
+    alerts = spark.table(table).collect()
+    assert len(alerts) == len(want) > 0 and {a["order_id"] for a in alerts} == set(want)
+    for a in alerts:
+        own = want[a["order_id"]]
+        assert any(x["order_status"] == a["first_status"] and y["order_status"] == a["second_status"]
+                   and [c for c in orders.columns if x[c] != y[c]] == a["changed_columns"] for x in own for y in own)
