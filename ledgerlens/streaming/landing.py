@@ -20,13 +20,10 @@ table; call it again with the same workspace to resume.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from ledgerlens.operators import feeds
 from ledgerlens.session import is_folder, path_exists
@@ -149,37 +146,32 @@ def load_date_audit(spark: SparkSession, stream: DataFrame, root: str) -> DataFr
 
 def version_alerts(spark: SparkSession, stream: DataFrame, table: str, root: str, key: str = "order_id",
                    status: str = "order_status") -> None:
-    """Append one row to ``table`` for each key as soon as a row arrives that differs from the key's first one.
-
-    The state of a key is its first row's status and one hash per column; after
-    its alert only the fact remains. Keys are kept for good, so versions may arrive
-    any time apart. Exact repeats raise nothing. The stream's own file log makes
-    each alert appear once, also after a restart.
+    """Add one row to ``table`` for each key as soon as a row arrives that differs from the key's first one.
+
+    A streaming aggregation keeps three rows of a key, as status and one hash per
+    column: the one that arrived first, and those with the least and the greatest
+    hashes. Until a key has an alert, all its rows are equal, so the first
+    differing row is one of the latter two. Keys are kept for good, so versions may
+    arrive any time apart; exact repeats raise nothing. An alert that is already
+    stored is never replaced, so a batch that runs again adds none.
     """
     columns = stream.columns
-    hashed = stream.select(key, F.col(status).alias("status"),
-                           F.array(*[F.xxhash64(F.col(c).isNull(), c) for c in columns]).alias("hashes"))
-
-    def watch(name: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        first, hashes, alerted = state.get if state.exists else (None, None, False)
-        for frame in frames:
-            for new, found in zip(frame["status"], frame["hashes"], strict=True):
-                if alerted:
-                    break
-                if hashes is None:
-                    first, hashes = new, [int(h) for h in found]
-                elif differing := [c for c, a, b in zip(columns, hashes, found, strict=True) if a != b]:
-                    alerted = True
-                    yield pd.DataFrame({key: [name[0]], "first_status": [first], "second_status": [new],
-                                        "changed_columns": [differing]})
-        state.update((None, None, True) if alerted else (first, hashes, False))
-
-    alerts = hashed.groupBy(key).applyInPandasWithState(
-        watch, f"{key} long, first_status string, second_status string, changed_columns array<string>",
-        "first_status string, hashes array<long>, alerted boolean", "append", "NoTimeout")
-    writer = alerts.writeStream.outputMode("append").trigger(availableNow=True)
-    writer.option("checkpointLocation", os.path.join(root, "checkpoint")).option(
-        "path", os.path.join(root, "alerts")).toTable(table, format="parquet").awaitTermination()
+    tables.ensure_table(spark, table, f"{key} bigint, first_status string, second_status string, "
+                        "changed_columns array<string>", [key], os.path.join(root, "alerts"))
+    # NULL has no hash of its own: whether a value is there is part of each.
+    version = F.struct(F.array(*[F.xxhash64(F.col(c).isNull(), c) for c in columns]).alias("hashes"), F.col(status).alias("status"))
+    seen = stream.select(key, version.alias("v"), F.current_timestamp().alias("at")).groupBy(key).agg(
+        F.min(F.struct("at", "v")).alias("first"), F.min("v").alias("low"), F.max("v").alias("high"))
+    first = F.col("first.v")
+    other = F.when(F.col("low.hashes") != first["hashes"], F.col("low")).otherwise(F.col("high"))
+    changed = F.array_compact(F.array(*[F.when(first["hashes"][i] != other["hashes"][i], c) for i, c in enumerate(columns)]))
+    alerts = seen.where("low.hashes != high.hashes").select(
+        key, first["status"].alias("first_status"), other["status"].alias("second_status"), changed.alias("changed_columns"))
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        tables.upsert(spark, table, batch.join(spark.table(table).select(key), key, "left_anti"), [key])
+
+    _run(alerts.writeStream.outputMode("update").foreachBatch(apply), os.path.join(root, "checkpoint"))
 
 
 def distinct_rows(spark: SparkSession, stream: DataFrame, root: str,
