@@ -17,6 +17,7 @@ from html.parser import HTMLParser
 from itertools import compress
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,16 +29,17 @@ BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre tr th figure figcaption header footer nav aside address details hr".split())
 # Elements that never hold the page's own text.
 DROPPED = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split())
+    "head script style noscript template nav footer aside button select textarea iframe object svg canvas dialog menu".split())
 # Words in a class, id or role that mark an element as no part of the article.
 MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|respond|disqus|cookies?|consent|footer|header|masthead|"
     r"menu|nav|navbar|navigation|newsletter|notice|alert|popup|modal|promo\w*|related|share|sharing|sidebar|social|"
     r"sponsor\w*|subscribe|widget|contentinfo|complementary|search)(?:$|[\s_-])", re.I)
-# Parts of layout classes that only tell what stands beside the text, or does not: with-sidebar, no-ads.
-LAYOUT = re.compile(r"(?<![^\s_-])(?:with|has|no)[_-]\S*", re.I)
+# Parts of classes that only tell what stands beside the text, or does not (with-sidebar, no-ads), or that name the article's own header.
+LAYOUT = re.compile(r"(?<![^\s_-])(?:(?:with|has|no)[_-]\S*|(?:post|entry|article|story)[_-]+header(?!\S))", re.I)
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}}
+CLOSES = {tag: [name for name, by in CLOSED_BY.items() if tag in by] for tag in set().union(*CLOSED_BY.values())}
 
 
 def running(text: str, linked: int) -> int:
@@ -51,40 +53,48 @@ def is_article(path: str) -> bool:
 
 
 class Page(HTMLParser):
-    """Reads a page into text blocks, each with the containers that it lies in.
+    """Reads a page into text blocks, each with the innermost container that it lies in.
 
-    ``blocks`` holds (text, characters inside links, containers), and
-    ``paths`` the generalised path of each container. Elements that are
-    dropped give no blocks, nor do marked ones beside the page's own text.
+    ``blocks`` holds (text, characters inside links, container). Containers are
+    numbered as they open; ``around`` gives the one outside each, or -1, and
+    ``paths`` its generalised path: a digest of the path outside, then its own tag
+    and classes. Elements that are dropped give no blocks, nor do marked ones and
+    forms beside the page's own text.
     """
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int | None, int | None]] = []
+        self.n_open: Counter = Counter()
         self.paths: list[str] = []
-        self.inside: list[int] = []
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
+        self.around: list[int] = []
+        self.place = -1
+        self.blocks: list[tuple[str, int, int]] = []
         self.text: list[str] = []
-        # Numbers of the marked elements that are open, and of those around each block, each article and any main element.
+        # Marked elements are numbered like containers; each block, article and main element notes the innermost one.
+        self.mark_around: list[int] = []
+        self.mark = -1
         self.marks: list[int] = []
-        self.n_marks = 0
-        self.around: list[tuple[int, ...]] = []
         # Whether each block is a main heading.
         self.titles: list[bool] = []
-        self.articles: dict[int, tuple[int, ...]] = {}
-        self.mains: set[int] = set()
+        self.articles: dict[int, int] = {}
+        self.mains: list[int] = []
         self.dropped = self.links = self.linked = 0
         self.feed(html)
         self.close()
         self.end_block()
         self.drop_marked()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Pass over a section like <![if x]>, of whatever kind, as browsers do."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.linked, tuple(self.inside)))
-            self.around.append(tuple(self.marks))
-            self.titles.append(any(o[0] == "h1" for o in self.open))
+            self.blocks.append((text, self.linked, self.place))
+            self.marks.append(self.mark)
+            self.titles.append(self.n_open["h1"] > 0)
         self.text, self.linked = [], 0
 
     def drop_marked(self) -> None:
@@ -93,17 +103,23 @@ class Page(HTMLParser):
         One that holds a main element or the longest article stays, and so does
         one with most of the running text where no article has any.
         """
-        in_mark, in_article = Counter(), Counter()
-        for (text, linked, inside), marks in zip(self.blocks, self.around, strict=True):
-            size = running(text, linked)
-            in_mark.update(dict.fromkeys((*marks, None), size))
-            in_article.update({i: size for i in inside if i in self.articles})
-        kept = set(self.mains)
-        if any(in_article.values()):
-            kept.update(self.articles[max(in_article, key=in_article.__getitem__)])
+        sizes = [running(text, linked) for text, linked, _ in self.blocks]
+        in_place = summed(self.around, [b[2] for b in self.blocks], sizes)
+        kept, holders = set(), list(self.mains)
+        longest = max(self.articles, key=in_place.__getitem__, default=None)
+        if longest is not None and in_place[longest]:
+            holders.append(self.articles[longest])
         else:
-            kept.update(m for m, size in in_mark.items() if 2 * size > in_mark[None])
-        stay = [kept.issuperset(marks) for marks in self.around]
+            half = sum(sizes) / 2
+            kept.update(m for m, size in enumerate(summed(self.mark_around, self.marks, sizes)) if size > half)
+        for mark in holders:
+            while mark >= 0 and mark not in kept:
+                kept.add(mark)
+                mark = self.mark_around[mark]
+        stays = [True] * (len(self.mark_around) + 1)  # the last one, number -1, stands for no mark
+        for mark, outer in enumerate(self.mark_around):
+            stays[mark] = mark in kept and stays[outer]
+        stay = [stays[m] for m in self.marks]
         self.blocks, self.titles = list(compress(self.blocks, stay)), list(compress(self.titles, stay))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -114,7 +130,8 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         # Some elements end where the next one starts.
-        for i in range(len(self.open) - 1, -1, -1):
+        ends_some = any(self.n_open[name] for name in CLOSES.get(tag, ()))
+        for i in range(len(self.open) - 1, -1, -1) if ends_some else ():
             name = self.open[i][0]
             if tag in CLOSED_BY.get(name, ()):
                 self.shut(i)
@@ -122,32 +139,37 @@ class Page(HTMLParser):
             if name in CONTAINERS:
                 break
         names = dict(attrs)
-        marks = " ".join(filter(None, (names.get("class"), names.get("id"), names.get("role"))))
-        in_article = any(o[0] == "article" for o in self.open)
-        drop = tag in DROPPED or tag == "header" and not in_article
-        marked = bool(marks and MARKED.search(LAYOUT.sub("", marks)))
+        style = " ".join(filter(None, (names.get("class"), names.get("id"), names.get("role"))))
+        own = LAYOUT.sub("", style)
+        marked = bool(own and MARKED.search(own)) and tag not in ("html", "body", "main", "article")
+        # A header outside the article is the site's, unless its class says otherwise.
+        drop = tag in DROPPED or tag == "header" and own == style and not (self.n_open["article"] or self.n_open["main"])
         place = mark = None
-        if marked and tag not in ("html", "body", "main", "article"):
-            mark = self.n_marks
-            self.n_marks += 1
-            self.marks.append(mark)
+        if marked or tag == "form":
+            mark = len(self.mark_around)
+            self.mark_around.append(self.mark)
+            self.mark = mark
         if tag in CONTAINERS:
-            style = re.sub(r"\d+", "0", ".".join((names.get("class") or "").split())).replace("/", "|")
-            above = self.paths[self.inside[-1]] if self.inside else ""
+            classes = re.sub(r"\d+", "0", ".".join((names.get("class") or "").split())).replace("/", "|")
+            above = xxhash.xxh64_hexdigest(self.paths[self.place]) if self.place >= 0 else ""
             place = len(self.paths)
-            self.paths.append(f"{above}/{tag}" + (f".{style}" if style else ""))
-            self.inside.append(place)
+            self.paths.append(f"{above}/{tag}" + (f".{classes}" if classes else ""))
+            self.around.append(self.place)
+            self.place = place
             if tag == "main":
-                self.mains.update(self.marks)
-            elif tag == "article" and not marked:
-                self.articles[place] = tuple(self.marks)
+                self.mains.append(self.mark)
+            elif tag == "article" and not (own and MARKED.search(own)):
+                self.articles[place] = self.mark
         self.open.append((tag, drop, place, mark))
+        self.n_open[tag] += 1
         self.dropped += drop
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
+        if not self.n_open[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 self.shut(i)
@@ -158,13 +180,14 @@ class Page(HTMLParser):
 
     def shut(self, to: int) -> None:
         """Close the open elements from number ``to`` on."""
-        for tag, drop, place, mark in self.open[to:]:
+        for tag, drop, place, mark in reversed(self.open[to:]):
+            self.n_open[tag] -= 1
             self.dropped -= drop
             self.links -= tag == "a"
             if place is not None:
-                self.inside.remove(place)
+                self.place = self.around[place]
             if mark is not None:
-                self.marks.remove(mark)
+                self.mark = self.mark_around[mark]
         del self.open[to:]
 
     def handle_data(self, data: str) -> None:
@@ -173,19 +196,27 @@ class Page(HTMLParser):
             if self.links:
                 self.linked += len(data.strip())
 
+    def sizes(self, share: float = 1.0) -> list[float]:
+        """Characters of running text in each container, where each level further down counts ``share`` of the one above."""
+        return summed(self.around, [b[2] for b in self.blocks], [running(t, k) for t, k, _ in self.blocks], share)
+
     def scores(self) -> dict[str, float]:
-        """Score of each path: characters of running text, where text three containers down counts less and less.
+        """Score of each path: characters of running text, where text further down counts less and less.
 
         Links do not count, and a block's characters count fully for its own
         container, so that the narrowest container with most of the text wins.
         """
         out: dict[str, float] = {}
-        for text, linked, inside in self.blocks:
-            worth = running(text, linked)
-            for step, place in enumerate(reversed(inside)):
-                path = self.paths[place]
-                bonus = 1.5 if is_article(path) else 1.0
-                out[path] = out.get(path, 0.0) + worth * bonus * 0.8 ** step
+        for path, size in zip(self.paths, self.sizes(0.8), strict=True):
+            if size:
+                out[path] = out.get(path, 0.0) + size * (1.5 if is_article(path) else 1.0)
+        return out
+
+    def within(self, path: str) -> list[bool]:
+        """Whether each container, and last of all none, lies in one of this path."""
+        out = [False] * (len(self.around) + 1)
+        for place, outer in enumerate(self.around):
+            out[place] = self.paths[place] == path or out[outer]
         return out
 
     def under(self, path: str) -> str:
@@ -196,18 +227,37 @@ class Page(HTMLParser):
         running text and holds the page's first main heading is taken; an
         article or main element is whole and ends the search.
         """
-        lines = [[self.paths[i] for i in inside] for _, _, inside in self.blocks]
-        first = next((line for line in lines if path in line), None)
-        if first is None:
+        inside = self.within(path)
+        place = next((p for _, _, p in self.blocks if inside[p]), None)
+        if place is None:
             return ""
-        title = next((line for line, t in zip(lines, self.titles, strict=True) if t), None)
-        sizes = {p: sum(running(t, k) for (t, k, _), line in zip(self.blocks, lines, strict=True) if p in line)
-                 for p in first[:first.index(path) + 1]}
-        for wider in reversed(sizes):
-            if is_article(wider) or sizes[wider] > sizes[path] and (not title or wider in title):
-                path = wider
+        size: Counter = Counter()
+        for own, n in zip(self.paths, self.sizes(), strict=True):
+            size[own] += n
+        at, title = next((b[2] for b, t in zip(self.blocks, self.titles, strict=True) if t), -1), set()
+        while at >= 0:
+            title.add(self.paths[at])
+            at = self.around[at]
+        while self.paths[place] != path:
+            place = self.around[place]
+        while place >= 0:
+            wider = self.paths[place]
+            if is_article(wider) or size[wider] > size[path] and (not title or wider in title):
+                inside = self.within(wider)
                 break
-        return "\n\n".join(t for (t, _, _), line in zip(self.blocks, lines, strict=True) if path in line)
+            place = self.around[place]
+        return "\n\n".join(t for t, _, p in self.blocks if inside[p])
+
+
+def summed(around: list[int], places: list[int], sizes: list[int], share: float = 1.0) -> list[float]:
+    """The sizes at each place of a tree and, each level down counting ``share``, below it."""
+    out = [0.0] * (len(around) + 1)
+    for place, size in zip(places, sizes, strict=True):
+        out[place] += size
+    for place in range(len(around) - 1, -1, -1):  # outer places have smaller numbers
+        if around[place] >= 0:
+            out[around[place]] += share * out[place]
+    return out[:-1]
 
 
 def container_scores(html: pd.Series) -> pd.Series:
