@@ -23,8 +23,8 @@ from ledgerlens.session import store_once
 
 # Words whose counts travel with the tasks: 16 bytes each.
 CARRIED_WORDS = 400_000
-# Texts per worker of a training round; the workers' weights are averaged.
-TEXTS_PER_WORKER = 500
+# Texts that one worker learns from; the workers' weights are averaged.
+TEXTS_PER_WORKER = 8000
 END, REST = 0, 1
 
 
@@ -101,11 +101,12 @@ def carried(counts: DataFrame) -> Vocabulary:
     return Vocabulary(found["word"].to_numpy(), found["n"].to_numpy())
 
 
-def fit(texts: DataFrame, count: int, vocabulary: Vocabulary, weights: np.ndarray, rounds: int = 2) -> np.ndarray:
-    """Train the network on every text.
+def fit(texts: DataFrame, count: int, vocabulary: Vocabulary, weights: np.ndarray) -> np.ndarray:
+    """Train the network on every text, once.
 
-    In each round, workers start from the same weights and learn from texts
-    of their own; the averages, weighted by texts, start the next round.
+    Workers start from the same weights and learn from texts of their own,
+    keeping their optimiser from one batch of rows to the next. Their weights are
+    averaged by number of texts.
     """
     workers = max(1, count // TEXTS_PER_WORKER)
 
@@ -120,12 +121,12 @@ def fit(texts: DataFrame, count: int, vocabulary: Vocabulary, weights: np.ndarra
     encoded = store_once(placed.mapInPandas(encode, "place long, symbols binary"), "lm_symbols")
 
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n, new = 0, weights
+        n, trainer = 0, net.Trainer(weights)
         for frame in frames:
-            new = net.train(new, [np.frombuffer(s, np.int16) for s in frame["symbols"]])
+            trainer.learn([np.frombuffer(s, np.int16) for s in frame["symbols"]])
             n += len(frame)
         if n:
-            yield pd.DataFrame({"n": [n], "weights": [(new * np.float32(n)).tobytes()]})
+            yield pd.DataFrame({"n": [n], "weights": [(trainer.flat * np.float32(n)).tobytes()]})
 
     def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n, total = 0, np.zeros(len(weights), np.float32)
@@ -136,13 +137,12 @@ def fit(texts: DataFrame, count: int, vocabulary: Vocabulary, weights: np.ndarra
             yield pd.DataFrame({"n": [n], "weights": [total.tobytes()]})
 
     schema = "n long, weights binary"
-    for _ in range(rounds):
-        # Workers' sums meet in at most eight tasks, so the driver gets eight rows at most.
-        parts = encoded.repartition(workers, "place").mapInPandas(learn, schema).repartition(8).mapInPandas(add, schema)
-        rows = parts.collect()
-        if rows:
-            weights = sum(np.frombuffer(r["weights"], np.float32) for r in rows) / np.float32(sum(r["n"] for r in rows))
-    return weights
+    # Workers' sums meet in at most eight tasks, so the driver gets eight rows at most.
+    parts = encoded.repartition(workers, "place").mapInPandas(learn, schema).repartition(8).mapInPandas(add, schema)
+    rows = parts.collect()
+    if not rows:
+        return weights
+    return sum(np.frombuffer(r["weights"], np.float32) for r in rows) / np.float32(sum(r["n"] for r in rows))
 
 
 def log_likelihood(docs: DataFrame, learn_from: Column) -> DataFrame:

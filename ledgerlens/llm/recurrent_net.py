@@ -52,132 +52,157 @@ def named(flat: np.ndarray) -> dict[str, np.ndarray]:
     return {k: x.reshape(s) for (k, s), x in zip(SHAPES.items(), np.split(flat, CUTS[:-1]), strict=True)}
 
 
-def step(w: dict[str, np.ndarray], h: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One time step for a batch: new state, gates, candidate and the reset old state."""
-    a = w["into"][symbols]
-    gates = sigmoid(a[:, :2 * HIDDEN] + h @ w["gates"])
-    keep = gates[:, HIDDEN:] * h
-    fresh = np.tanh(a[:, 2 * HIDDEN:] + keep @ w["fresh"])
-    return h + gates[:, :HIDDEN] * (fresh - h), gates, fresh, keep
+def forward(w: dict[str, np.ndarray], h: np.ndarray, read: np.ndarray) -> list[np.ndarray]:
+    """States, gates, candidates and reset old states of a window, each (time, text, ...), after the state ``h``."""
+    shape = read.shape
+    states, fresh, keep = (np.empty((*shape, HIDDEN), np.float32) for _ in range(3))
+    inputs = w["into"][read]
+    gates = inputs[:, :, :2 * HIDDEN]
+    for t in range(shape[0]):
+        gates[t] += h @ w["gates"]
+        gates[t] = sigmoid(gates[t])
+        np.multiply(gates[t, :, HIDDEN:], h, out=keep[t])
+        np.tanh(inputs[t, :, 2 * HIDDEN:] + keep[t] @ w["fresh"], out=fresh[t])
+        h = states[t] = h + gates[t, :, :HIDDEN] * (fresh[t] - h)
+    return [states, gates, fresh, keep]
 
 
 def output(w: dict[str, np.ndarray], states: np.ndarray, targets: np.ndarray,
            slopes: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probability of each target after its state; with ``slopes``, also adds up gradients and returns the states'."""
+    order = np.argsort((targets // PER_CLASS).astype(np.int16), kind="stable")
+    states, targets = states[order], targets[order]
     of_class, place = targets // PER_CLASS, targets % PER_CLASS
     rows = np.arange(len(targets))
     classes = log_softmax(states @ w["to_class"] + w["class_bias"])
     found, back = classes[rows, of_class], None
     if slopes is not None:
-        error = np.exp(classes)
+        error = np.exp(classes, out=classes)
         error[rows, of_class] -= 1
         slopes["to_class"] += states.T @ error
         slopes["class_bias"] += error.sum(axis=0)
         back = error @ w["to_class"].T
-    order = np.argsort(of_class, kind="stable")
-    ends = np.cumsum(np.bincount(of_class, minlength=CLASSES))
-    for c in np.unique(of_class):
-        own = order[(ends[c - 1] if c else 0):ends[c]]
-        inside = log_softmax(states[own] @ w["to_symbol"][c] + w["symbol_bias"][c])
-        spot = np.arange(len(own)), place[own]
-        found[own] += inside[spot]
+    ends = np.cumsum(np.bincount(of_class, minlength=CLASSES)).tolist()
+    for c, (start, end) in enumerate(zip([0, *ends], ends, strict=False)):
+        if start == end:
+            continue
+        inside = log_softmax(states[start:end] @ w["to_symbol"][c] + w["symbol_bias"][c])
+        spot = rows[:end - start], place[start:end]
+        found[start:end] += inside[spot]
         if slopes is not None:
-            error = np.exp(inside)
+            error = np.exp(inside, out=inside)
             error[spot] -= 1
-            slopes["to_symbol"][c] += states[own].T @ error
+            slopes["to_symbol"][c] += states[start:end].T @ error
             slopes["symbol_bias"][c] += error.sum(axis=0)
-            back[own] += error @ w["to_symbol"][c].T
-    return found, back
+            back[start:end] += error @ w["to_symbol"][c].T
+    again = np.empty_like(order)
+    again[order] = rows
+    return found[again], None if back is None else back[again]
 
 
-def windows(texts: list[np.ndarray], batch: int, size: int) -> Iterator[tuple]:
-    """Batches of texts of like length, cut into windows: (text numbers, symbols read, symbols to predict, first window).
+def windows(texts: list[np.ndarray], batch: int, size: int) -> Iterator[list[tuple]]:
+    """Batches of texts of like length, each a list of windows: (text numbers, symbols read, symbols to predict).
 
     Each text starts after an end symbol (0) and ends with one. Arrays are
     (time, text); short texts leave a batch as soon as they are over, and -1
     marks places after a text's end.
     """
-    order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
+    lengths = np.array([len(t) for t in texts], np.int64)
+    order = np.argsort(-lengths, kind="stable")
     for at in range(0, len(order), batch):
         chosen = order[at:at + batch]
-        lengths = np.array([len(texts[i]) + 1 for i in chosen])
-        for start in range(0, int(lengths[0]), size):
-            live = int((lengths > start).sum())
-            goal = np.full((min(size, int(lengths[0]) - start), live), -1)
-            read = np.zeros_like(goal)
-            for j in range(live):
-                text = texts[chosen[j]]
-                part = text[start:start + len(goal)]
-                goal[:len(part), j] = part
-                if len(part) < len(goal):
-                    goal[len(part), j] = 0
-                before = text[max(0, start - 1):start + len(goal) - 1]
-                skip = 1 if start == 0 else 0
-                read[skip:skip + len(before), j] = before
-            yield np.array(chosen[:live]), read, goal, start == 0
+        own = lengths[chosen]
+        # One row of symbols for all texts of the batch, each after an end symbol, and one more at the very end.
+        flat = np.concatenate([x for i in chosen for x in (np.zeros(1, np.int16), texts[i])] + [np.zeros(1, np.int16)])
+        starts = np.cumsum(own + 1) - own - 1
+        yield [window(chosen, flat, starts, own, start, min(size, int(own[0]) + 1 - start))
+               for start in range(0, int(own[0]) + 1, size)]
+
+
+def window(chosen: np.ndarray, flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, start: int, size: int) -> tuple:
+    """The part of a batch from symbol ``start`` on."""
+    live = int((lengths >= start).sum())
+    steps = np.arange(start, start + size)[:, None]
+    at = np.minimum(starts[:live] + steps, len(flat) - 2)
+    there = steps <= lengths[:live]
+    # What follows a text's last symbol is the end symbol before the next text.
+    return chosen[:live], np.where(there, flat[at], 0), np.where(there, flat[at + 1], -1)
 
 
 def log_likelihood(flat: np.ndarray, texts: list[np.ndarray], batch: int = 512) -> np.ndarray:
     """Natural log-probability of each whole text, its end included."""
-    w, total, h = named(flat), np.zeros(len(texts)), None
-    for chosen, read, goal, first in windows(texts, batch, WINDOW):
-        h = np.zeros((len(chosen), HIDDEN), np.float32) if first else h[:len(chosen)]
-        states = np.empty((*goal.shape, HIDDEN), np.float32)
-        for t in range(len(goal)):
-            h = states[t] = step(w, h, read[t])[0]
-        there = goal >= 0
-        found, _ = output(w, states[there], goal[there])
-        total += np.bincount(chosen[np.nonzero(there)[1]], found, minlength=len(texts))
+    w, total = named(flat), np.zeros(len(texts))
+    for parts in windows(texts, batch, WINDOW):
+        h = np.zeros((len(parts[0][0]), HIDDEN), np.float32)
+        for chosen, read, goal in parts:
+            states = forward(w, h[:len(chosen)], read)[0]
+            h, there = states[-1], goal >= 0
+            found, _ = output(w, states[there], goal[there])
+            total += np.bincount(chosen[np.nonzero(there)[1]], found, minlength=len(texts))
     return total
 
 
-def train(flat: np.ndarray, texts: list[np.ndarray], batch: int = 32, rate: float = 0.004) -> np.ndarray:
-    """One pass over the texts by truncated backpropagation through time, with Adam; returns new weights."""
-    flat = flat.copy()
-    w, h = named(flat), None
-    first_moment, second_moment, n = np.zeros_like(flat), np.zeros_like(flat), 0
-    # Batches hold texts of like length; their order is mixed, windows of a batch stay in order.
-    batches: list[list[tuple]] = []
-    for part in windows(texts, batch, WINDOW):
-        batches += [[]] if part[3] else []
-        batches[-1].append(part)
-    for i in np.random.default_rng(3).permutation(len(batches)):
-        for chosen, read, goal, first in batches[i]:
-            h = np.zeros((len(chosen), HIDDEN), np.float32) if first else h[:len(chosen)]
-            slope = np.zeros_like(flat)
-            h = backward(w, named(slope), h, read, goal)
-            slope /= max(1, (goal >= 0).sum())
-            slope *= min(1.0, 1.0 / (float(np.sqrt(slope @ slope)) + 1e-9))
-            n += 1
-            first_moment += 0.1 * (slope - first_moment)
-            second_moment += 0.01 * (slope * slope - second_moment)
-            flat -= rate * (first_moment / (1 - 0.9 ** n)) / (np.sqrt(second_moment / (1 - 0.99 ** n)) + 1e-6)
-    return flat
+class Trainer:
+    """Weights that learn by truncated backpropagation through time, with Adam's moments."""
+
+    def __init__(self, flat: np.ndarray, rate: float = 0.01) -> None:
+        self.flat, self.rate, self.steps = flat.copy(), rate, 0
+        self.slope, self.first, self.second = (np.zeros_like(flat) for _ in range(3))
+
+    def learn(self, texts: list[np.ndarray], most: int = 256) -> None:
+        """One pass over the texts. Batches come in mixed order, the windows of a batch in theirs.
+
+        A batch holds up to ``most`` texts, and fewer when there would be less than 40 batches.
+        """
+        batch = int(np.clip(len(texts) // 40, 16, most))
+        w, slopes = named(self.flat), named(self.slope)
+        batches = list(windows(texts, batch, WINDOW)) if len(texts) else []
+        for i in np.random.default_rng(3).permutation(len(batches)):
+            h = np.zeros((len(batches[i][0][0]), HIDDEN), np.float32)
+            for chosen, read, goal in batches[i]:
+                self.slope[:] = 0
+                h = backward(w, slopes, h[:len(chosen)], read, goal)
+                self.move(int((goal >= 0).sum()))
+
+    def move(self, n: int) -> None:
+        """One step against the mean gradient of ``n`` symbols, of length 1 at most."""
+        slope = self.slope
+        slope /= max(1, n)
+        slope *= min(1.0, 1.0 / (float(np.sqrt(slope @ slope)) + 1e-9))
+        self.steps += 1
+        self.first += 0.1 * (slope - self.first)
+        self.second += 0.01 * (slope * slope - self.second)
+        scale = np.sqrt(self.second / (1 - 0.99 ** self.steps))
+        scale += 1e-6
+        self.flat -= np.float32(self.rate / (1 - 0.9 ** self.steps)) * self.first / scale
 
 
 def backward(w: dict[str, np.ndarray], slopes: dict[str, np.ndarray], h: np.ndarray, read: np.ndarray,
              goal: np.ndarray) -> np.ndarray:
     """Add the gradients of one window to ``slopes`` and return the last state."""
-    before, steps = [], []
-    for t in range(len(goal)):
-        before.append(h)
-        steps.append(step(w, h, read[t]))
-        h = steps[-1][0]
-    states, there = np.stack([s[0] for s in steps]), goal >= 0
+    states, gates, fresh, keep = forward(w, h, read)
+    there = goal >= 0
     back = np.zeros_like(states)
     back[there] = output(w, states[there], goal[there], slopes)[1]
+    before = np.concatenate([h[None], states[:-1]])
     later = np.zeros_like(h)
     inward = np.empty((*goal.shape, 3 * HIDDEN), np.float32)
     for t in range(len(goal) - 1, -1, -1):
-        _, gates, fresh, keep = steps[t]
-        update, reset, old = gates[:, :HIDDEN], gates[:, HIDDEN:], before[t]
+        update, reset = gates[t, :, :HIDDEN], gates[t, :, HIDDEN:]
         d = back[t] + later
-        d_fresh = d * update * (1 - fresh * fresh)
+        moved = d * update
+        d_fresh = inward[t, :, 2 * HIDDEN:]
+        np.multiply(moved, 1 - fresh[t] * fresh[t], out=d_fresh)
         d_keep = d_fresh @ w["fresh"].T
-        d_gates = np.concatenate([d * (fresh - old) * update * (1 - update), d_keep * old * reset * (1 - reset)], axis=1)
-        slopes["fresh"] += keep.T @ d_fresh
-        slopes["gates"] += old.T @ d_gates
-        inward[t] = np.concatenate([d_gates, d_fresh], axis=1)
-        later = d * (1 - update) + d_keep * reset + d_gates @ w["gates"].T
-    np.add.at(slopes["into"], read.ravel(), inward.reshape(-1, 3 * HIDDEN))
-    return h
+        np.multiply(moved * (fresh[t] - before[t]), 1 - update, out=inward[t, :, :HIDDEN])
+        np.multiply(d_keep * keep[t], 1 - reset, out=inward[t, :, HIDDEN:2 * HIDDEN])
+        later = d - moved + d_keep * reset + inward[t, :, :2 * HIDDEN] @ w["gates"].T
+    flat = inward.reshape(-1, 3 * HIDDEN)
+    slopes["fresh"] += keep.reshape(-1, HIDDEN).T @ flat[:, 2 * HIDDEN:]
+    slopes["gates"] += before.reshape(-1, HIDDEN).T @ flat[:, :2 * HIDDEN]
+    # Sum the rows of each symbol: sorted, they are stretches.
+    order = np.argsort(read.ravel().astype(np.int16), kind="stable")
+    symbols = read.ravel()[order]
+    heads = np.flatnonzero(np.r_[True, symbols[1:] != symbols[:-1]])
+    slopes["into"][symbols[heads]] += np.add.reduceat(flat[order], heads)
+    return states[-1]

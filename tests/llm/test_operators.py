@@ -5,10 +5,12 @@ All texts, addresses, numbers and pages are made up for the tests.
 
 import base64
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import (html_text, language_model, mixing, personal_data, pieces, quality, recurrent_net, search,
                             simhash, toxicity, warc)
-from ledgerlens.llm.components import connected_components
+from ledgerlens.operators.components import connected_components
 
 DOCS = "doc_id long, text string, source string, row string, law int"
 
@@ -233,7 +235,7 @@ def test_network_gradients_and_carried_state():
     flat = recurrent_net.first_weights(np.ones(recurrent_net.SYMBOLS)).astype(float)
     flat += pick.normal(0, 0.1, len(flat))
     texts = [pick.integers(1, 60, n) for n in (5, 9, 1, 0)]
-    _, read, goal, _ = next(recurrent_net.windows(texts, 8, 32))
+    _, read, goal = next(recurrent_net.windows(texts, 8, 32))[0]
     slope = np.zeros_like(flat)
     recurrent_net.backward(recurrent_net.named(flat), recurrent_net.named(slope), np.zeros((4, recurrent_net.HIDDEN)), read, goal)
     for i in (recurrent_net.CUTS[0] + 40, recurrent_net.CUTS[1] + 77, recurrent_net.CUTS[2] + 1, recurrent_net.CUTS[4] + 9):
@@ -252,11 +254,36 @@ def test_language_model_beats_counts_on_texts_set_aside(spark, data_root):
     assert sums[0] > sums[1]
 
 
+def test_word_counts_and_base_scores_equal_brute_force(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr(language_model, "CARRIED_WORDS", 6)  # most counts are joined
+    rows = odd_docs.collect()
+    learned = [r["text"] or "" for r in rows if r["doc_id"] is not None and r["doc_id"] % 2 == 0]
+    counts = Counter(w for t in learned for w in [*t.lower().split(), "END"])
+    total = sum(counts.values())
+    want = []
+    for r in rows:
+        words = [*(r["text"] or "").lower().split(), "END"]
+        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words)
+        want.append((r["doc_id"] or 0, len(words), sum(counts[w] > 0 for w in words), total, round(base, 6)))
+    found = language_model.log_likelihood(odd_docs, F.coalesce(F.col("doc_id") % 2 == 0, F.lit(False))).collect()
+    assert sorted((r[0] or 0, r[1], r[2], r[3], round(r[4], 6)) for r in found) == sorted(want)
+    assert all(r["score"] < 0 for r in found)
+    assert language_model.log_likelihood(odd_docs.limit(0), F.lit(True)).count() == 0
+
+
 def test_the_network_learns_from_every_text(spark, monkeypatch):
     none = language_model.Vocabulary(np.empty(0, np.int64), np.empty(0, np.int64))
-    # Weights are averages over texts, so a trainer that returns the mean length must end at that of all texts.
-    mean = SimpleNamespace(train=lambda weights, texts: np.float32([np.mean([len(t) for t in texts])]))
-    monkeypatch.setattr(language_model, "net", mean)
+    # Weights are averages over texts, so a trainer that ends at its mean length must give that of all texts.
+    class MeanLength:
+        def __init__(self, weights):
+            self.lengths = []
+
+        def learn(self, texts):
+            self.lengths += [len(t) for t in texts]
+            self.flat = np.float32([np.mean(self.lengths)])
+
+    monkeypatch.setattr(language_model, "net", SimpleNamespace(Trainer=MeanLength))
+    monkeypatch.setattr(language_model, "TEXTS_PER_WORKER", 500)
     texts = spark.range(4000).selectExpr("id AS doc_id", "repeat('a ', int(id % 40)) AS text")
     assert np.isclose(language_model.fit(texts, 4000, none, np.zeros(1, np.float32))[0], 19.5, rtol=1e-5)
 
