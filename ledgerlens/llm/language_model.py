@@ -64,17 +64,21 @@ class Vocabulary:
         self.known: dict[bytes, int] = {}
         self.others = np.empty(0, np.int64)
 
-    def places(self, words: list[bytes]) -> np.ndarray:
-        """Each word's place among the carried ones, or -1 - its place in ``others``."""
-        new = list(set(words).difference(self.known))
-        if new:
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new)).view(np.int64)
-            at = np.minimum(np.searchsorted(self.words, hashes), max(0, len(self.words) - 1))
-            found = self.words[at] == hashes if len(self.words) else np.zeros(len(new), bool)
-            at = np.where(found, at, -1 - len(self.others) - np.cumsum(~found) + 1)
-            self.others = np.concatenate([self.others, hashes[~found]])
-            self.known.update(zip(new, at.tolist(), strict=True))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+    def places(self, texts: list[list[bytes]]) -> list[np.ndarray]:
+        """For the words of each text: the place among the carried ones, or -1 - the place in ``others``."""
+        self.forget()
+        # New words of all texts at once, since each look-up copies ``others``.
+        self.look_up(list(set().union(*texts).difference(self.known)))
+        return [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in texts]
+
+    def look_up(self, new: list[bytes]) -> None:
+        """Find the places of words not seen before."""
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(new)).view(np.int64)
+        at = np.minimum(np.searchsorted(self.words, hashes), max(0, len(self.words) - 1))
+        found = self.words[at] == hashes if len(self.words) else np.zeros(len(new), bool)
+        at = np.where(found, at, -1 - len(self.others) - np.cumsum(~found) + 1)
+        self.others = np.concatenate([self.others, hashes[~found]])
+        self.known.update(zip(new, at.tolist(), strict=True))
 
     def forget(self) -> None:
         """Keep memory bounded: start anew after a million words."""
@@ -112,9 +116,11 @@ def fit(texts: DataFrame, count: int, vocabulary: Vocabulary, weights: np.ndarra
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            vocabulary.forget()
-            symbols = [vocabulary.encode(vocabulary.places(words_of(t or ""))) for t in frame["text"]]
-            yield pd.DataFrame({"place": frame["place"], "symbols": [s.astype(np.int16).tobytes() for s in symbols]})
+            for at in range(0, len(frame), 2000):
+                part = frame.iloc[at:at + 2000]
+                places = vocabulary.places([words_of(t or "") for t in part["text"]])
+                yield pd.DataFrame({"place": part["place"], "symbols": [
+                    vocabulary.encode(p).astype(np.int16).tobytes() for p in places]})
 
     # Both parts of the key spread texts that share an id, or have none.
     placed = texts.select("text", F.xxhash64("doc_id", "text").alias("place"))
@@ -177,8 +183,7 @@ def log_likelihood(docs: DataFrame, learn_from: Column) -> DataFrame:
         for frame in frames:
             for at in range(0, len(frame), 2000):
                 part = frame.iloc[at:at + 2000]
-                vocabulary.forget()
-                places = [vocabulary.places(words_of(t or "")) for t in part["text"]]
+                places = vocabulary.places([words_of(t or "") for t in part["text"]])
                 symbols = [vocabulary.encode(p) for p in places]
                 inside = [p[p >= 0] for p in places]
                 found = [logs[p].sum() if len(p) else 0.0 for p in inside]

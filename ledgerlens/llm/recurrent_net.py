@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-HIDDEN = 32
+HIDDEN = 24
 CLASSES = 48
 PER_CLASS = 48
 SYMBOLS = CLASSES * PER_CLASS
@@ -145,16 +145,16 @@ def log_likelihood(flat: np.ndarray, texts: list[np.ndarray], batch: int = 512)
 class Trainer:
     """Weights that learn by truncated backpropagation through time, with Adam's moments."""
 
-    def __init__(self, flat: np.ndarray, rate: float = 0.01) -> None:
+    def __init__(self, flat: np.ndarray, rate: float = 0.02) -> None:
         self.flat, self.rate, self.steps = flat.copy(), rate, 0
         self.slope, self.first, self.second = (np.zeros_like(flat) for _ in range(3))
 
-    def learn(self, texts: list[np.ndarray], most: int = 256) -> None:
+    def learn(self, texts: list[np.ndarray], most: int = 512) -> None:
         """One pass over the texts. Batches come in mixed order, the windows of a batch in theirs.
 
-        A batch holds up to ``most`` texts, and fewer when there would be less than 40 batches.
+        A batch holds up to ``most`` texts, and fewer when there would be less than 16 batches.
         """
-        batch = int(np.clip(len(texts) // 40, 16, most))
+        batch = int(np.clip(len(texts) // 16, 16, most))
         w, slopes = named(self.flat), named(self.slope)
         batches = list(windows(texts, batch, WINDOW)) if len(texts) else []
         for i in np.random.default_rng(3).permutation(len(batches)):
