@@ -81,6 +81,29 @@ def test_quality_measures(spark):
     assert (row["n_words"], row["word_chars"], row["n_symbols"], row["n_dup_lines"], row["n_repeat_words"]) == (9, 14, 2, 1, 6)
 
 
+def test_quality_measures_equal_brute_force(spark, odd_docs):
+    pick = random.Random(6)
+    words = ["tea", "The", "é#", "$", "a\u00a0b", "of", "<b>"]
+    texts = ["".join(w + pick.choice((" ", " ", "\n", "\t ", "\n\n")) for w in pick.choices(words, k=pick.randint(0, 90)))
+             for _ in range(200)]
+    # Columns named like the operator's own helpers, and like one of its results, are no obstacle.
+    docs = spark.createDataFrame(list(enumerate(texts)), "_words long, text string").withColumns(
+        {"_windows": F.lit(1), "n_words": F.lit(-1)}).unionByName(odd_docs.select("text"), allowMissingColumns=True)
+    found = quality.apply_rules(docs)
+    assert {"_words", "_windows"} < set(found.columns)
+    for row in found.collect():
+        text = row["text"] or ""
+        own = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = list(zip(own, own[1:], own[2:], strict=False))
+        often = Counter(windows)
+        repeated = len({i + j for i, w in enumerate(windows) if often[w] > 1 for j in range(3)})
+        lines = [x for x in text.split("\n") if x.strip(" \t\n\v\f\r")]
+        failed = len(own) < 50 or 100 * repeated > 50 * len(own)
+        assert (row["n_words"], row["word_chars"], row["n_symbols"], row["n_dup_lines"], row["n_repeat_words"], row["base_failed"]) == (
+            len(own), sum(map(len, own)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), repeated, failed)
+        assert not (failed and row["kept"])
+
+
 @pytest.mark.parametrize("size", [300, 5000])
 def test_near_links_connect_as_all_pairs_do(spark, size):
     pick = random.Random(size)
@@ -144,6 +167,8 @@ def test_pieces_equal_the_library():
         want = library.encode(text, add_bos=True, add_eos=True)
         assert np.frombuffer(ids, "<u4").tolist() == want
         assert decoded == library.decode(want)
+    only_ids = list(pieces.Codec(codec.model, decode=False).encode(texts))
+    assert only_ids == [(ids, None) for ids, _ in codec.encode(texts)]
 
 
 def test_swaps_stop_identity_terms_from_raising_scores(spark):
