@@ -26,9 +26,9 @@ STOP_WORDS = (
 
 # (name, measure, lowest value kept, highest value kept); NULL leaves a side open.
 RULES = (
-    ("word_length", "word_chars / n_words", 2.0, 15.0),
-    ("symbol_ratio", "n_symbols / n_words", None, 0.1),
-    ("stop_words", "n_stop_words / n_words", 0.02, None),
+    ("word_length", "try_divide(word_chars, n_words)", 2.0, 15.0),
+    ("symbol_ratio", "try_divide(n_symbols, n_words)", None, 0.1),
+    ("stop_words", "try_divide(n_stop_words, n_words)", 0.02, None),
     ("repeated_lines", "n_dup_lines / greatest(n_lines, 1)", None, 0.5),
 )
 
@@ -62,25 +62,31 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     their three words.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    step = docs.withColumn("_words", words_of(F.col(text))).withColumn(
-        "_lines", F.filter(F.split(body, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != ""))
+    own = "_"
+    while any(c.startswith(own) for c in docs.columns):
+        own += "_"
+    words, lines, hashes, windows = (own + name for name in ("words", "lines", "hashes", "windows"))
 
     def word(i: Column) -> Column:
-        return F.get(F.col("_words"), i)
-
-    step = step.withColumn("_windows", F.when(F.size("_words") >= 3, F.array_sort(F.transform(
-        F.sequence(F.lit(0), F.size("_words") - 3),
-        lambda i: F.struct(F.xxhash64(word(i), word(i + 1), word(i + 2)).alias("h"), i.alias("i"))))))
+        return F.get(F.col(words), i)
+
+    step = docs.withColumn(words, words_of(F.col(text))).withColumn(
+        lines, F.filter(F.split(body, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != ""))
+    step = step.withColumn(hashes, F.when(F.size(words) >= 3, F.transform(
+        F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(word(i), word(i + 1), word(i + 2)))))
+    # Only a text with a repeated window has its windows sorted.
+    step = step.withColumn(windows, F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(
+        F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
     counts = {
-        "n_words": F.size("_words"),
+        "n_words": F.size(words),
         "word_chars": F.length(F.regexp_replace(body, SPACE + "+", "")),
         "n_symbols": F.length(body) - F.length(F.regexp_replace(body, SYMBOLS + "+", "")),
-        "n_lines": F.size("_lines"),
-        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
-        "n_repeat_words": F.when(F.col("_windows").isNull(), 0).otherwise(repeated_words(F.col("_windows"))),
-        "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(*STOP_WORDS))),
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": F.when(F.col(windows).isNull(), 0).otherwise(repeated_words(F.col(windows))),
+        "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))),
     }
-    return step.withColumns({k: v.cast("long") for k, v in counts.items()}).drop("_words", "_lines", "_windows")
+    return step.withColumns({k: v.cast("long") for k, v in counts.items()}).drop(words, lines, hashes, windows)
 
 
 def verdict(rules: tuple = RULES) -> Column:
