@@ -136,10 +136,10 @@ def leftmost(at: np.ndarray, symbols: np.ndarray, word: np.ndarray, model: Piece
 
 
 class Codec:
-    """Encodes texts and decodes their ids, keeping the results of recent words."""
+    """Encodes texts and, if wanted, decodes their ids, keeping the results of recent words."""
 
-    def __init__(self, model: PieceModel) -> None:
-        self.model = model
+    def __init__(self, model: PieceModel, decode: bool = True) -> None:
+        self.model, self.decode = model, decode
         self.ids: dict[str, bytes] = {}
         self.texts: dict[str, str] = {}
 
@@ -153,15 +153,15 @@ class Codec:
         unknown = symbols >= self.model.size
         odd = set(np.searchsorted(ends, np.flatnonzero(unknown), side="right").tolist())
         ids = np.where(unknown, 0, symbols)
-        # All words are written into one text and one run of bytes, then cut.
+        # All words are written into one run of bytes and one text, then cut.
         raw = ids.astype("<u4").tobytes()
-        text = "".join(map(self.model.pieces.__getitem__, ids.tolist())).replace(SPACE, " ")
-        chars = np.cumsum(self.model.lengths[ids])
-        text_ends = chars[ends - 1].tolist() if new else []
         cuts = [0, *ends.tolist()]
         self.ids.update(zip(new, [raw[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])], strict=True))
-        cuts_text = [0, *text_ends]
-        self.texts.update(zip(new, [text[a:b] for a, b in zip(cuts_text, cuts_text[1:])], strict=True))
+        if self.decode:
+            text = "".join(map(self.model.pieces.__getitem__, ids.tolist())).replace(SPACE, " ")
+            chars = np.cumsum(self.model.lengths[ids])
+            cuts_text = [0, *(chars[ends - 1].tolist() if new else [])]
+            self.texts.update(zip(new, [text[a:b] for a, b in zip(cuts_text, cuts_text[1:])], strict=True))
         for i in odd:
             self.ids[new[i]], self.texts[new[i]] = self.spelt(symbols[cuts[i]:cuts[i + 1]])
 
@@ -185,28 +185,29 @@ class Codec:
                 out.append(self.model.pieces[i])
         return ("".join(out) + raw.decode(errors="replace")).replace(SPACE, " ")
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
-        """(ids with begin and end, text decoded from them) of each text."""
+    def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str | None]]:
+        """(ids with begin and end, text decoded from them or None) of each text."""
         ends = [np.array([i], "<u4").tobytes() for i in (self.model.bos, self.model.eos)]
         cut = [UNIT.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         self.learn(set().union(*cut))
         for words in cut:
             ids = b"".join(map(self.ids.__getitem__, words))
-            yield ends[0] + ids + ends[1], "".join(map(self.texts.__getitem__, words))[1:]
+            yield ends[0] + ids + ends[1], "".join(map(self.texts.__getitem__, words))[1:] if self.decode else None
 
 
-def piece_codes(text: Column, model_file: str) -> Column:
+def piece_codes(text: Column, model_file: str, decode: bool = True) -> Column:
     """A struct of ``token_ids`` (little-endian unsigned 32-bit integers) and ``decoded``, the text made from them.
 
-    Texts are encoded whole, with begin and end ids; NULL counts as empty. The
-    model file is read here and travels with the function.
+    Texts are encoded whole, with begin and end ids; NULL counts as empty.
+    Without ``decode`` the second field is NULL. The model file is read here
+    and travels with the function.
     """
     with open(model_file, "rb") as f:
         model = f.read()
 
     @F.pandas_udf("token_ids binary, decoded string")
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = Codec(PieceModel(model))
+        codec = Codec(PieceModel(model), decode)
         for batch in batches:
             texts = batch.fillna("").tolist()
             rows = [row for at in range(0, len(texts), 1000) for row in codec.encode(texts[at:at + 1000])]
@@ -215,10 +216,12 @@ def piece_codes(text: Column, model_file: str) -> Column:
     return code(text)
 
 
-def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` and ``decoded``; columns of these names are replaced."""
-    codes = docs.select(F.struct("*").alias("row"), piece_codes(F.col(text), model_file).alias("codes"))
-    return codes.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in ("token_ids", "decoded")], "codes.*")
+def encode_documents(docs: DataFrame, model_file: str, text: str = "text", decode: bool = True) -> DataFrame:
+    """``docs`` with ``token_ids`` and, if wanted, ``decoded``; columns of these names are replaced."""
+    made = ["token_ids", "decoded"] if decode else ["token_ids"]
+    codes = docs.select(F.struct("*").alias("row"), piece_codes(F.col(text), model_file, decode).alias("codes"))
+    return codes.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in made],
+                        *[F.col("codes")[c].alias(c) for c in made])
 
 
 def default_model() -> str:
