@@ -39,7 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Turn each text into token ids."""
-    return pieces.encode_documents(docs, pieces.default_model()).select(
+    return pieces.encode_documents(docs, pieces.default_model(), decode=False).select(
         "doc_id", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
 
 
