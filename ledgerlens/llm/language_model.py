@@ -105,8 +105,8 @@ def carried(counts: DataFrame) -> Vocabulary:
     return Vocabulary(found["word"].to_numpy(), found["n"].to_numpy())
 
 
-def fit(texts: DataFrame, count: int, vocabulary: Vocabulary, weights: np.ndarray) -> np.ndarray:
-    """Train the network on every text, once.
+def fit(encoded: DataFrame, count: int, weights: np.ndarray) -> np.ndarray:
+    """Train the network once on all ``count`` texts of (place, symbols).
 
     Workers start from the same weights and learn from texts of their own,
     keeping their optimiser from one batch of rows to the next. Their weights are
@@ -114,18 +114,6 @@ def fit(texts: DataFrame, count: int, vocabulary: Vocabulary, weights: np.ndarra
     """
     workers = max(1, count // TEXTS_PER_WORKER)
 
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for at in range(0, len(frame), 2000):
-                part = frame.iloc[at:at + 2000]
-                places = vocabulary.places([words_of(t or "") for t in part["text"]])
-                yield pd.DataFrame({"place": part["place"], "symbols": [
-                    vocabulary.encode(p).astype(np.int16).tobytes() for p in places]})
-
-    # Both parts of the key spread texts that share an id, or have none.
-    placed = texts.select("text", F.xxhash64("doc_id", "text").alias("place"))
-    encoded = store_once(placed.mapInPandas(encode, "place long, symbols binary"), "lm_symbols")
-
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n, trainer = 0, net.Trainer(weights)
         for frame in frames:
@@ -175,39 +163,53 @@ def log_likelihood(docs: DataFrame, learn_from: Column) -> DataFrame:
     base_norm = np.log10(n_all + 0.5 * (n_types + 1))
     # Words that are no symbol share REST by their smoothed counts; one more share is for unseen ones.
     rest_norm = np.log10(seen[REST] + 0.5 * (sums["v"] - chosen.sum() + 1))
-    weights = fit(texts, n_texts, vocabulary, net.first_weights(seen))
     logs = np.log10(vocabulary.counts + 0.5)
     end_log = np.log10(n_texts + 0.5)
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for at in range(0, len(frame), 2000):
                 part = frame.iloc[at:at + 2000]
                 places = vocabulary.places([words_of(t or "") for t in part["text"]])
                 symbols = [vocabulary.encode(p) for p in places]
                 inside = [p[p >= 0] for p in places]
-                found = [logs[p].sum() if len(p) else 0.0 for p in inside]
-                rest = [logs[p[vocabulary.symbols[p] == REST]].sum() if len(p) else 0.0 for p in inside]
+                found = [logs[p].sum() for p in inside]
+                rest = [logs[p[vocabulary.symbols[p] == REST]].sum() for p in inside]
                 n_rest = np.array([(s == REST).sum() for s in symbols])
                 sizes = np.array([len(p) + 1 for p in places])
                 yield pd.DataFrame({
-                    "row": part["row"], "doc_id": part["doc_id"], "n_tokens": sizes,
-                    "n_known": [len(p) + (n_texts > 0) for p in inside],
-                    "base": np.array(found) + end_log - sizes * base_norm,
-                    "score": net.log_likelihood(weights, symbols) / np.log(10) + np.array(rest) - n_rest * rest_norm,
+                    "row": part["row"], "doc_id": part["doc_id"], "learn": part["learn"], "place": part["place"],
+                    "symbols": [s.astype(np.int16).tobytes() for s in symbols],
+                    "n_tokens": sizes, "n_known": [len(p) + (n_texts > 0) for p in inside],
+                    "base": np.array(found) + end_log - sizes * base_norm, "rest": np.array(rest) - n_rest * rest_norm,
                     "others": [vocabulary.others[-1 - p[p < 0]] for p in places]})
 
-    first = store_once(rows.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
-        score, "row long, doc_id long, n_tokens long, n_known long, base double, score double, others array<long>"),
-        "lm_scores")
+    # Each text is split into words once, for training and scoring. Both parts of
+    # its place spread texts that share an id, or have none.
+    encoded = store_once(rows.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(learn_from, F.lit(False)).alias("learn"),
+        F.xxhash64("doc_id", "text").alias("place"), "text").mapInPandas(
+        encode, "row long, doc_id long, learn boolean, place long, symbols binary, n_tokens long, n_known long, "
+                "base double, rest double, others array<long>"), "lm_symbols")
+    weights = fit(encoded.where("learn").select("place", "symbols"), n_texts, net.first_weights(seen))
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for at in range(0, len(frame), 2000):
+                part = frame.iloc[at:at + 2000]
+                found = net.log_likelihood(weights, [np.frombuffer(s, np.int16) for s in part["symbols"]])
+                yield part.drop(columns=["symbols", "rest"]).assign(score=found / np.log(10) + part["rest"])
+
+    scored = store_once(encoded.select("row", "doc_id", "n_tokens", "n_known", "base", "rest", "symbols").mapInPandas(
+        score, "row long, doc_id long, n_tokens long, n_known long, base double, score double"), "lm_scores")
     # Words whose counts do not travel: one small row per text and word.
-    others = first.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count("*").alias("k"))
+    others = encoded.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count("*").alias("k"))
     n = F.coalesce("n", F.lit(0))
     more = others.join(counts, "word", "left").groupBy("row").agg(
         F.sum(F.when(n > 0, F.col("k")).otherwise(0)).alias("more_known"),
         F.sum(F.col("k") * F.log10(n + 0.5)).alias("more"))
     extra = F.coalesce("more", F.lit(0.0))
-    return first.join(more, "row", "left").select(
+    return scored.join(more, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(int(n_all)).cast("long").alias("train_tokens"), (F.col("base") + extra).alias("base_score"),
         (F.col("score") + extra).alias("score"))

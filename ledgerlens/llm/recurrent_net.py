@@ -29,10 +29,20 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    """Log-probabilities along the last axis."""
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def softmax_at(x: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of one chosen entry per row, and the sums of the exponentials that ``x`` then holds."""
+    x -= x.max(axis=1, keepdims=True)
+    found = x[rows, chosen]
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], x.dtype)
+    return found - np.log(total), total
+
+
+def softmax_error(x: np.ndarray, total: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Gradient of the negative log-probability, from what ``softmax_at`` left in ``x``."""
+    x /= total[:, None]
+    x[rows, chosen] -= 1
+    return x
 
 
 def first_weights(counts: np.ndarray, seed: int = 5) -> np.ndarray:
@@ -74,11 +84,11 @@ def output(w: dict[str, np.ndarray], states: np.ndarray, targets: np.ndarray,
     states, targets = states[order], targets[order]
     of_class, place = targets // PER_CLASS, targets % PER_CLASS
     rows = np.arange(len(targets))
-    classes = log_softmax(states @ w["to_class"] + w["class_bias"])
-    found, back = classes[rows, of_class], None
+    classes = states @ w["to_class"]
+    classes += w["class_bias"]
+    (found, total), back = softmax_at(classes, rows, of_class), None
     if slopes is not None:
-        error = np.exp(classes, out=classes)
-        error[rows, of_class] -= 1
+        error = softmax_error(classes, total, rows, of_class)
         slopes["to_class"] += states.T @ error
         slopes["class_bias"] += error.sum(axis=0)
         back = error @ w["to_class"].T
@@ -86,12 +96,13 @@ def output(w: dict[str, np.ndarray], states: np.ndarray, targets: np.ndarray,
     for c, (start, end) in enumerate(zip([0, *ends], ends, strict=False)):
         if start == end:
             continue
-        inside = log_softmax(states[start:end] @ w["to_symbol"][c] + w["symbol_bias"][c])
+        inside = states[start:end] @ w["to_symbol"][c]
+        inside += w["symbol_bias"][c]
         spot = rows[:end - start], place[start:end]
-        found[start:end] += inside[spot]
+        logs, total = softmax_at(inside, *spot)
+        found[start:end] += logs
         if slopes is not None:
-            error = np.exp(inside, out=inside)
-            error[spot] -= 1
+            error = softmax_error(inside, total, *spot)
             slopes["to_symbol"][c] += states[start:end].T @ error
             slopes["symbol_bias"][c] += error.sum(axis=0)
             back[start:end] += error @ w["to_symbol"][c].T

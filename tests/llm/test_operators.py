@@ -297,7 +297,6 @@ def test_word_counts_and_base_scores_equal_brute_force(spark, odd_docs, monkeypa
 
 
 def test_the_network_learns_from_every_text(spark, monkeypatch):
-    none = language_model.Vocabulary(np.empty(0, np.int64), np.empty(0, np.int64))
     # Weights are averages over texts, so a trainer that ends at its mean length must give that of all texts.
     class MeanLength:
         def __init__(self, weights):
@@ -309,8 +308,8 @@ def test_the_network_learns_from_every_text(spark, monkeypatch):
 
     monkeypatch.setattr(language_model, "net", SimpleNamespace(Trainer=MeanLength))
     monkeypatch.setattr(language_model, "TEXTS_PER_WORKER", 500)
-    texts = spark.range(4000).selectExpr("id AS doc_id", "repeat('a ', int(id % 40)) AS text")
-    assert np.isclose(language_model.fit(texts, 4000, none, np.zeros(1, np.float32))[0], 19.5, rtol=1e-5)
+    texts = spark.range(4000).selectExpr("hash(id) AS place", "unhex(repeat('0100', int(id % 40))) AS symbols")
+    assert np.isclose(language_model.fit(texts, 4000, np.zeros(1, np.float32))[0], 19.5, rtol=1e-5)
 
 
 def test_top_k_equals_brute_force(spark):
