@@ -1,9 +1,8 @@
 """Streaming versions of the feed loads and the staging audit.
 
 Each job reads a landing folder as a file stream in landing order (oldest
-file first, ``max_files_per_trigger`` files per micro-batch), keeps its
-progress in a checkpoint folder and writes through ``foreachBatch`` with
-writes that are idempotent per micro-batch:
+file first), keeps its progress in a checkpoint folder and writes through
+``foreachBatch`` with writes that are idempotent per micro-batch:
 
 * keyed upserts (current state, snapshot history): re-applying a batch
   replaces rows with themselves;
@@ -38,11 +37,16 @@ LANDING_ORDER = ["landed_at", "response_id"]
 
 
 def read_stream(spark: SparkSession, folder: str, table: str | None = None,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over the Parquet files of ``folder``, oldest first.
 
     With ``table``, only that table is read: a single file, or a folder of
-    part files as Spark writes it."""
+    part files as Spark writes it.
+
+    All files that wait when a run starts are one micro-batch, since each
+    micro-batch merges with the rows stored so far: one per file would read and
+    write the stored rows as often as there are files. ``max_files_per_trigger``
+    cuts the input into smaller micro-batches."""
     if table is not None and is_folder(spark, path := f"{folder}/{table}.parquet"):
         folder, table = path, None
     if table is not None:
@@ -51,8 +55,10 @@ def read_stream(spark: SparkSession, folder: str, table: str | None = None,
     else:
         pattern = "*.parquet"
         schema = spark.read.parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def _run(stream_writer, checkpoint: str) -> None:

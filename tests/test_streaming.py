@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import feeds
 from ledgerlens.operators.merge import last_per_key
 from ledgerlens.sinks import tables
-from ledgerlens.streaming import landing
+from ledgerlens.streaming import jobs, landing
 
 
 def _land_in_files(spark, data_dir, name, order, folder, pieces=4):
@@ -154,3 +154,36 @@ def test_version_alerts_survive_restart(spark, data_root, landing_folder):
         own = want[a["order_id"]]
         assert any(x["order_status"] == a["first_status"] and y["order_status"] == a["second_status"]
                    and [c for c in orders.columns if x[c] != y[c]] == a["changed_columns"] for x in own for y in own)
+
+
+def _land_three_files(spark, folder):
+    """Made-up orders and responses, each table in three files that arrive a minute apart."""
+    for i, status in enumerate(["shipped", "new", "new"]):
+        orders = spark.sql(f"""SELECT {i} + id AS order_id, id AS customer_id, '{status}' AS order_status,
+            CAST(5 AS decimal(18,2)) AS order_amount, TIMESTAMP_NTZ '2024-01-02 00:00:00' AS order_date,
+            DATE '2024-01-03' AS etl_load_date, 1L AS etl_batch_id, TIMESTAMP_NTZ '2024-01-03 00:00:00' AS last_updated
+            FROM range(2)""")
+        responses = spark.sql(f"""SELECT {i} + 0L AS response_id, 'player_counts' AS feed, 7L AS appid, 'Game' AS title,
+            'http://example.test' AS url, 200 AS status, '{{"response": {{"player_count": {i}}}}}' AS body,
+            CAST(NULL AS string) AS error, TIMESTAMP_NTZ '2024-01-02 0{i}:00:00' AS fetched_at,
+            TIMESTAMP_NTZ '2024-01-02 0{i}:00:01' AS landed_at""")
+        for name, rows in (("staging_orders", orders), ("api_responses", responses)):
+            rows.coalesce(1).write.parquet(os.path.join(folder, "written", f"{name}-{i}"))
+            source = os.path.join(folder, "written", f"{name}-{i}")
+            part = next(f for f in os.listdir(source) if f.endswith(".parquet"))
+            os.makedirs(os.path.join(folder, f"{name}.parquet"), exist_ok=True)
+            target = os.path.join(folder, f"{name}.parquet", f"part-{i}.parquet")
+            with open(os.path.join(source, part), "rb") as fin, open(target, "wb") as fout:
+                fout.write(fin.read())
+            os.utime(target, (1_700_000_000 + 60 * i,) * 2)
+
+
+@pytest.mark.parametrize("job, rows", [
+    (jobs.player_counts_stream_history, 3),
+])
+def test_waiting_files_are_merged_at_once(spark, landing_folder, job, rows):
+    """Stored rows are read and written once a run, not once for each file that waits."""
+    _land_three_files(spark, landing_folder)
+    root = os.path.join(landing_folder, "job")
+    assert job(spark, landing_folder, root=root).count() == rows
+    assert [f for f in os.listdir(os.path.join(root, "checkpoint", "commits")) if f.isdigit()] == ["0"]
