@@ -180,6 +180,7 @@ def _land_three_files(spark, folder):
 
 @pytest.mark.parametrize("job, rows", [
     (jobs.player_counts_stream_history, 3),
+    (jobs.staging_orders_stream_audit, 1),
 ])
 def test_waiting_files_are_merged_at_once(spark, landing_folder, job, rows):
     """Stored rows are read and written once a run, not once for each file that waits."""
