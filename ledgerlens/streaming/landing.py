@@ -19,6 +19,8 @@ table; call it again with the same workspace to resume.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +68,19 @@ def _run(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start inside the block keep their state in RocksDB instead of the executors' memory.
+    One that resumes keeps the kind of store it began with."""
+    conf = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(conf)
+    spark.conf.set(conf, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(conf, previous)
+
+
 def current_player_counts(spark: SparkSession, stream: DataFrame, table: str, root: str,
                           platform: str = "steam") -> None:
     """Keep one current player-count row per game in keyed ``table``: each
@@ -157,16 +172,18 @@ def version_alerts(spark: SparkSession, stream: DataFrame, table: str, root: str
     A streaming aggregation keeps three rows of a key, as status and one hash per
     column: the one that arrived first, and those with the least and the greatest
     hashes. Until a key has an alert, all its rows are equal, so the first
-    differing row is one of the latter two. Keys are kept for good, so versions may
-    arrive any time apart; exact repeats raise nothing. An alert that is already
-    stored is never replaced, so a batch that runs again adds none.
+    differing row is one of the latter two. Rows arrive when their file was written;
+    ``stream`` must come from ``read_stream``. Keys are kept for good, on disk since
+    there is one per order, so versions may arrive any time apart; exact repeats
+    raise nothing. An alert that is already stored is never replaced, so a batch
+    that runs again adds none.
     """
     columns = stream.columns
     tables.ensure_table(spark, table, f"{key} bigint, first_status string, second_status string, "
                         "changed_columns array<string>", [key], os.path.join(root, "alerts"))
     # NULL has no hash of its own: whether a value is there is part of each.
     version = F.struct(F.array(*[F.xxhash64(F.col(c).isNull(), c) for c in columns]).alias("hashes"), F.col(status).alias("status"))
-    seen = stream.select(key, version.alias("v"), F.current_timestamp().alias("at")).groupBy(key).agg(
+    seen = stream.select(key, version.alias("v"), F.col("_metadata.file_modification_time").alias("at")).groupBy(key).agg(
         F.min(F.struct("at", "v")).alias("first"), F.min("v").alias("low"), F.max("v").alias("high"))
     first = F.col("first.v")
     other = F.when(F.col("low.hashes") != first["hashes"], F.col("low")).otherwise(F.col("high"))
@@ -177,7 +194,8 @@ def version_alerts(spark: SparkSession, stream: DataFrame, table: str, root: str
     def apply(batch: DataFrame, epoch: int) -> None:
         tables.upsert(spark, table, batch.join(spark.table(table).select(key), key, "left_anti"), [key])
 
-    _run(alerts.writeStream.outputMode("update").foreachBatch(apply), os.path.join(root, "checkpoint"))
+    with _state_on_disk(spark):
+        _run(alerts.writeStream.outputMode("update").foreachBatch(apply), os.path.join(root, "checkpoint"))
 
 
 def distinct_rows(spark: SparkSession, stream: DataFrame, root: str,

@@ -181,6 +181,7 @@ def _land_three_files(spark, folder):
 @pytest.mark.parametrize("job, rows", [
     (jobs.player_counts_stream_history, 3),
     (jobs.staging_orders_stream_audit, 1),
+    (jobs.duplicate_order_alerts, 2),
 ])
 def test_waiting_files_are_merged_at_once(spark, landing_folder, job, rows):
     """Stored rows are read and written once a run, not once for each file that waits."""
@@ -188,3 +189,10 @@ def test_waiting_files_are_merged_at_once(spark, landing_folder, job, rows):
     root = os.path.join(landing_folder, "job")
     assert job(spark, landing_folder, root=root).count() == rows
     assert [f for f in os.listdir(os.path.join(root, "checkpoint", "commits")) if f.isdigit()] == ["0"]
+
+
+def test_an_alert_names_the_version_that_arrived_first(spark, landing_folder):
+    _land_three_files(spark, landing_folder)
+    alerts = jobs.duplicate_order_alerts(spark, landing_folder, root=os.path.join(landing_folder, "job"))
+    assert [tuple(r) for r in alerts.orderBy("order_id").collect()] == [
+        (1, "shipped", "new", ["customer_id", "order_status"]), (2, "new", "new", ["customer_id"])]
