@@ -182,6 +182,7 @@ def _land_three_files(spark, folder):
     (jobs.player_counts_stream_history, 3),
     (jobs.staging_orders_stream_audit, 1),
     (jobs.duplicate_order_alerts, 2),
+    (jobs.responses_stream_current_state, 1),
 ])
 def test_waiting_files_are_merged_at_once(spark, landing_folder, job, rows):
     """Stored rows are read and written once a run, not once for each file that waits."""
