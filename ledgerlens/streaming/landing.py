@@ -217,7 +217,7 @@ def distinct_rows(spark: SparkSession, stream: DataFrame, root: str,
         if path_exists(spark, out):
             stored = spark.read.parquet(out)
             # Months are few; as literals they prune the store's folders.
-            months = [r[0] for r in fresh.select(part).distinct().collect()]
+            months = [r[0] for r in batch.select(F.trunc(partition_of, "month")).distinct().collect()]
             stored = stored.where(F.col(part).isin([m for m in months if m]) | (
                 F.col(part).isNull() if None in months else F.lit(False)))
             same = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(stored[c]) for c in columns])

@@ -183,6 +183,7 @@ def _land_three_files(spark, folder):
     (jobs.staging_orders_stream_audit, 1),
     (jobs.duplicate_order_alerts, 2),
     (jobs.responses_stream_current_state, 1),
+    (jobs.order_stream_dedup, 6),
 ])
 def test_waiting_files_are_merged_at_once(spark, landing_folder, job, rows):
     """Stored rows are read and written once a run, not once for each file that waits."""
