@@ -87,7 +87,11 @@ class Vocabulary:
 
     def encode(self, places: np.ndarray) -> np.ndarray:
         """The network's symbols for places."""
-        return np.where(places >= 0, self.symbols[places], REST) if len(self.words) else np.full(len(places), REST)
+        symbols = np.full(len(places), REST)
+        # Places of other words are negative and may outnumber the carried ones, so they never index the symbols.
+        inside = places >= 0
+        symbols[inside] = self.symbols[places[inside]]
+        return symbols
 
 
 def carried(counts: DataFrame) -> Vocabulary:

@@ -272,6 +272,13 @@ def test_network_gradients_and_carried_state():
     assert np.isclose(recurrent_net.log_likelihood(flat, [long])[0], recurrent_net.log_likelihood(flat, [long, long[:40]])[0])
 
 
+def test_more_new_words_than_carried_ones_are_encoded():
+    from_training = np.array([language_model.xxhash.xxh64_intdigest(b"known")], np.uint64).view(np.int64)
+    vocabulary = language_model.Vocabulary(from_training, np.array([3]))
+    places = vocabulary.places([[b"known", *(b"new%d" % i for i in range(9))]])[0]
+    assert vocabulary.encode(places).tolist() == [2] + [language_model.REST] * 9
+
+
 def test_language_model_beats_counts_on_texts_set_aside(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held_out = F.col("doc_id") % 5 == 1
