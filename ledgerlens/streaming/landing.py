@@ -81,6 +81,15 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(conf, previous)
 
 
+def _player_count_responses(stream: DataFrame) -> DataFrame:
+    """The landed player-count responses and the columns their loads read.
+
+    They are chosen on the stream, where Spark still leaves out the rest while
+    it reads the files. Inside a micro-batch it reads every feed's bodies first."""
+    return stream.where(F.col("feed") == "player_counts").select(
+        "response_id", "feed", "appid", "title", "status", "body", "fetched_at", "landed_at")
+
+
 def current_player_counts(spark: SparkSession, stream: DataFrame, table: str, root: str,
                           platform: str = "steam") -> None:
     """Keep one current player-count row per game in keyed ``table``: each
@@ -92,15 +101,12 @@ def current_player_counts(spark: SparkSession, stream: DataFrame, table: str, ro
 
     def apply(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        rows = feeds.extract_player_counts(batch, platform).persist()
-        (feeds.rejects(batch).where(F.col("feed") == "player_counts")
-         .withColumn("batch_id", F.lit(epoch)).write.mode("overwrite")
+        (feeds.rejects(batch).withColumn("batch_id", F.lit(epoch)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(rejects_path))
-        tables.upsert(spark, table, rows, LANDING_ORDER, newest_wins=True, materialized=True)
-        rows.unpersist()
+        tables.upsert(spark, table, feeds.extract_player_counts(batch, platform), LANDING_ORDER, newest_wins=True)
         batch.unpersist()
 
-    _run(stream.writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
+    _run(_player_count_responses(stream).writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
 
 
 def player_counts_history(spark: SparkSession, stream: DataFrame, table: str, root: str) -> None:
@@ -112,12 +118,10 @@ def player_counts_history(spark: SparkSession, stream: DataFrame, table: str, ro
                         os.path.join(root, "table"), partition_by="obs_date")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        rows = tables.add_observation_date(
-            feeds.extract_player_counts(batch).drop("platform")).persist()
-        tables.upsert(spark, table, rows, LANDING_ORDER, newest_wins=True, materialized=True)
-        rows.unpersist()
+        rows = tables.add_observation_date(feeds.extract_player_counts(batch).drop("platform"))
+        tables.upsert(spark, table, rows, LANDING_ORDER, newest_wins=True)
 
-    _run(stream.writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
+    _run(_player_count_responses(stream).writeStream.foreachBatch(apply), os.path.join(root, "checkpoint"))
 
 
 def hourly_feed_counts(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:

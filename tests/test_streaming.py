@@ -198,3 +198,15 @@ def test_an_alert_names_the_version_that_arrived_first(spark, landing_folder):
     alerts = jobs.duplicate_order_alerts(spark, landing_folder, root=os.path.join(landing_folder, "job"))
     assert [tuple(r) for r in alerts.orderBy("order_id").collect()] == [
         (1, "shipped", "new", ["customer_id", "order_status"]), (2, "new", "new", ["customer_id"])]
+
+
+def test_player_count_loads_parse_no_other_feed(spark, data_root, landing_folder, monkeypatch):
+    parsed, validate = set(), feeds.validate
+
+    def watched(responses):
+        parsed.update(r["feed"] for r in responses.select("feed").distinct().collect())
+        return validate(responses)
+
+    monkeypatch.setattr(feeds, "validate", watched)
+    found = jobs.responses_stream_current_state(spark, os.path.join(data_root, "sf0.001"), root=os.path.join(landing_folder, "job"))
+    assert found.count() > 0 and parsed == {"player_counts"}
