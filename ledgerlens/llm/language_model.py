@@ -174,19 +174,24 @@ def log_likelihood(docs: DataFrame, learn_from: Column) -> DataFrame:
         for frame in frames:
             for at in range(0, len(frame), 2000):
                 part = frame.iloc[at:at + 2000]
-                places = vocabulary.places([words_of(t or "") for t in part["text"]])
-                symbols = [vocabulary.encode(p) for p in places]
-                inside = [p[p >= 0] for p in places]
-                found = [logs[p].sum() for p in inside]
-                rest = [logs[p[vocabulary.symbols[p] == REST]].sum() for p in inside]
-                n_rest = np.array([(s == REST).sum() for s in symbols])
-                sizes = np.array([len(p) + 1 for p in places])
+                texts = vocabulary.places([words_of(t or "") for t in part["text"]])
+                sizes = np.array([len(p) for p in texts])
+                # All words of the texts in one row, with the number of their text.
+                places, owner = np.concatenate(texts), np.repeat(np.arange(len(texts)), sizes)
+                symbols, inside = vocabulary.encode(places), places >= 0
+                known, rest = np.zeros(len(places)), symbols == REST
+                known[inside] = logs[places[inside]]
+
+                def total(values: np.ndarray, owner: np.ndarray = owner, n: int = len(texts)) -> np.ndarray:
+                    return np.bincount(owner, values, minlength=n)
+
+                ends = np.cumsum(sizes)[:-1]
                 yield pd.DataFrame({
                     "row": part["row"], "doc_id": part["doc_id"], "learn": part["learn"], "place": part["place"],
-                    "symbols": [s.astype(np.int16).tobytes() for s in symbols],
-                    "n_tokens": sizes, "n_known": [len(p) + (n_texts > 0) for p in inside],
-                    "base": np.array(found) + end_log - sizes * base_norm, "rest": np.array(rest) - n_rest * rest_norm,
-                    "others": [vocabulary.others[-1 - p[p < 0]] for p in places]})
+                    "symbols": [s.tobytes() for s in np.split(symbols.astype(np.int16), ends)],
+                    "n_tokens": sizes + 1, "n_known": total(inside).astype(np.int64) + (n_texts > 0),
+                    "base": total(known) + end_log - (sizes + 1) * base_norm, "rest": total(known * rest) - total(rest) * rest_norm,
+                    "others": np.split(vocabulary.others[-1 - places[~inside]], np.cumsum(total(~inside).astype(np.int64))[:-1])})
 
     # Each text is split into words once, for training and scoring. Both parts of
     # its place spread texts that share an id, or have none.

@@ -24,14 +24,29 @@ SHAPES = {
 CUTS = np.cumsum([int(np.prod(s)) for s in SHAPES.values()])
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    """The logistic function."""
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+# Exponentials of numbers up to this size, and sums of them, are ordinary 32-bit floats.
+SAFE = 80
+# Weights that are moved at a time, so that all that is needed for them stays in the processor's cache.
+BLOCK = 16384
 
 
-def softmax_at(x: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sigmoid(x: np.ndarray) -> None:
+    """The logistic function, in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+
+
+def is_safe(weights: np.ndarray) -> bool:
+    """Whether no output can exceed ``SAFE``: states lie between -1 and 1."""
+    return bool(np.abs(weights).sum(axis=-2).max() < SAFE)
+
+
+def softmax_at(x: np.ndarray, rows: np.ndarray, chosen: np.ndarray, safe: bool) -> tuple[np.ndarray, np.ndarray]:
     """Log-probability of one chosen entry per row, and the sums of the exponentials that ``x`` then holds."""
-    x -= x.max(axis=1, keepdims=True)
+    if not safe:
+        x -= x.max(axis=1, keepdims=True)
     found = x[rows, chosen]
     np.exp(x, out=x)
     total = x @ np.ones(x.shape[1], x.dtype)
@@ -40,7 +55,7 @@ def softmax_at(x: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> tuple[np.
 
 def softmax_error(x: np.ndarray, total: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Gradient of the negative log-probability, from what ``softmax_at`` left in ``x``."""
-    x /= total[:, None]
+    x *= (1 / total)[:, None]
     x[rows, chosen] -= 1
     return x
 
@@ -62,18 +77,29 @@ def named(flat: np.ndarray) -> dict[str, np.ndarray]:
     return {k: x.reshape(s) for (k, s), x in zip(SHAPES.items(), np.split(flat, CUTS[:-1]), strict=True)}
 
 
+def by_part(x: np.ndarray) -> np.ndarray:
+    """Columns for the update gate, the reset gate and the candidate as arrays of their own: (part, row, HIDDEN)."""
+    return np.ascontiguousarray(x.reshape(len(x), -1, HIDDEN).swapaxes(0, 1))
+
+
 def forward(w: dict[str, np.ndarray], h: np.ndarray, read: np.ndarray) -> list[np.ndarray]:
-    """States, gates, candidates and reset old states of a window, each (time, text, ...), after the state ``h``."""
-    shape = read.shape
-    states, fresh, keep = (np.empty((*shape, HIDDEN), np.float32) for _ in range(3))
-    inputs = w["into"][read]
-    gates = inputs[:, :, :2 * HIDDEN]
-    for t in range(shape[0]):
-        gates[t] += h @ w["gates"]
-        gates[t] = sigmoid(gates[t])
-        np.multiply(gates[t, :, HIDDEN:], h, out=keep[t])
-        np.tanh(inputs[t, :, 2 * HIDDEN:] + keep[t] @ w["fresh"], out=fresh[t])
-        h = states[t] = h + gates[t, :, :HIDDEN] * (fresh[t] - h)
+    """States, gates, candidates and reset old states of a window, each (time, text, ...), after the state ``h``.
+
+    Gates are (gate, time, text, ...): the update gate comes first, then the reset gate."""
+    states, keep = (np.empty((*read.shape, HIDDEN), np.float32) for _ in range(2))
+    inputs, to_gates = by_part(w["into"]).take(read, axis=1), by_part(w["gates"])
+    gates, fresh = inputs[:2], inputs[2]
+    for t in range(len(read)):
+        for gate, weights in zip(gates[:, t], to_gates, strict=True):
+            gate += h @ weights
+            sigmoid(gate)
+        np.multiply(gates[1, t], h, out=keep[t])
+        fresh[t] += keep[t] @ w["fresh"]
+        np.tanh(fresh[t], out=fresh[t])
+        np.subtract(fresh[t], h, out=states[t])
+        states[t] *= gates[0, t]
+        states[t] += h
+        h = states[t]
     return [states, gates, fresh, keep]
 
 
@@ -81,30 +107,35 @@ def output(w: dict[str, np.ndarray], states: np.ndarray, targets: np.ndarray,
            slopes: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probability of each target after its state; with ``slopes``, also adds up gradients and returns the states'."""
     order = np.argsort((targets // PER_CLASS).astype(np.int16), kind="stable")
-    states, targets = states[order], targets[order]
+    targets = targets[order]
+    # The bias is one more weight, of a state that is always 1.
+    states = np.concatenate([states[order], np.ones((len(order), 1), np.float32)], axis=1)
+    to_class = np.concatenate([w["to_class"], w["class_bias"][None]])
+    to_symbol = np.concatenate([w["to_symbol"], w["symbol_bias"][:, None]], axis=1)
     of_class, place = targets // PER_CLASS, targets % PER_CLASS
     rows = np.arange(len(targets))
-    classes = states @ w["to_class"]
-    classes += w["class_bias"]
-    (found, total), back = softmax_at(classes, rows, of_class), None
+    classes = states @ to_class
+    (found, total), back = softmax_at(classes, rows, of_class, is_safe(to_class)), None
     if slopes is not None:
         error = softmax_error(classes, total, rows, of_class)
-        slopes["to_class"] += states.T @ error
-        slopes["class_bias"] += error.sum(axis=0)
+        slope = states.T @ error
+        slopes["to_class"] += slope[:-1]
+        slopes["class_bias"] += slope[-1]
         back = error @ w["to_class"].T
+    safe = is_safe(to_symbol)
     ends = np.cumsum(np.bincount(of_class, minlength=CLASSES)).tolist()
     for c, (start, end) in enumerate(zip([0, *ends], ends, strict=False)):
         if start == end:
             continue
-        inside = states[start:end] @ w["to_symbol"][c]
-        inside += w["symbol_bias"][c]
+        inside = states[start:end] @ to_symbol[c]
         spot = rows[:end - start], place[start:end]
-        logs, total = softmax_at(inside, *spot)
+        logs, total = softmax_at(inside, *spot, safe)
         found[start:end] += logs
         if slopes is not None:
             error = softmax_error(inside, total, *spot)
-            slopes["to_symbol"][c] += states[start:end].T @ error
-            slopes["symbol_bias"][c] += error.sum(axis=0)
+            slope = states[start:end].T @ error
+            slopes["to_symbol"][c] += slope[:-1]
+            slopes["symbol_bias"][c] += slope[-1]
             back[start:end] += error @ w["to_symbol"][c].T
     again = np.empty_like(order)
     again[order] = rows
@@ -181,11 +212,14 @@ class Trainer:
         slope /= max(1, n)
         slope *= min(1.0, 1.0 / (float(np.sqrt(slope @ slope)) + 1e-9))
         self.steps += 1
-        self.first += 0.1 * (slope - self.first)
-        self.second += 0.01 * (slope * slope - self.second)
-        scale = np.sqrt(self.second / (1 - 0.99 ** self.steps))
-        scale += 1e-6
-        self.flat -= np.float32(self.rate / (1 - 0.9 ** self.steps)) * self.first / scale
+        rate, share = np.float32(self.rate / (1 - 0.9 ** self.steps)), np.float32(1 - 0.99 ** self.steps)
+        for at in range(0, len(slope), BLOCK):
+            part, first, second, flat = (x[at:at + BLOCK] for x in (slope, self.first, self.second, self.flat))
+            first += 0.1 * (part - first)
+            second += 0.01 * (part * part - second)
+            scale = np.sqrt(second / share)
+            scale += 1e-6
+            flat -= rate * first / scale
 
 
 def backward(w: dict[str, np.ndarray], slopes: dict[str, np.ndarray], h: np.ndarray, read: np.ndarray,
@@ -197,23 +231,32 @@ def backward(w: dict[str, np.ndarray], slopes: dict[str, np.ndarray], h: np.ndar
     back[there] = output(w, states[there], goal[there], slopes)[1]
     before = np.concatenate([h[None], states[:-1]])
     later = np.zeros_like(h)
-    inward = np.empty((*goal.shape, 3 * HIDDEN), np.float32)
+    inward = np.empty((3, *goal.shape, HIDDEN), np.float32)
+    from_gates, from_fresh = by_part(w["gates"]).swapaxes(1, 2), w["fresh"].T
     for t in range(len(goal) - 1, -1, -1):
-        update, reset = gates[t, :, :HIDDEN], gates[t, :, HIDDEN:]
-        d = back[t] + later
-        moved = d * update
-        d_fresh = inward[t, :, 2 * HIDDEN:]
-        np.multiply(moved, 1 - fresh[t] * fresh[t], out=d_fresh)
-        d_keep = d_fresh @ w["fresh"].T
-        np.multiply(moved * (fresh[t] - before[t]), 1 - update, out=inward[t, :, :HIDDEN])
-        np.multiply(d_keep * keep[t], 1 - reset, out=inward[t, :, HIDDEN:2 * HIDDEN])
-        later = d - moved + d_keep * reset + inward[t, :, :2 * HIDDEN] @ w["gates"].T
-    flat = inward.reshape(-1, 3 * HIDDEN)
-    slopes["fresh"] += keep.reshape(-1, HIDDEN).T @ flat[:, 2 * HIDDEN:]
-    slopes["gates"] += before.reshape(-1, HIDDEN).T @ flat[:, :2 * HIDDEN]
+        (update, reset), (d_update, d_reset, d_fresh) = gates[:, t], inward[:, t]
+        later += back[t]
+        moved = later * update
+        np.multiply(fresh[t], fresh[t], out=d_fresh)
+        np.subtract(1, d_fresh, out=d_fresh)
+        d_fresh *= moved
+        d_keep = d_fresh @ from_fresh
+        np.subtract(fresh[t], before[t], out=d_update)
+        d_update *= moved
+        d_update *= 1 - update
+        np.multiply(d_keep, keep[t], out=d_reset)
+        d_reset *= 1 - reset
+        later -= moved
+        d_keep *= reset
+        later += d_keep
+        later += d_update @ from_gates[0]
+        later += d_reset @ from_gates[1]
+    flat = inward.reshape(3, -1, HIDDEN)
+    slopes["fresh"] += keep.reshape(-1, HIDDEN).T @ flat[2]
+    slopes["gates"] += np.hstack(before.reshape(-1, HIDDEN).T @ flat[:2])
     # Sum the rows of each symbol: sorted, they are stretches.
     order = np.argsort(read.ravel().astype(np.int16), kind="stable")
     symbols = read.ravel()[order]
     heads = np.flatnonzero(np.r_[True, symbols[1:] != symbols[:-1]])
-    slopes["into"][symbols[heads]] += np.add.reduceat(flat[order], heads)
+    slopes["into"][symbols[heads]] += np.hstack([np.add.reduceat(part[order], heads) for part in flat])
     return states[-1]

@@ -272,6 +272,18 @@ def test_network_gradients_and_carried_state():
     assert np.isclose(recurrent_net.log_likelihood(flat, [long])[0], recurrent_net.log_likelihood(flat, [long, long[:40]])[0])
 
 
+def test_recurrent_net_takes_outputs_of_any_size():
+    """Outputs whose exponentials would be too large for 32 bits still give probabilities."""
+    flat = recurrent_net.first_weights(np.ones(recurrent_net.SYMBOLS))
+    text = [np.arange(1, 60, dtype=np.int16)]
+    own, before = recurrent_net.named(flat), recurrent_net.log_likelihood(flat, text)[0]
+    # The same number on all outputs of a softmax changes no probability.
+    own["class_bias"] += 200
+    own["symbol_bias"] += 200
+    assert np.isclose(recurrent_net.log_likelihood(flat, text)[0], before, rtol=1e-4)
+
+
+
 def test_more_new_words_than_carried_ones_are_encoded():
     from_training = np.array([language_model.xxhash.xxh64_intdigest(b"known")], np.uint64).view(np.int64)
     vocabulary = language_model.Vocabulary(from_training, np.array([3]))
