order_period_rollup: join orders to countries before summing them up

Symptom: the rollup shuffled almost twice as much as it read, 74 MB for 40 MB of orders and customers.
Evidence: orders were summed up per customer and day, shuffled by both, then shuffled again by customer for the join with countries. Few customers order twice a day, so 1.63 million orders became 1.38 million wider rows.
Fix: join the orders' customer, date and amount with the stored countries directly, then sum up per day and country, and add days up to months before the rollup copies rows per level. Both join sides are sorted right after their shuffle, so Spark can split a customer with very many orders.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 236 -> 146 s, shuffle 0.74 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 240 -> 68 MB; at 6 GB of input CPU 507 -> 323 s, shuffle 4.48 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.23 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 101 MB; with hot keys, at 1 GB of input CPU 189 -> 139 s, shuffle 0.62 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 206 -> 68 MB.

@@ -16,15 +16,19 @@ from ledgerlens.sources.tables import read_table
 def order_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by month, quarter, year and overall, for each customer country and in total.
 
-    Orders are summed up per customer and day before they meet the customers'
-    countries, so a customer with very many orders is a few rows in that join.
+    Orders meet their customers' countries as they are. Few customers order twice a
+    day, so sums per customer and day would be about as many rows, only wider, and
+    go through a shuffle of their own. The countries are stored before: Spark then
+    knows their size, and can split the join where a customer has very many orders.
     """
     country = F.upper(F.nullif(strip_whitespace("country_code"), F.lit("")))
-    countries = rollups.latest_value(read_table(spark, data_dir, "staging_customers"), "customer_id", country,
-                                     "etl_batch_id").withColumnRenamed("value", "country")
-    daily = rollups.daily_amounts(read_table(spark, data_dir, "staging_orders"), "order_date", "order_amount",
-                                  ["customer_id"])
-    by_country = rollups.combined(daily.join(countries, "customer_id", "left"), ["day", "country"])
+    countries = store_once(rollups.latest_value(read_table(spark, data_dir, "staging_customers"), "customer_id", country,
+                                                "etl_batch_id").withColumnRenamed("value", "country"), "customer_countries")
+    # A date takes less room in the join's shuffle than a time.
+    orders = read_table(spark, data_dir, "staging_orders").withColumn("order_date", F.to_date("order_date"))
+    daily = rollups.daily_amounts(orders.join(countries, "customer_id", "left"), "order_date", "order_amount", ["country"])
+    # The rollup copies each row once per level, so days are added up to months first.
+    by_country = rollups.combined(daily, [F.trunc("day", "month").alias("day"), "country"])
     return rollups.period_rollup(by_country, "country").select(
         "period_level", "year", "quarter", "month", F.col("all_values").alias("all_countries"), "country",
         F.col("n_rows").alias("order_count"), F.col("total").alias("total_amount"), F.col("mean").alias("avg_amount"),

@@ -29,6 +29,19 @@ def test_rollup_and_its_laws(spark, data_root, folder):
     rows.unpersist()
 
 
+def test_rollup_counts_every_order_once(spark, scratch):
+    """Repeated orders and customers, unknown and missing ones, and orders without date or amount."""
+    duck(scratch).execute(f"""COPY (SELECT customer_id::BIGINT AS customer_id, order_amount::DECIMAL(18,2) AS order_amount,
+        order_date::TIMESTAMP AS order_date FROM (VALUES (1, 5, '2024-01-31 23:59:59'), (1, 5, '2024-01-31 23:59:59'),
+        (1, NULL, '2024-01-01'), (2, -1.5, '2024-02-01'), (3, 7.25, '2023-12-31 12:00:00'), (NULL, 2, '2024-02-29 10:00:00'),
+        (NULL, 2, NULL), (9, NULL, NULL)) AS t(customer_id, order_amount, order_date)) TO '{scratch}/staging_orders.parquet'""")
+    duck(scratch).execute(f"""COPY (SELECT customer_id::BIGINT AS customer_id, country_code, etl_batch_id::BIGINT AS etl_batch_id
+        FROM (VALUES (1, ' de ', 1), (1, 'FR', 2), (1, 'at', 2), (1, ' ', 3), (2, NULL, 1), (3, 'at', 1), (3, 'at', 1), (NULL, 'us', 1))
+        AS t(customer_id, country_code, etl_batch_id)) TO '{scratch}/staging_customers.parquet'""")
+    rows = compare_query(order_rollups.order_period_rollup(spark, scratch), order_rollups.ORDER_PERIOD_ROLLUP_SQL, scratch)
+    assert {(r[5], r[6]) for r in rows if r[0] == "all"} == {(None, 8), ("AT", 4), (None, 4)}
+
+
 @FOLDERS
 def test_quantiles_lie_within_the_allowed_ranks(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)

@@ -5,7 +5,7 @@ top-k is limited before the shuffle and file listings read no contents."""
 from __future__ import annotations
 
 from ledgerlens.operators import reports
-from ledgerlens.plans import order_reports
+from ledgerlens.plans import order_reports, order_rollups
 from ledgerlens.sources.files import list_data_files
 from ledgerlens.sources.tables import read_table
 
@@ -97,3 +97,17 @@ def test_extraction_prunes_unused_response_columns(spark, sf001):
                 feed_jobs.release_dates_extract, feed_jobs.deals_extract):
         scans = _scan_lines(_plan(job(spark, sf001)))
         assert scans and all("url:" not in s and "error:" not in s for s in scans), job.__name__
+
+
+def test_period_rollup_shuffles_orders_by_customer_once(spark, sf001):
+    """Both sides of the join are sorted right after their shuffle, so Spark can split a customer with many orders."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        lines = _plan(order_rollups.order_period_rollup(spark, sf001)).splitlines()
+    finally:
+        spark.conf.set(threshold, before)
+    shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(" in line and "customer_id" in line]
+    assert len(shuffles) == 2
+    assert all("Sort [customer_id" in lines[i - 1] and "Aggregate" not in lines[i - 1] for i in shuffles)
