@@ -107,8 +107,9 @@ class ReadBack:
         self.turns, self.loss = hashlib.sha256(), hashlib.sha256()
         self.n_turns = self.loss_chars = self.chars = 0
 
-    def add(self, frame: pd.DataFrame) -> None:
-        texts = frame["formatted"].tolist()
+    def add(self, rows: list[tuple]) -> None:
+        """Take the next rendered turns, named tuples of ``PIECES``."""
+        texts = [row.formatted for row in rows]
         start = 0
         while start < len(texts):
             end, size = start, 0
@@ -120,11 +121,11 @@ class ReadBack:
                 self.n_turns += 1
             self.chars += size
             start = end
-        learned = frame[frame["loss_start"].notna()]
-        for text, low, high in zip(learned["formatted"], learned["loss_start"], learned["loss_end"], strict=True):
-            part = unescape(text[int(low):int(high)])
-            self.loss.update(part.encode())
-            self.loss_chars += len(part)
+        for row in rows:
+            if not pd.isna(row.loss_start):
+                part = unescape(row.formatted[int(row.loss_start):int(row.loss_end)])
+                self.loss.update(part.encode())
+                self.loss_chars += len(part)
 
     def result(self) -> tuple:
         return self.n_turns, self.turns.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.chars

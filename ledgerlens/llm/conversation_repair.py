@@ -200,10 +200,11 @@ class Report:
         self.lines = hashlib.sha256()
         self.separator = ""
 
-    def add(self, frame: pd.DataFrame) -> None:
-        self.audit.append("".join(frame["edit"]))
-        self.cost += int(frame["cost"].sum())
-        for row in frame.itertuples(index=False):
+    def add(self, rows: list[tuple]) -> None:
+        """Take the next edits, named tuples of ``EDITS``."""
+        self.audit.append("".join([row.edit for row in rows]))
+        for row in rows:
+            self.cost += row.cost
             if row.edit != "D":
                 self.lines.update(f"{self.separator}{row.role}:{row.text}".encode())
                 self.separator = "\n"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,7 +19,8 @@ def in_order(rows: DataFrame, group: str, *order: str) -> DataFrame:
 def fold_groups(rows: DataFrame, group: str, fold: Callable[[], object], schema: str) -> DataFrame:
     """One row per group from rows that already lie in order, as ``in_order`` leaves them.
 
-    ``fold()`` starts a group. Its ``add(frame)`` takes the group's next rows, and
+    ``fold()`` starts a group. Its ``add(rows)`` takes the group's next rows as named
+    tuples, since a frame for each of many short groups costs far more than its rows;
     its ``result()`` gives the columns after ``group`` in ``schema``. A digest needs
     a group's rows one after another, so they pass through one task; only one batch
     of them is in memory at a time.
@@ -27,17 +30,13 @@ def fold_groups(rows: DataFrame, group: str, fold: Callable[[], object], schema:
         names = [c.split()[0] for c in schema.split(", ")]
         for frame in frames:
             done = []
-            keys = frame[group].astype("Int64")
-            change = (keys.ne(keys.shift()).fillna(True) & ~(keys.isna() & keys.shift().isna())).to_numpy(bool)
-            change[:1] = True
-            starts = change.nonzero()[0].tolist()
-            for start, end in zip(starts, [*starts[1:], len(frame)], strict=True):
-                new = None if pd.isna(keys.iloc[start]) else int(keys.iloc[start])
+            keys = (None if pd.isna(k) else int(k) for k in frame[group])
+            for new, rows_of_group in groupby(zip(keys, frame.itertuples(index=False), strict=True), itemgetter(0)):
                 if current is None or new != key:
                     if current is not None:
                         done.append((key, *current.result()))
                     key, current = new, fold()
-                current.add(frame.iloc[start:end])
+                current.add([row for _, row in rows_of_group])
             if done:
                 yield pd.DataFrame(done, columns=names).astype({group: "Int64"})
         if current is not None:
