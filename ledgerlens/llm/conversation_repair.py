op11_conversation_repair: work out each step of the repair once

Symptom: after conversations were summed up faster, repairing them still took 84 seconds of Python a GB.
Evidence: a profile showed most of it in trying every edit for every turn. What a turn changes depends only on the open repairs, the turn's role and its fault; all turns together know 383 such states and 6,128 steps between them (4.4 MB).
Fix: keep each step when it first occurs and look it up afterwards. The search itself and its edits stay as they were; old and new edits were equal over 658,260 random turns.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 158 -> 154 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 629 -> 314 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 43 -> 16 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 0.6 GB of input CPU 167 -> 162 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -10,7 +10,9 @@ A generalised parser reads the turns. Where the grammar can't go on, or a cheape
 way may exist, it follows several stacks at once: each turn may be kept, given
 another role or deleted, and empty turns may be inserted before it. Finished pairs
 are reduced at once, so a stack is told by the symbol on its top. Stacks with equal
-tops merge into the one with the smallest cost, then the least list of edits. The
+tops merge into the one with the smallest cost, then the least list of edits. What
+a turn does to the stacks follows from their tops, the differences of their costs,
+the turn's role and its fault; these are few, so each case is worked out once. The
 stacks share their history, which is given out as soon as all of them agree on it.
 """
 
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -53,32 +56,45 @@ MOVES = {top: [("D", "", "", "", top, DELETE)] + [
     for top in SHIFT}
 
 
+@cache
+def step(stacks: tuple[tuple[int, int], ...], initial: str, fault: str | None) -> tuple[tuple, tuple]:
+    """What a turn with this initial of its role, or '', makes of the stacks.
+
+    A stack is (top, cost above the cheapest one); the least list of edits comes
+    first. Returns the new stacks, and for each the place of the one that it
+    continues and the move.
+    """
+    best: dict[int, tuple] = {}
+    for rank, (top, cost) in enumerate(stacks):
+        for move in MOVES[top]:
+            edits, _, _, must, after, price = move
+            if edits != "D" and (fault in ("blank", "duplicate") or must and must != initial):
+                continue
+            price += cost + (CUT_OFF if fault == "truncated" and edits != "D" else 0)
+            found = (price, rank, edits, move)
+            if after not in best or found[:3] < best[after][:3]:
+                best[after] = found
+    least = min(b[0] for b in best.values())
+    # No list of edits begins another one of equal length, so the order of two lists never changes later.
+    order = [top for _, top in sorted((b[1:3], top) for top, b in best.items() if b[0] <= least + MOST_BEHIND)]
+    return tuple((top, best[top][0] - least) for top in order), tuple((best[top][1], best[top][3]) for top in order)
+
+
 class Repair:
     """The parser's stacks for one conversation, from its start on."""
 
     def __init__(self) -> None:
-        # Top: (cost, rank among the lists of edits, history). A history is (earlier history, move), one per turn.
-        self.stacks: dict[int, tuple] = {BOTTOM: (0, 0, None)}
+        self.stacks: tuple[tuple[int, int], ...] = ((BOTTOM, 0),)
+        # One per stack: (earlier history, move), with a move per turn.
+        self.histories: list[tuple | None] = [None]
         self.turns: list[tuple] = []
         self.check_at = 64
 
     def add(self, turn: tuple) -> None:
         """Read the next turn, (conv_id, turn, role, text, fault)."""
         fault, initial = turn[4], (turn[2] or "")[:1]
-        best: dict[int, tuple] = {}
-        for top, (cost, rank, history) in self.stacks.items():
-            for move in MOVES[top]:
-                edits, _, _, must, after, price = move
-                if edits != "D" and (fault in ("blank", "duplicate") or must and must != initial):
-                    continue
-                price += cost + (CUT_OFF if fault == "truncated" and edits != "D" else 0)
-                found = (price, rank, edits, history, move)
-                if after not in best or found[:3] < best[after][:3]:
-                    best[after] = found
-        least = min(b[0] for b in best.values()) + MOST_BEHIND
-        # No list of edits begins another one of equal length, so the order of two lists never changes later.
-        order = sorted((b[1:3], top) for top, b in best.items() if b[0] <= least)
-        self.stacks = {top: (best[top][0], i, (best[top][3], best[top][4])) for i, (_, top) in enumerate(order)}
+        self.stacks, moves = step(self.stacks, initial if initial in ("s", *ROLES) else "", fault)
+        self.histories = [(self.histories[i], move) for i, move in moves]
         # The text of a turn that has to go is not needed any more.
         self.turns.append(turn if fault not in ("blank", "duplicate") else (*turn[:3], None, fault))
 
@@ -86,7 +102,7 @@ class Repair:
         """Edits that all stacks share; looked for only when the open turns have doubled."""
         if len(self.turns) < self.check_at:
             return []
-        ends, back = [s[2] for s in self.stacks.values()], 0
+        ends, back = self.histories, 0
         while ends[0] is not None and any(e is not ends[0] for e in ends):
             ends, back = [e[0] for e in ends], back + 1
         sure = len(self.turns) - back
@@ -95,8 +111,7 @@ class Repair:
             return []
         out = self.edits(ends[0], self.turns[:sure])
         self.turns = self.turns[sure:]
-        for top, (cost, rank, history) in self.stacks.items():
-            self.stacks[top] = (cost, rank, self.cut(history, back))
+        self.histories = [self.cut(history, back) for history in self.histories]
         return out
 
     def cut(self, history: tuple, keep: int) -> tuple | None:
@@ -127,7 +142,7 @@ class Repair:
     def finish(self, conv: int | None) -> list[tuple]:
         """The remaining edits, with what has to be inserted at the end."""
         ends = []
-        for top, (cost, rank, history) in self.stacks.items():
+        for rank, ((top, cost), history) in enumerate(zip(self.stacks, self.histories, strict=True)):
             for last, new in insertions(top, 2):
                 if last in (BOTTOM, PAIRS):
                     ends.append((cost + INSERT * len(new), rank, new, history))

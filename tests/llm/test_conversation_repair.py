@@ -5,7 +5,7 @@ import heapq
 import random
 import re
 
-from ledgerlens.llm.conversation_repair import Repair, repair_conversations, repair_report
+from ledgerlens.llm.conversation_repair import Repair, repair_conversations, repair_report, step
 
 SOUND = re.compile("(s?(ua)+)?")
 
@@ -64,6 +64,26 @@ def test_long_conversations_are_given_out_in_parts():
     assert most < 200
 
 
+def test_few_steps_cover_all_turns():
+    """The stacks take few forms, so the steps between them can be kept, whatever roles the turns have."""
+    start = Repair().stacks
+    found, waiting = {start}, [start]
+    while waiting:
+        stacks = waiting.pop()
+        for initial in ("s", "u", "a", ""):
+            for fault in (None, "blank", "duplicate", "truncated"):
+                after = step(stacks, initial, fault)[0]
+                if after not in found:
+                    found.add(after)
+                    waiting.append(after)
+    assert len(found) < 500
+    steps, pick, repair = step.cache_info().currsize, random.Random(4), Repair()
+    for i in range(3000):
+        role = pick.choice(["system", "user", "assistant", None, "", chr(pick.randint(200, 9000))])
+        repair.add((1, i, role, "text", pick.choice([None, "blank", "duplicate", "truncated"])))
+    assert step.cache_info().currsize == steps
+
+
 def test_odd_conversations(spark):
     rows = [(1, 0, "user", "Hi.", 1), (1, 3, "assistant", "Yes?", 1), (2, 0, "user", None, 1), (2, None, None, "x.", 1),
             (3, 0, "user", "Same.", 1), (3, 0, "user", "Same.", 1), (3, 1, "assistant", "no end ", 1),
