order_period_rollup: hash the countries instead of sorting the orders

Symptom: since orders join their countries as they are, a task could take more memory than before that change: 137 instead of 120 MB at most over 16.3 million orders.
Evidence: the join sorted every order, and all orders without a customer lie in one partition, which had about twice the usual rows.
Fix: ask for a hash join. It holds the countries, one short row per customer and partition, and reads the orders unsorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 236 -> 146 s, shuffle 0.74 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 240 -> 68 MB; at 6 GB of input CPU 507 -> 323 s, shuffle 4.48 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.23 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 101 MB; with hot keys, at 1 GB of input CPU 189 -> 139 s, shuffle 0.62 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 206 -> 68 MB.

@@ -18,15 +18,18 @@ def order_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Orders meet their customers' countries as they are. Few customers order twice a
     day, so sums per customer and day would be about as many rows, only wider, and
-    go through a shuffle of their own. The countries are stored before: Spark then
-    knows their size, and can split the join where a customer has very many orders.
+    go through a shuffle of their own. The join hashes the countries, one row per
+    customer, and reads the orders unsorted. The countries are stored before, since
+    Spark can split the join where a customer has very many orders only if nothing
+    stands between the join and its shuffles.
     """
     country = F.upper(F.nullif(strip_whitespace("country_code"), F.lit("")))
     countries = store_once(rollups.latest_value(read_table(spark, data_dir, "staging_customers"), "customer_id", country,
                                                 "etl_batch_id").withColumnRenamed("value", "country"), "customer_countries")
     # A date takes less room in the join's shuffle than a time.
     orders = read_table(spark, data_dir, "staging_orders").withColumn("order_date", F.to_date("order_date"))
-    daily = rollups.daily_amounts(orders.join(countries, "customer_id", "left"), "order_date", "order_amount", ["country"])
+    daily = rollups.daily_amounts(orders.join(countries.hint("shuffle_hash"), "customer_id", "left"), "order_date",
+                                  "order_amount", ["country"])
     # The rollup copies each row once per level, so days are added up to months first.
     by_country = rollups.combined(daily, [F.trunc("day", "month").alias("day"), "country"])
     return rollups.period_rollup(by_country, "country").select(

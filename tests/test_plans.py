@@ -100,14 +100,9 @@ def test_extraction_prunes_unused_response_columns(spark, sf001):
 
 
 def test_period_rollup_shuffles_orders_by_customer_once(spark, sf001):
-    """Both sides of the join are sorted right after their shuffle, so Spark can split a customer with many orders."""
-    threshold = "spark.sql.autoBroadcastJoinThreshold"
-    before = spark.conf.get(threshold)
-    spark.conf.set(threshold, "-1")
-    try:
-        lines = _plan(order_rollups.order_period_rollup(spark, sf001)).splitlines()
-    finally:
-        spark.conf.set(threshold, before)
+    """Both sides of the join come straight from their shuffle, so Spark can split a customer with many orders; none is sorted."""
+    lines = _plan(order_rollups.order_period_rollup(spark, sf001)).splitlines()
     shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(" in line and "customer_id" in line]
     assert len(shuffles) == 2
-    assert all("Sort [customer_id" in lines[i - 1] and "Aggregate" not in lines[i - 1] for i in shuffles)
+    assert "ShuffledHashJoin" in lines[shuffles[0] - 1] and "BuildRight" in lines[shuffles[0] - 1]
+    assert not any("Sort" in line or "Aggregate" in line for line in lines[shuffles[0]:])
